@@ -5,6 +5,13 @@ DataFrames, ``jobs`` and ``streaming`` run them from input paths to output paths
 queries over a folder of tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
 
 DEFAULT_SEED = 42
+
+# The few helpers that run in Python workers travel with their tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

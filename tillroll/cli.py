@@ -34,6 +34,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "parse-export": ingest.parse_export,
     "clean": ingest.clean_export,
     "merge": ingest.merge_export,
+    "reports": reports.all_reports,
     "health-report": reports.health_report,
     "business-report": reports.business_report,
     "feature-report": reports.feature_report,
@@ -65,6 +66,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "copurchase-selection": experiments.copurchase_model_selection,
     "permutation-importance": experiments.permutation_importance,
     "stream-exports": orders.upsert_exports,
+    "stream-export-files": orders.upsert_export_files,
     "stream-clean": orders.clean_lines,
     "stream-customers": orders.track_customers,
     "stream-months": orders.track_months,

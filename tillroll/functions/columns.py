@@ -1,7 +1,8 @@
 """General helpers for choosing and combining columns."""
 
+import json
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +26,22 @@ def date_columns(rows: DataFrame) -> list[str]:
     return _columns_of_type(rows, DateType, TimestampType, TimestampNTZType)
 
 
+def stack_numbers(rows: DataFrame, columns: Sequence[str], *kept: Column) -> DataFrame:
+    """One row per non-null number: the ``kept`` columns, ``column_name`` and ``value`` as a double."""
+    numbers = rows.select(*kept, *(F.col(name).cast("double") for name in columns))
+    return numbers.unpivot(numbers.columns[: len(kept)], list(columns), "column_name", "value").dropna(subset=["value"])
+
+
 def double(value: float | None) -> Column:
     """A literal that is a double even when it is null."""
     return F.lit(value).cast("double")
 
 
+def constant(values: Sequence | Mapping, kind: str) -> Column:
+    """An array or map literal of the SQL type ``kind``. It is one node of the plan; ``lit`` makes one per element."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 

@@ -8,9 +8,23 @@ from pyspark.sql import functions as F
 _MANTISSA_BITS = 53
 
 
+def _hashed_parts(columns: Iterable[Column]) -> list[Column]:
+    """Spark's hash skips nulls, so which of the values are null is hashed too."""
+    return [part for column in columns for part in (column, F.isnull(column))]
+
+
 def seeded_hash(seed: int | str, columns: Iterable[Column]) -> Column:
-    """A 64-bit hash of the values. Spark's hash skips nulls, so which of them are null is hashed too."""
-    return F.xxhash64(F.lit(str(seed)), *(part for column in columns for part in (column, column.isNull())))
+    """A 64-bit hash of the values."""
+    return F.xxhash64(F.lit(str(seed)), *_hashed_parts(columns))
+
+
+def fingerprint(rows: DataFrame) -> dict[str, Column]:
+    """Two 64-bit hashes that stand in for a whole row in a shuffle.
+
+    Among a trillion rows, the chance that any two different ones share both is about one in 10^15.
+    """
+    parts = _hashed_parts(map(F.col, rows.columns))
+    return {name: F.xxhash64(F.lit(name), *parts) for name in ("fingerprint_1", "fingerprint_2")}
 
 
 def uniform(seed: int | str, key: Column) -> Column:

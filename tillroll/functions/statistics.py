@@ -14,9 +14,20 @@ _SERIES_LIMIT = 2.0
 _TERMS = 80
 
 
+def varies(value: Column) -> Column:
+    """Aggregate: whether there are two different values. A variance cannot tell: merging tasks leaves it above 0."""
+    return F.coalesce(F.min(value) < F.max(value), F.lit(False))
+
+
+def paired(value: Column, other: Column) -> Column:
+    """The value where the other one is known too."""
+    return F.when(other.isNotNull(), value)
+
+
 def pearson(x: Column, y: Column) -> Column:
     """Aggregate: the correlation over rows that have both values; null, not an error, if either is constant."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    correlation = F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    return F.when(varies(paired(x, y)) & varies(paired(y, x)), correlation)
 
 
 def yates_chi_square(both: Column, only_a: Column, only_b: Column, neither: Column) -> Column:

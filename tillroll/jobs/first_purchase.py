@@ -1,5 +1,6 @@
 """What a customer's very first order line tells about their future."""
 
+from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
 
@@ -23,16 +24,18 @@ TEST_SHARE = 0.2
 MAX_LABELS = 100
 
 # One line says little about a lifetime, so the trees are kept shallow.
-_SHALLOW_BOOSTING = BoostedTrees(rounds=20, depth=3, rate=0.1, min_leaf_rows=50)
+_SHALLOW_BOOSTING = BoostedTrees(rounds=20, depth=3, rate=0.1)
 SEGMENT_LEARNERS = {
     "logistic_regression": Linear(),
-    "random_forest": RandomForest(depth=7, min_leaf_rows=20),
+    "random_forest": RandomForest(depth=7),
     "boosted_trees": _SHALLOW_BOOSTING,
 }
 PROFIT_LEARNERS = {"linear_regression": Linear(), "lasso": Linear(lasso=0.01), "boosted_trees": _SHALLOW_BOOSTING}
 
 
-def _predict_with_each(spark: SparkSession, learners: dict[str, Learner], predict) -> DataFrame:
+def _predict_with_each(
+    spark: SparkSession, learners: Mapping[str, Learner], predict: Callable[[Learner], DataFrame]
+) -> DataFrame:
     """The rows that ``predict`` gives for each learner, under its ``model_name``."""
 
     def run(name: str) -> DataFrame:
@@ -55,13 +58,13 @@ def predict_segments(
         raise JobError(f"{labels_path} holds more than {MAX_LABELS} different segment labels.")
     # Spark ML wants classes numbered from 0 without gaps.
     known = F.lit(classes).cast("array<int>")
-    numbered = dealt.withColumns({"segment_label": F.col("label"), "label": F.array_position(known, F.col("label")) - 1})
-    training = training_part(numbered)
-    data = TrainingSet(training, FUTURE_SEGMENT, seed)
+    class_no = F.array_position(known, F.col("label")) - 1
+    numbered = dealt.withColumns({"segment_label": F.col("label"), "label": class_no})
+    data = TrainingSet.of(training_part(numbered), FUTURE_SEGMENT, seed)
 
     def predict(learner: Learner) -> DataFrame:
         if isinstance(learner, BoostedTrees):
-            predicted = predict_one_versus_rest(training, numbered, FUTURE_SEGMENT, learner, len(classes), seed)
+            predicted = predict_one_versus_rest(data, learner, numbered)
         else:
             predicted = data.fit(learner).predict(numbered)
         answer = F.get(known, "prediction").alias("prediction")
@@ -80,7 +83,7 @@ def predict_lifetime_profit(
         "customer_id", F.col("lifetime_profit").alias("label"), *LIFETIME_PROFIT.inputs
     )
     dealt = deal_examples(examples, LIFETIME_PROFIT, TEST_SHARE, seed=seed)
-    data = TrainingSet(training_part(dealt), LIFETIME_PROFIT, seed)
+    data = TrainingSet.of(training_part(dealt), LIFETIME_PROFIT, seed)
 
     def predict(learner: Learner) -> DataFrame:
         return data.fit(learner).predict(dealt).select("customer_id", "label", "split", "prediction")

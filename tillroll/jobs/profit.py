@@ -118,7 +118,7 @@ def explain_forecasts(
 
     The synthetic lines are needed because the features must be the ones that the model was trained with.
     """
-    forecaster = load_engine(spark, model_path).forecaster
+    forecaster = ProfitEngine.load_forecaster(spark, require_version(spark, model_path, "profit engine"))
     real = read_master_features(spark, real_path, synthetic_path).where(F.col("origin") == "real")
     lines = use_all_cores(real.select(F.col("source_id").alias("row_id"), *LOG_PROFIT.inputs))
     explained = TreeNodes.of(spark, forecaster).with_contributions(forecaster.with_output(lines, "log_forecast"))
@@ -126,5 +126,8 @@ def explain_forecasts(
         explained.write.parquet(f"{folder}/contributions")
         stored = spark.read.schema(explained.schema).parquet(f"{folder}/contributions")
         ranking = explain.ranking(spark, explain.mean_absolute_contributions(stored, LOG_PROFIT.inputs))
+        gains = explain.ranking(spark, explain.split_importance(forecaster))
         write_csv_report(ranking, f"{folder}/ranking", "rank_no")
+        write_csv_report(gains, f"{folder}/split_gains", "rank_no")
+        write_csv_report(explain.input_effects(forecaster, stored), f"{folder}/effects")
     return stored.drop(*LOG_PROFIT.inputs)

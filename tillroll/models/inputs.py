@@ -2,14 +2,21 @@
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.encoding import Scaling
+from tillroll.functions.columns import constant
 from tillroll.operators.profiling import value_counts
+from tillroll.operators.quantiles import magnitude_buckets
 from tillroll.operators.ranking import top_per_group
 
 MAX_LEVELS = 255
+MAX_BINS = 64
+
+# Numbers that differ by less than this share of their size may end up in one bin.
+_BUCKET_WIDTH = 0.004
 
 
 @dataclass(frozen=True)
@@ -25,51 +32,73 @@ class Problem:
         return (*self.text, *self.numbers)
 
 
-def encoded_name(name: str) -> str:
-    return f"encoded_{name}"
+def index_name(name: str) -> str:
+    return f"{name}_index"
+
+
+def filled_name(name: str) -> str:
+    return f"{name}_filled"
+
+
+def _bin_edges(buckets: pd.DataFrame) -> list[float]:
+    """Edges half-way between buckets: after each one if there are few, else so that the bins are equally full."""
+    gaps = (buckets.high.to_numpy()[:-1] + buckets.low.to_numpy()[1:]) / 2
+    if len(buckets) <= MAX_BINS:
+        return gaps.tolist()
+    bin_no = (buckets.n.cumsum() - buckets.n / 2) * MAX_BINS // buckets.n.sum()
+    return gaps[np.diff(bin_no) > 0].tolist()
 
 
 @dataclass(frozen=True)
 class InputEncoding:
-    """Turns every input into one number, so that no row is ever dropped.
+    """Turns every input into a small index, so that no row is ever dropped and a model's size has a bound.
 
     Text becomes the index of its level. Null, unseen values and those rarer than the ``MAX_LEVELS`` most frequent ones
-    share one further index, which bounds a model's size whatever the data holds. Numbers are standardised, and a null
-    stands at the mean.
+    share one further index. A number becomes the index of its bin, and a null number stands at the mean.
     """
 
     levels: dict[str, list[str]]
-    scaling: Scaling
+    edges: dict[str, list[float]]
+    means: dict[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, problem: Problem, max_levels: int = MAX_LEVELS) -> "InputEncoding":
+    def fit(cls, examples: DataFrame, problem: Problem) -> "InputEncoding":
         counts = value_counts(examples, problem.text).dropna()
-        frequent = top_per_group(counts, ["column_name"], [F.desc("n_rows"), "column_value"], max_levels).collect()
-        levels = {name: sorted(f.column_value for f in frequent if f.column_name == name) for name in problem.text}
-        return cls(levels, Scaling.fit(examples, problem.numbers))
-
-    @classmethod
-    def from_dict(cls, saved: dict) -> "InputEncoding":
-        return cls(saved["levels"], Scaling(**saved["scaling"]))
+        frequent = top_per_group(counts, ["column_name"], [F.desc("n_rows"), "column_value"], MAX_LEVELS).collect()
+        buckets = magnitude_buckets(examples, problem.numbers, _BUCKET_WIDTH)
+        middles = {name: np.average((part.low + part.high) / 2, weights=part.n) for name, part in buckets.items()}
+        return cls(
+            levels={name: sorted(f.column_value for f in frequent if f.column_name == name) for name in problem.text},
+            edges={name: _bin_edges(buckets[name]) if name in buckets else [] for name in problem.numbers},
+            means={name: float(middles.get(name, 0.0)) for name in problem.numbers},
+        )
 
     @property
     def inputs(self) -> list[str]:
         """The input names, in the order of a tree model's features."""
-        return [*self.levels, *self.scaling.means]
-
-    def value(self, name: str, source: Column | None = None) -> Column:
-        """The encoded input ``name``, read from its own column or from ``source``."""
-        source = F.col(name) if source is None else source
-        if name not in self.levels:
-            return F.coalesce(self.scaling.z_score(name, source), F.lit(0.0))
-        levels = self.levels[name]
-        place = F.array_position(F.lit(levels).cast("array<string>"), source)
-        return F.coalesce(F.nullif(place, F.lit(0)) - 1, F.lit(len(levels))).cast("double")
-
-    def columns(self) -> list[Column]:
-        """All encoded inputs, with the metadata that makes Spark ML treat text as unordered levels."""
+        return [*self.levels, *self.edges]
+
+    def _filled(self, name: str, source: str) -> Column:
+        return F.coalesce(source, F.lit(self.means[name]))
+
+    def index(self, name: str, source: str | None = None) -> Column:
+        """The level or bin of the input ``name``, read from its own column or from the column ``source``."""
+        if name in self.levels:
+            levels = self.levels[name]
+            place = F.array_position(constant(levels, "array<string>"), F.col(source or name))
+            return F.coalesce(F.nullifzero(place) - 1, F.lit(len(levels)))
+        edges, value = constant(self.edges[name], "array<double>"), self._filled(name, source or name)
+        return F.array_position(F.sort_array(F.array_append(edges, value)), value) - 1
+
+    def indexes(self) -> list[Column]:
+        """All inputs as trees see them, with the metadata that makes Spark ML treat text as unordered levels."""
         nominal = {name: {"type": "nominal", "num_vals": len(seen) + 1} for name, seen in self.levels.items() if seen}
         return [
-            self.value(name).alias(encoded_name(name), metadata={"ml_attr": nominal.get(name, {"type": "numeric"})})
+            self.index(name).alias(index_name(name), metadata={"ml_attr": nominal.get(name, {"type": "numeric"})})
             for name in self.inputs
         ]
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Add every input's index and, for linear models, every number with its nulls filled."""
+        filled = (self._filled(name, name).alias(filled_name(name)) for name in self.means)
+        return rows.select("*", *self.indexes(), *filled)

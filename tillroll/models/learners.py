@@ -1,8 +1,8 @@
 """Spark ML's linear models, random forests and boosted trees behind one way to fit, predict and save."""
 
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,32 +10,19 @@ from pyspark.ml.classification import ClassificationModel, GBTClassifier, Logist
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_SEED
 from tillroll.errors import NotEnoughDataError
-from tillroll.models.inputs import MAX_LEVELS, InputEncoding, Problem, encoded_name
+from tillroll.models.inputs import MAX_BINS, MAX_LEVELS, InputEncoding, Problem, filled_name, index_name
 from tillroll.session import concurrently
 from tillroll.sources import files
-from tillroll.sources.scratch import shared_folder
+from tillroll.sources.scratch import checkpointed, materialize
 
-SPLIT_CANDIDATES = 64
-MIN_ROWS_PER_TASK = 20_000
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
-
-
-def for_many_passes(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Checkpoint ``rows`` in even partitions for an algorithm that runs hundreds of Spark jobs over them.
-
-    Partitions are large enough to outweigh the cost of a task and small enough to cache. A lost executor reads its
-    part back from the checkpoint, in the same order, instead of recomputing what led to it.
-    """
-    spark = rows.sparkSession
-    shared_folder(spark)
-    worthwhile = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    n_partitions = max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-    return rows.repartition(n_partitions).sortWithinPartitions(*rows.columns).checkpoint()
+ROUNDS_PER_CHECKPOINT = 10
 
 
 @dataclass(frozen=True)
@@ -52,11 +39,15 @@ class Model:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` and, from a classifier, the ``probability`` of class 1. Works on streams too."""
-        scored = self.pipeline.transform(rows.select("*", *self.encoding.columns()))
+        return self.predict_encoded(self.encoding.apply(rows), rows.columns)
+
+    def predict_encoded(self, encoded: DataFrame, kept: Iterable[str]) -> DataFrame:
+        """Like ``predict`` for rows that already carry this model's encoding, of which the ``kept`` columns stay."""
+        scored = self.pipeline.transform(encoded)
         if not isinstance(self.predictor, ClassificationModel):
-            return scored.select(*rows.columns, "prediction")
+            return scored.select(*kept, "prediction")
         probability = F.coalesce(F.get(vector_to_array(F.col("probability")), 1), F.lit(0.0))
-        return scored.select(*rows.columns, F.col("prediction").cast("int"), probability.alias("probability"))
+        return scored.select(*kept, F.col("prediction").cast("int"), probability.alias("probability"))
 
     def with_output(self, rows: DataFrame, name: str) -> DataFrame:
         """Add one column: a classifier's probability of class 1, or a regressor's prediction."""
@@ -81,100 +72,157 @@ class Model:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Model":
-        encoding = InputEncoding.from_dict(files.read_json(spark, f"{folder}/encoding.json"))
+        encoding = InputEncoding(**files.read_json(spark, f"{folder}/encoding.json"))
         return cls(encoding, PipelineModel.load(f"{folder}/pipeline"))
 
 
+def _assembler(columns: Iterable[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(columns), outputCol="features")
+
+
+def _partitions_for(spark: SparkSession, n_rows: int) -> int:
+    """Partitions that are large enough to outweigh the cost of a task, and small enough to cache."""
+    worthwhile = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+
+
+def _label(value: Column, n_classes: int) -> Column:
+    """The column ``label``, with the metadata that tells Spark ML its number of classes even if some do not occur."""
+    kind = {"type": "nominal", "num_vals": n_classes} if n_classes else {"type": "numeric"}
+    return value.cast("double").alias("label", metadata={"ml_attr": kind})
+
+
+def _weighted_cells(encoded: DataFrame, problem: Problem, n_classes: int) -> DataFrame:
+    """One row of ``features``, mean ``label`` and ``weight`` per combination of input indexes, and of class."""
+    indexes = [index_name(name) for name in problem.inputs]
+    keys = [*indexes, F.col("label").alias("class")] if problem.classify else indexes
+    cells = materialize(encoded.groupBy(*keys).agg(_label(F.avg("label"), n_classes), F.count("*").alias("weight")))
+    n_cells = cells.count()
+    if n_cells <= MAX_LEVELS:
+        # Spark's trees want at least as many rows as an input has levels. Doubling all weights changes no split.
+        cells = cells.union(cells)
+    spread = cells.repartition(_partitions_for(cells.sparkSession, n_cells), *indexes)
+    # A lost executor reads its part back from the checkpoint, in the same order, instead of recomputing it.
+    ordered = spread.sortWithinPartitions(*indexes, "label")
+    return checkpointed(_assembler(indexes).transform(ordered).select("features", "label", "weight"))
+
+
+@dataclass(frozen=True)
 class TrainingSet:
-    """Examples encoded once, with an encoding fitted on them alone, for any number of learners."""
+    """Examples encoded once, with an encoding fitted on them alone, for any number of learners.
+
+    Trees read their input once per level of every tree, and cannot tell examples with equal indexes apart. So they
+    learn from ``cells``, in which such examples are one weighted row. That gives boosting the same splits as the
+    examples themselves, from a table that stops growing once every combination of indexes has occurred.
+    """
+
+    problem: Problem
+    seed: int
+    n_rows: int
+    n_classes: int
+    label_variance: float
+    encoding: InputEncoding
+    examples: DataFrame
+    cells: DataFrame
 
-    def __init__(self, examples: DataFrame, problem: Problem, seed: int = DEFAULT_SEED):
-        self.problem, self.seed = problem, seed
-        self.n_rows, self.label_variance = examples.agg(F.count("*"), F.var_pop("label")).first()
-        if not self.n_rows:
+    @classmethod
+    def of(cls, examples: DataFrame, problem: Problem, seed: int = DEFAULT_SEED) -> "TrainingSet":
+        """Prepare examples whose classes, if ``problem`` has any, are numbered from 0."""
+        n_rows, highest, variance = examples.agg(F.count("*"), F.max("label"), F.var_pop("label")).first()
+        if not n_rows:
             raise NotEnoughDataError("There are no examples to train on.")
-        # Spark's trees refuse a text input with more levels than there are rows.
-        self.encoding = InputEncoding.fit(examples, problem, min(MAX_LEVELS, self.n_rows - 1))
-        encoded = examples.select(*self.encoding.columns(), F.col("label").cast("double"))
-        self._rows = for_many_passes(encoded, self.n_rows)
+        n_classes = max(int(highest) + 1, 2) if problem.classify else 0
+        encoding = InputEncoding.fit(examples, problem)
+        encoded = encoding.apply(examples.select(_label(F.col("label"), n_classes), *problem.inputs))
+        cells = _weighted_cells(encoded, problem, n_classes)
+        return cls(problem, seed, n_rows, n_classes, variance, encoding, encoded, cells)
 
     def fit(self, learner: "Learner") -> Model:
-        return Model(self.encoding, Pipeline(stages=learner.stages(self)).fit(self._rows))
+        return Model(self.encoding, learner.fit(self))
 
+    def one_versus_rest(self, label: int) -> "TrainingSet":
+        """The same examples in two classes: 1 for those with ``label``, 0 for all others."""
+        answer = _label(F.col("label") == label, 2)
+        examples, cells = (rows.select(*rows.drop("label").columns, answer) for rows in (self.examples, self.cells))
+        share = 1 / self.n_classes
+        return replace(self, n_classes=2, label_variance=share * (1 - share), examples=examples, cells=cells)
 
-def _assembler(columns: Sequence[str]) -> VectorAssembler:
-    return VectorAssembler(inputCols=list(columns), outputCol="features")
+
+def _share(n_rows: float, data: TrainingSet) -> float:
+    """A number of rows as a share of the examples, kept small enough for trees to grow on a handful of them."""
+    return min(n_rows / data.n_rows, 0.02)
 
 
-def _tree_stages(kind: type, data: TrainingSet, min_leaf_rows: int, **settings) -> list:
+def _fit_trees(kind: type, data: TrainingSet, min_leaf_rows: int, **settings) -> PipelineModel:
     most_levels = max(map(len, data.encoding.levels.values()), default=0) + 1
     estimator = kind(
-        maxBins=max(SPLIT_CANDIDATES, most_levels),
-        minInstancesPerNode=max(1, min(min_leaf_rows, data.n_rows // 50)),
+        weightCol="weight",
+        maxBins=max(MAX_BINS, most_levels),
+        minWeightFractionPerNode=_share(min_leaf_rows, data),
         seed=data.seed,
         **settings,
     )
-    return [_assembler([encoded_name(name) for name in data.encoding.inputs]), estimator]
+    return PipelineModel([_assembler(map(index_name, data.problem.inputs)), estimator.fit(data.cells)])
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """Gradient-boosted trees for a number or for two classes.
 
-    A split must explain the share ``min_gain / n`` of the labels' variance, for n training rows. Chance alone offers
-    about that much, so the rule keeps late trees from fitting noise on small tables and fades on large ones.
+    A split must explain the share ``min_gain / n`` of the labels' variance, for n training rows. The rule keeps late
+    trees from fitting noise on small tables, where they stay a single leaf, and fades on large ones.
     """
 
-    rounds: int = 30
+    rounds: int = 15
     depth: int = 5
-    rate: float = 0.2
-    min_leaf_rows: int = 20
+    rate: float = 0.3
+    min_leaf_rows: int = 50
     min_gain: float = 0.5
 
-    def stages(self, data: TrainingSet) -> list:
+    def fit(self, data: TrainingSet) -> PipelineModel:
         kind = GBTClassifier if data.problem.classify else GBTRegressor
         # The classifier fits labels of -1 and 1, whose variance is four times that of 0 and 1.
         variance = data.label_variance * (4 if data.problem.classify else 1)
-        return _tree_stages(
+        return _fit_trees(
             kind,
             data,
             self.min_leaf_rows,
             maxIter=self.rounds,
             maxDepth=self.depth,
             stepSize=self.rate,
-            minInfoGain=self.min_gain * variance / data.n_rows,
-            checkpointInterval=5,
+            minInfoGain=_share(self.min_gain, data) * variance,
+            checkpointInterval=ROUNDS_PER_CHECKPOINT,
         )
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    trees: int = 30
+    trees: int = 20
     depth: int = 10
-    min_leaf_rows: int = 10
+    min_leaf_rows: int = 20
 
-    def stages(self, data: TrainingSet) -> list:
+    def fit(self, data: TrainingSet) -> PipelineModel:
         kind = RandomForestClassifier if data.problem.classify else RandomForestRegressor
-        return _tree_stages(kind, data, self.min_leaf_rows, numTrees=self.trees, maxDepth=self.depth)
+        return _fit_trees(kind, data, self.min_leaf_rows, numTrees=self.trees, maxDepth=self.depth)
 
 
 @dataclass(frozen=True)
 class Linear:
-    """Logistic or linear regression on one-hot text. ``lasso`` is the L1 penalty in standard deviations of the label."""
+    """Logistic or linear regression on one-hot text. ``lasso`` is the L1 penalty in deviations of the label."""
 
     lasso: float = 0.0
 
-    def stages(self, data: TrainingSet) -> list:
-        text = [encoded_name(name) for name, levels in data.encoding.levels.items() if levels]
+    def fit(self, data: TrainingSet) -> PipelineModel:
+        text = [index_name(name) for name, levels in data.encoding.levels.items() if levels]
         one_hot = [f"{name}_one_hot" for name in text]
-        numbers = [encoded_name(name) for name in data.problem.numbers]
         kind = LogisticRegression if data.problem.classify else LinearRegression
         # The encoder drops each input's last index, the one for null and unseen values, so those become all zeros.
-        return [
+        stages = [
             OneHotEncoder(inputCols=text, outputCols=one_hot),
-            _assembler(one_hot + numbers),
-            kind(regParam=self.lasso * math.sqrt(data.label_variance), elasticNetParam=1.0, tol=1e-5),
+            _assembler([*one_hot, *map(filled_name, data.problem.numbers)]),
+            kind(regParam=self.lasso * math.sqrt(data.label_variance), elasticNetParam=1.0, tol=1e-4),
         ]
+        return Pipeline(stages=stages).fit(data.examples)
 
 
 Learner = BoostedTrees | RandomForest | Linear
@@ -184,18 +232,13 @@ REGRESSORS = {"lasso": Linear(lasso=0.01), "random_forest": RandomForest(), "boo
 
 
 def fit(examples: DataFrame, problem: Problem, learner: Learner, seed: int = DEFAULT_SEED) -> Model:
-    return TrainingSet(examples, problem, seed).fit(learner)
+    return TrainingSet.of(examples, problem, seed).fit(learner)
 
 
-def predict_one_versus_rest(
-    examples: DataFrame, rows: DataFrame, problem: Problem, learner: Learner, n_classes: int, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def predict_one_versus_rest(data: TrainingSet, learner: Learner, rows: DataFrame) -> DataFrame:
     """Add a ``prediction`` among several classes to ``rows``, from one two-class model per class."""
-    fits = (
-        partial(fit, examples.withColumn("label", (F.col("label") == label).cast("int")), problem, learner, seed)
-        for label in range(n_classes)
-    )
-    scored, names = rows, [f"probability_{label}" for label in range(n_classes)]
+    fits = (partial(data.one_versus_rest(label).fit, learner) for label in range(data.n_classes))
+    scored, names = rows, [f"probability_{label}" for label in range(data.n_classes)]
     for name, model in zip(names, concurrently(rows.sparkSession, fits)):
         scored = model.with_output(scored, name)
     chances = F.array(*names)

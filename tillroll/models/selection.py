@@ -68,7 +68,7 @@ class CrossValidation:
     def __init__(self, dealt: DataFrame, problem: Problem, folds: int, seed: int = DEFAULT_SEED):
         self._spark, self._dealt = dealt.sparkSession, dealt
         numbers = range(1, folds + 1)
-        others = (partial(TrainingSet, dealt.where(F.col("fold") != fold), problem, seed) for fold in numbers)
+        others = (partial(TrainingSet.of, dealt.where(F.col("fold") != fold), problem, seed) for fold in numbers)
         self._training_sets = dict(zip(numbers, concurrently(self._spark, others)))
 
     def models(self, learner: Learner) -> dict:
@@ -81,10 +81,10 @@ class CrossValidation:
 
         def evaluate(fold: int, longest: Learner, family: Mapping[Hashable, Learner]) -> dict:
             model = self._training_sets[fold].fit(longest)
-            held_out = self._dealt.where(F.col("fold") == fold)
+            held_out = model.encoding.apply(self._dealt.where(F.col("fold") == fold))
             return {
                 candidate: (model if learner == longest else model.after_rounds(learner.rounds))
-                .predict(held_out)
+                .predict_encoded(held_out, ["label"])
                 .agg(metric)
                 .first()[0]
                 for candidate, learner in family.items()

@@ -10,68 +10,21 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.errors import JobError
-from tillroll.functions.statistics import squared_distance
+from tillroll.models.grid import MAX_CELLS, grid_cells
+from tillroll.session import use_all_cores
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import small_frame
-
-MAX_GROUPS = 256
-MAX_CELLS = 1024
 
 _GROUP = ["labelling", "label"]
-_FINEST_STEP = 1 / 16
-# Halving the grid this often leaves two cells per axis, for any number of points that a table can hold.
-_MAX_HALVINGS = 10
 _POINTS_PER_BLOCK = 64
 _NO_DISTANCE = 1e-12
 
 
-def _grid_cells(labelled: DataFrame, columns: Sequence[str], max_cells: int) -> DataFrame:
-    """Per group, the cells of the finest grid with at most ``max_cells`` of them: ``n``, means and ``variance``."""
-    means = labelled.groupBy(*_GROUP).agg(F.array(*map(F.avg, columns)).alias("middle"))
-    groups = means.take(MAX_GROUPS + 1)
-    if len(groups) > MAX_GROUPS:
-        raise JobError(f"A silhouette compares at most {MAX_GROUPS} groups.")
-    middle = [F.col("middle")[axis] for axis in range(len(columns))]
-    centred = labelled.join(small_frame(labelled.sparkSession, groups, means.schema.toDDL()), _GROUP).withColumn(
-        "squared_offset", squared_distance([F.col(name) for name in columns], middle)
-    )
-    radii = F.broadcast(centred.groupBy(*_GROUP).agg(F.avg(F.sqrt("squared_offset")).alias("radius")))
-
-    offsets = {name: F.col(name) - centre for name, centre in zip(columns, middle)}
-    cell = F.array(*(F.floor(F.asinh(F.try_divide(offset, "radius")) / _FINEST_STEP) for offset in offsets.values()))
-    sums = ["n", "squared_offset", *columns]
-    finest = (
-        centred.join(radii, _GROUP)
-        .withColumns({"cell": cell, "n": F.lit(1), **offsets})
-        .groupBy(*_GROUP, "middle", "cell")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-    )
-    grids = materialize(
-        finest.withColumn("halvings", F.explode(F.sequence(F.lit(0), F.lit(_MAX_HALVINGS))))
-        .withColumn("cell", F.transform("cell", lambda index: F.floor(index / F.pow(2.0, "halvings"))))
-        .groupBy(*_GROUP, "middle", "halvings", "cell")
-        .agg(*(F.sum(name).alias(name) for name in sums))
-    )
-    small_enough = grids.groupBy(*_GROUP, "halvings").count().where(F.col("count") <= max_cells)
-    chosen = F.broadcast(small_enough.groupBy(*_GROUP).agg(F.min("halvings").alias("halvings")))
-
-    shifts = [F.col(name) / F.col("n") for name in columns]
-    variance = F.col("squared_offset") / F.col("n") - sum(shift * shift for shift in shifts)
-    return grids.join(chosen, [*_GROUP, "halvings"]).select(
-        *_GROUP,
-        "n",
-        F.greatest(variance, F.lit(0.0)).alias("variance"),
-        *((centre + shift).alias(name) for name, centre, shift in zip(columns, middle, shifts)),
-    )
-
-
-def _point_silhouette(cells: DataFrame, columns: Sequence[str]) -> Column:
-    """Each point's silhouette against ``cells``, of which there are at most ``MAX_GROUPS * MAX_CELLS``."""
-    shared = cells.sparkSession.sparkContext.broadcast(dict(iter(cells.toArrow().to_pandas().groupby("labelling"))))
+def _point_silhouette(spark: SparkSession, cells: pd.DataFrame, columns: Sequence[str]) -> Column:
+    """Each point's silhouette against the bounded summary ``cells``."""
+    shared = spark.sparkContext.broadcast(dict(iter(cells.groupby("labelling"))))
     axes = list(columns)
     # Seen from outside, only a cell's spread across the line of sight lengthens the mean distance to its points.
     across = (len(axes) - 1) / len(axes)
@@ -112,9 +65,9 @@ def silhouettes(
     All labellings share the same passes over the points. Both figures are null for a labelling with one label.
     """
     labelled = materialize(points.select(F.posexplode(F.array(*labellings)).alias(*_GROUP), *columns))
-    silhouette = _point_silhouette(_grid_cells(labelled, columns, max_cells), columns)
+    silhouette = _point_silhouette(points.sparkSession, grid_cells(labelled, columns, _GROUP, max_cells), columns)
     groups = (
-        labelled.repartition(points.sparkSession.sparkContext.defaultParallelism)
+        use_all_cores(labelled)
         .select(*_GROUP, silhouette.alias("silhouette"))
         .groupBy(*_GROUP)
         .agg(F.count("*").alias("n_points"), F.avg("silhouette").alias("silhouette"))

@@ -56,10 +56,6 @@ class TreeNodes:
         """The model's mean output over its training rows."""
         return float(self.value[self.roots].sum())
 
-    def thresholds(self, name: str) -> list[float]:
-        """The encoded values of a number input at which the model's output can change."""
-        return np.unique(self.threshold[self.feature == self.model.encoding.inputs.index(name)]).tolist()
-
     def with_contributions(self, rows: DataFrame) -> DataFrame:
         """Add ``base_value`` and one ``c_<input>`` per input; together they add up to a regressor's output.
 
@@ -89,5 +85,5 @@ class TreeNodes:
                     node = child
             return pd.DataFrame(credit, columns=names)
 
-        explained = rows.withColumn("contributions", attribute(F.struct(*self.model.encoding.columns())))
+        explained = rows.withColumn("contributions", attribute(F.struct(*self.model.encoding.indexes())))
         return explained.select(*rows.columns, F.lit(self.base_value).alias("base_value"), "contributions.*")

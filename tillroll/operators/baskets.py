@@ -1,13 +1,15 @@
 """What is bought together: baskets, pair counts, association rules and companions."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import sum_or_zero
 from tillroll.functions.statistics import chi_square_p_value, yates_chi_square
 from tillroll.operators.ranking import top_per_group, top_rows
+from tillroll.session import cluster_width
 from tillroll.sources.scratch import materialize
 
-ITEMS_PER_BLOCK = 256
+ITEMS_PER_BLOCK = 1024
 MIN_SUPPORT = 0.01
 
 
@@ -32,74 +34,70 @@ def multi_line_orders(lines: DataFrame) -> DataFrame:
     return lines.join(order_ids, "order_id", "left_semi").select(*lines.columns)
 
 
-def count_pairs(members: DataFrame, items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
-    """``n_both`` for each ``item_a < item_b`` that share an order, from distinct rows of ``order_id`` and ``item``.
+def _pairs_within_blocks(blocks: DataFrame) -> DataFrame:
+    firsts = blocks.select("items", F.posexplode("items").alias("place", "item_a"))
+    return firsts.select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
 
-    An ordinary basket is one block and is paired where it lies. A long one is hashed into several blocks, and each
-    pair of its blocks becomes a tile that any task can take. So no basket is cut, and no task holds more than two
-    blocks of one. Pairs are counted in the task that forms them; only the counts are shuffled.
-    """
-    sizes = members.groupBy("order_id").agg(F.ceil(F.count("*") / items_per_block).alias("n_blocks"))
-    long_orders = materialize(sizes.where(F.col("n_blocks") > 1))
-    block, n_blocks = F.col("block"), F.col("n_blocks")
-    blocks = (
-        members.join(long_orders, "order_id", "left")
-        .fillna({"n_blocks": 1})
-        .groupBy("order_id", n_blocks, F.pmod(F.xxhash64("item"), n_blocks).alias("block"))
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-    )
-    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
-    pairs = blocks.select("items", F.posexplode("items").alias("place", "item_a")).select(
-        "item_a", F.explode(later_items).alias("item_b")
-    )
-    if not long_orders.isEmpty():
-        pairs = pairs.unionByName(_pairs_across_blocks(blocks, block, n_blocks))
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("n_both"))
 
-
-def _pairs_across_blocks(blocks: DataFrame, block: Column, n_blocks: Column) -> DataFrame:
-    tile = ["order_id", "low", "high"]
-    as_low = blocks.where(block < n_blocks - 1).select(
-        "order_id", block.alias("low"), F.explode(F.sequence(block + 1, n_blocks - 1)).alias("high"), "items"
-    )
-    as_high = blocks.where(block > 0).select(
-        "order_id", F.explode(F.sequence(F.lit(0), block - 1)).alias("low"), block.alias("high"), "items"
-    )
+def _pairs_across_blocks(blocks: DataFrame) -> DataFrame:
+    block, last = F.col("block"), F.col("n_blocks") - 1
+    as_low = blocks.where(block < last).select("order_id", block, F.explode(F.sequence(block + 1, last)), "items")
+    as_high = blocks.where(block > 0).select("order_id", F.explode(F.sequence(F.lit(0), block - 1)), block, "items")
     # Tiles are small and their output is large, so a fixed width keeps Spark from coalescing them by input size.
-    width = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiles = as_low.repartition(width, *tile).join(
-        as_high.withColumnRenamed("items", "others").repartition(width, *tile).hint("merge"), tile
-    )
+    tile, width = ["order_id", "low", "high"], cluster_width(blocks.sparkSession)
+    lows = as_low.toDF(*tile, "items").repartition(width, *tile)
+    highs = as_high.toDF(*tile, "others").repartition(width, *tile)
     return (
-        tiles.select(F.explode("items").alias("item"), "others")
+        lows.join(highs.hint("merge"), tile)
+        .select(F.explode("items").alias("item"), "others")
         .select("item", F.explode("others").alias("other"))
         .select(F.least("item", "other").alias("item_a"), F.greatest("item", "other").alias("item_b"))
     )
 
 
 class Baskets:
-    """The distinct values that each order has in one column, such as its products or its sub-categories."""
+    """The distinct values that each order has in one column, such as its products or its sub-categories.
 
-    def __init__(self, lines: DataFrame, item_column: str):
-        # Null items stay in this table: an order that has no other is an empty basket, and still counts.
-        self._entries = materialize(
-            lines.where(F.col("order_id").isNotNull()).select("order_id", F.col(item_column).alias("item")).distinct()
-        )
-        self._members = self._entries.where(F.col("item").isNotNull())
+    An ordinary basket is one block, which one shuffle gathers and which is paired where it lies. A long one is hashed
+    into several blocks, and each pair of its blocks becomes a tile that any task can take. So no basket is cut, and no
+    row holds more than two blocks of one. Pairs are counted in the task that forms them; only the counts are shuffled.
+    """
 
-    def count(self) -> int:
-        return self._entries.select("order_id").distinct().count()
+    def __init__(self, lines: DataFrame, item_column: str, items_per_block: int = ITEMS_PER_BLOCK):
+        entries = lines.where(F.col("order_id").isNotNull()).select("order_id", F.col(item_column).alias("item"))
+        # One row for each order with more lines than a block holds, and one without an id that counts all others.
+        long_id = F.when(F.col("count") > items_per_block, F.col("order_id")).alias("order_id")
+        census = materialize(entries.groupBy("order_id").count().groupBy(long_id).count())
+        self.n_baskets, self._n_long = census.agg(sum_or_zero("count"), F.count("order_id")).first()
+
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        if not self._n_long:
+            self._blocks = entries.groupBy("order_id").agg(items)
+            return
+        long_orders = entries.join(census, "order_id", "semi").groupBy("order_id")
+        cuts = materialize(long_orders.agg(F.ceil(F.count_distinct("item") / items_per_block).alias("n_blocks")))
+        self._blocks = materialize(
+            entries.dropna()
+            .join(cuts, "order_id", "left")
+            .fillna({"n_blocks": 1})
+            .groupBy("order_id", "n_blocks", F.pmod(F.xxhash64("item"), F.col("n_blocks")).alias("block"))
+            .agg(items)
+        )
 
     def item_counts(self) -> DataFrame:
         """The ``n_orders`` that hold each ``item``."""
-        return self._members.groupBy("item").agg(F.count("*").alias("n_orders"))
+        return self._blocks.select(F.explode("items").alias("item")).groupBy("item").agg(F.count("*").alias("n_orders"))
 
     def item_support(self) -> DataFrame:
-        """Each item's number of baskets and its share of all baskets."""
-        return self.item_counts().withColumn("support", F.col("n_orders") / self.count())
+        """Each item's number of baskets and its share of all baskets, empty ones included."""
+        return self.item_counts().withColumn("support", F.col("n_orders") / self.n_baskets)
 
     def pair_counts(self) -> DataFrame:
-        return count_pairs(self._members)
+        """``n_both`` for each ``item_a < item_b`` that share an order."""
+        pairs = _pairs_within_blocks(self._blocks)
+        if self._n_long:
+            pairs = pairs.union(_pairs_across_blocks(self._blocks))
+        return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("n_both"))
 
     def top_pairs(self, k: int = 20) -> DataFrame:
         pairs = self.pair_counts().withColumnRenamed("n_both", "n_orders")
@@ -107,13 +105,11 @@ class Baskets:
 
     def association_rules(self, min_support: float = MIN_SUPPORT) -> DataFrame:
         """The pairs in at least ``min_support`` of the baskets, with a test of independence, by descending lift."""
-        n = F.lit(self.count())
-        # A pair is never more frequent than its items, so rare items need not be paired at all.
-        frequent = materialize(self.item_counts().where(F.col("n_orders") / n >= min_support))
-        n_both, n_a, n_b = F.col("n_both"), F.col("n_a"), F.col("n_b")
+        n, n_both, n_a, n_b = F.lit(self.n_baskets), F.col("n_both"), F.col("n_a"), F.col("n_b")
+        frequent = self.item_counts().where(F.col("n_orders") / n >= min_support)
         support, support_a, support_b = n_both / n, n_a / n, n_b / n
         return (
-            count_pairs(self._members.join(frequent, "item", "left_semi"))
+            self.pair_counts()
             .where(support >= min_support)
             .join(frequent.toDF("item_a", "n_a"), "item_a")
             .join(frequent.toDF("item_b", "n_b"), "item_b")
@@ -137,7 +133,7 @@ class Baskets:
         """Each item's ``k`` most frequent companions, with the confidence and lift of offering them."""
         a, b = F.col("item_a"), F.col("item_b")
         directed = self.pair_counts().select(F.stack(F.lit(2), a, b, b, a).alias("item", "companion"), "n_both")
-        counts = materialize(self.item_counts())
+        counts = self.item_counts()
         confidence = F.col("n_both") / F.col("n_orders")
         return (
             top_per_group(directed, ["item"], [F.desc("n_both"), "companion"], k)
@@ -149,6 +145,6 @@ class Baskets:
                 "companion",
                 "n_both",
                 confidence.alias("confidence"),
-                (confidence / (F.col("n_companion") / self.count())).alias("lift"),
+                (confidence / (F.col("n_companion") / self.n_baskets)).alias("lift"),
             )
         )

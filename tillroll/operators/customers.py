@@ -64,10 +64,11 @@ def active_rfm(lines: DataFrame, min_lines: int = MIN_LINES_PER_ACTIVE_YEAR) ->
         first = last = None
     elif first is None:
         log.error("No year has at least %d order lines", min_lines)
-    years = {"first_year": F.lit(first).cast("int"), "last_year": F.lit(last).cast("int")}
+    first_year, last_year = F.lit(first).cast("int"), F.lit(last).cast("int")
     # Bounds on the date itself, not on its year, reach the Parquet scan.
-    start, end = F.make_date(years["first_year"], F.lit(1), F.lit(1)), F.make_date(years["last_year"], F.lit(12), F.lit(31))
-    return rfm(lines.where(F.col("order_date").between(start, end))).withColumns(years)
+    start, end = F.make_date(first_year, F.lit(1), F.lit(1)), F.make_date(last_year, F.lit(12), F.lit(31))
+    customers = rfm(lines.where(F.col("order_date").between(start, end)))
+    return customers.withColumns({"first_year": first_year, "last_year": last_year})
 
 
 def group_profiles(customers: DataFrame, label: str) -> DataFrame:
@@ -87,7 +88,7 @@ def group_profiles(customers: DataFrame, label: str) -> DataFrame:
 
 
 def with_personas(customers: DataFrame, score: str) -> DataFrame:
-    """Add the ``tier`` of three equal-sized ones along ``score``, and the ``persona`` that the tier's spending earns."""
+    """Add the ``tier`` of three equal-sized ones along ``score``, and the ``persona`` that its spending earns."""
     tiered = with_quantile_tiers(customers, score, len(PERSONAS))
     one_per_tier = F.broadcast(group_profiles(tiered, "tier").select("tier", "persona"))
     return tiered.join(one_per_tier, "tier").select(*customers.columns, "tier", "persona")

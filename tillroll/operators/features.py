@@ -6,14 +6,17 @@ customer to one task, and shuffle the whole table once for each of the five keys
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import double, one_row_each, sum_or_zero
 from tillroll.functions.orders import profit_margin
+from tillroll.operators.lookups import Lookup, size_measures
 from tillroll.operators.quantiles import fill_with_medians
 from tillroll.operators.sales import NEW_CUSTOMER
+from tillroll.session import concurrently
 from tillroll.sources import files
 from tillroll.sources.schemas import ORDER_LINES
 from tillroll.sources.scratch import materialize
@@ -23,9 +26,6 @@ from tillroll.sources.tables import small_frame
 SYNTHETIC_CUSTOMER_PREFIX = "SYNTH_"
 SYNTHETIC_PRODUCT = "Synthetic Product"
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
-_BYTES_PER_ENTRY = 64
-
 
 @dataclass(frozen=True)
 class GroupFeature:
@@ -93,31 +93,26 @@ class FeatureLookups:
 
     statistics: DataFrame
     fallbacks: dict[str, float | None]
-    n_bytes: dict[str, int]
+    sizes: dict[str, tuple[int, int]]
 
     @classmethod
     def fit(cls, lines: DataFrame, features: Sequence[GroupFeature] = GROUP_FEATURES) -> "FeatureLookups":
         statistics = materialize(_group_statistics(lines, features))
-        summaries = (
-            statistics.groupBy("feature")
-            .agg(
-                F.try_divide(F.sum("total"), F.sum("n_values")).alias("fallback"),
-                sum_or_zero(F.octet_length("lookup_key") + _BYTES_PER_ENTRY).alias("n_bytes"),
-            )
-            .collect()
-        )
-        return cls(statistics, {s.feature: s.fallback for s in summaries}, {s.feature: s.n_bytes for s in summaries})
+        fallback = F.try_divide(F.sum("total"), F.sum("n_values")).alias("fallback")
+        found = statistics.groupBy("feature").agg(fallback, *size_measures(statistics.drop("feature"))).collect()
+        sizes = {summary.feature: (summary.n_bytes, summary.n_lines) for summary in found}
+        return cls(statistics, {summary.feature: summary.fallback for summary in found}, sizes)
 
     def save(self, folder: str) -> None:
         self.statistics.write.partitionBy("feature").parquet(f"{folder}/statistics")
-        summary = {"fallbacks": self.fallbacks, "n_bytes": self.n_bytes, "columns": self.statistics.schema.toDDL()}
+        summary = {"fallbacks": self.fallbacks, "sizes": self.sizes, "columns": self.statistics.schema.toDDL()}
         files.write_json(self.statistics.sparkSession, f"{folder}/fallbacks.json", summary)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureLookups":
         summary = files.read_json(spark, f"{folder}/fallbacks.json")
         statistics = spark.read.schema(summary["columns"]).parquet(f"{folder}/statistics")
-        return cls(statistics, summary["fallbacks"], summary["n_bytes"])
+        return cls(statistics, summary["fallbacks"], summary["sizes"])
 
     def fallback_table(self) -> DataFrame:
         return small_frame(self.statistics.sparkSession, self.fallbacks.items(), "feature string, default_value double")
@@ -127,22 +122,22 @@ class FeatureLookups:
         known = self.statistics.where(F.col("lookup_key").isNotNull())
         return known.select("feature", "lookup_key", "feature_value", "n_lines").join(self.fallback_table(), "feature")
 
-    def _lookup(self, feature: GroupFeature) -> DataFrame:
-        """One feature by key: broadcast if it measured small, else left to a shuffle join, which splits hot keys."""
-        entries = self.statistics.where((F.col("feature") == feature.name) & F.col("lookup_key").isNotNull())
-        extra = ["first_order_date"] if feature == CUSTOMER_FEATURE else []
-        lookup = entries.select("lookup_key", F.col("feature_value").alias(feature.name), *extra)
-        return F.broadcast(lookup) if self.n_bytes.get(feature.name, 0) <= MAX_BROADCAST_BYTES else lookup
+    def _lookup(self, name: str) -> Lookup:
+        known = self.statistics.where((F.col("feature") == name) & F.col("lookup_key").isNotNull())
+        entries = known.select("lookup_key", F.struct("feature_value", "first_order_date"), "n_lines")
+        return Lookup(entries.toDF("key", "value", "n_lines"), *self.sizes.get(name, (0, 0)))
 
     def attach(self, lines: DataFrame) -> DataFrame:
         """Add ``first_order_date`` and the engineered features; a null or unseen key gives null."""
         for feature in GROUP_FEATURES:
-            keyed = lines.withColumn("lookup_key", F.col(feature.key).cast("string"))
-            lines = keyed.join(self._lookup(feature), "lookup_key", "left").drop("lookup_key")
+            lines = self._lookup(feature.name).attach(lines, F.col(feature.key).cast("string"), feature.name)
+        first_order_date = F.col(f"{CUSTOMER_FEATURE.name}.first_order_date")
         return lines.withColumns(
             {
+                **{name: F.col(f"{name}.feature_value") for name in GROUP_FEATURE_NAMES},
+                "first_order_date": first_order_date,
                 "month_of_year": F.month("order_date"),
-                "days_since_first_order": F.datediff("order_date", "first_order_date"),
+                "days_since_first_order": F.datediff("order_date", first_order_date),
             }
         )
 
@@ -182,8 +177,8 @@ def master_features(real: DataFrame, synthetic: DataFrame) -> DataFrame:
 
 def training_serving_skew(real: DataFrame, synthetic: DataFrame) -> DataFrame:
     """For each key seen in training, the feature value there and the one that scoring would look up."""
-    training = FeatureLookups.fit(_training_lines(real, synthetic), CONTEXT_FEATURES)
-    serving = FeatureLookups.fit(real, CONTEXT_FEATURES)
+    fits = (partial(FeatureLookups.fit, lines, CONTEXT_FEATURES) for lines in (_training_lines(real, synthetic), real))
+    training, serving = concurrently(real.sparkSession, fits)
     key = ["feature", "lookup_key"]
     serving_value = F.coalesce("looked_up", "default_value")
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import one_row_each, sum_or_zero
+from tillroll.functions.statistics import paired, varies
 from tillroll.operators.ranking import running_totals
 
 
@@ -43,8 +44,8 @@ def accuracy() -> Column:
 
 def r_squared() -> Column:
     """Aggregate: the share of variance explained among the rows that have a prediction; null if there is none."""
-    variance = F.var_pop(F.when(F.col("prediction").isNotNull(), F.col("label")))
-    return 1 - F.try_divide(F.avg(_error() * _error()), variance)
+    label = paired(F.col("label"), F.col("prediction"))
+    return F.when(varies(label), 1 - F.try_divide(F.avg(_error() * _error()), F.var_pop(label)))
 
 
 def weighted_f1(classes: Sequence[int] = (0, 1)) -> Column:

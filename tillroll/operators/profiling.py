@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import date_columns, double, named, number_columns, one_row_each, sum_or_zero
+from tillroll.functions.hashing import fingerprint
 from tillroll.operators.quantiles import EXTREME_REACH, QUARTILES, exact_quantiles
 from tillroll.operators.ranking import top_per_group
+from tillroll.session import cluster_width
 from tillroll.sources.tables import small_frame
 
 QUARTILE_NAMES = ("p25", "p50", "p75")
@@ -64,9 +66,8 @@ def category_shares(counts: DataFrame, k: int = 25, distinct_limit: int = 50) ->
 
 def duplicate_count(rows: DataFrame) -> DataFrame:
     """One row with the number of rows that repeat an earlier whole row, null equal to null."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_copies")).agg(
-        sum_or_zero(F.col("n_copies") - 1).alias("n_duplicate_rows")
-    )
+    copies = rows.groupBy(*named(fingerprint(rows))).count()
+    return copies.agg(sum_or_zero(F.col("count") - 1).alias("n_duplicate_rows"))
 
 
 def column_health(rows: DataFrame, counts: DataFrame) -> DataFrame:
@@ -152,7 +153,8 @@ def approx_numeric_summary(rows: DataFrame, columns: Sequence[str], rank_error:
             "upper_fence": quartiles[2] + reach,
         }
 
-    return per_column(rows, columns, measures)
+    # One sketch per core, rather than one per input split, reaches the task that merges them.
+    return per_column(rows.select(*columns).coalesce(cluster_width(rows.sparkSession)), columns, measures)
 
 
 def approx_distinct_counts(

@@ -1,100 +1,118 @@
 """Exact, linearly interpolated quantiles of columns of any size.
 
-Spark's ``percentile`` gathers every distinct value of a group in one task. ``exact_quantiles`` instead uses Spark's
-quantile sketch, whose rank error is guaranteed, to close in on the wanted ranks, and fetches only the few values left
-between the bounds. That takes two scans up to ten million values, one more for each further factor of 200, and no
-shuffle of the rows.
+Spark's ``percentile`` gathers every distinct value of a group in one task. ``exact_quantiles`` instead counts the
+values in buckets, finds the bucket that holds each wanted rank, and counts again inside it. Prices and quantities are
+settled by the second scan and any doubles by the fifth; only counts are shuffled, never rows.
 """
 
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import double
+from tillroll.functions.columns import double, one_row_each, stack_numbers
 from tillroll.operators.ranking import running_totals
 
 QUARTILES = (0.25, 0.5, 0.75)
 # Values further than this many interquartile ranges from the quartiles are extreme outliers.
 EXTREME_REACH = 3.0
-MAX_FETCHED_VALUES = 50_000
+PARTS_PER_BUCKET = 20_000
 
-_GRID_STEPS = 1000
-_SKETCH_ACCURACY = 4 * _GRID_STEPS
-_GRID = f"array({', '.join(f'{step / _GRID_STEPS}D' for step in range(_GRID_STEPS + 1))})"
+# The natural logarithm of every positive double lies above minus this number.
+_LOG_RANGE = 746
 
 
-@dataclass(frozen=True)
-class _Bracket:
-    """Two values of a column that enclose a wanted position, with at most ``size`` values strictly between them."""
+class _Bucket(NamedTuple):
+    """The ``n`` values of a column from ``low`` to ``high``, both of which occur."""
 
     column: str
-    low: float = -math.inf
-    high: float = math.inf
-    size: float = math.inf
+    low: float
+    high: float
+    n: int
 
-    def _parts(self) -> tuple[Column, Column]:
+    def part(self, n_parts: int) -> Column:
+        """Which of ``n_parts`` even parts a value is in; with no more values than that, each has its own."""
         value = F.col(self.column).cast("double")
-        return F.count_if(value <= self.low).alias("n_before"), F.when((value > self.low) & (value < self.high), value)
-
-    def sketch(self) -> Column:
-        n_before, inside = self._parts()
-        grid = F.percentile_approx(inside, F.expr(_GRID), _SKETCH_ACCURACY)
-        return F.struct(n_before, F.count(inside).alias("n"), grid.alias("grid"))
-
-    def narrowed(self, position: Fraction, sketch: Row) -> "_Bracket":
-        """The bracket one grid step, which is more than the sketch's error, around the two ranks at ``position``."""
-        if sketch.n == 0:
-            return _Bracket(self.column, self.low, self.high, 0)
-        rank = math.floor(position) - sketch.n_before
-        first = rank * _GRID_STEPS // sketch.n - 1
-        last = math.ceil(Fraction((rank + 2) * _GRID_STEPS, sketch.n)) + 1
-        low = sketch.grid[min(first, _GRID_STEPS)] if first >= 0 else self.low
-        high = sketch.grid[max(last, 0)] if last <= _GRID_STEPS else self.high
-        return _Bracket(self.column, low, high, (last - first + 1) * sketch.n / _GRID_STEPS + 1)
-
-    def content(self) -> Column:
-        n_before, inside = self._parts()
-        return F.struct(n_before, F.sort_array(F.collect_list(inside)).alias("inside"))
-
-    def value_at(self, position: Fraction, content: Row) -> float:
-        ascending = [self.low, *content.inside, self.high]
-        below, above = (
-            ascending[min(max(rank - content.n_before + 1, 0), len(ascending) - 1)]
-            for rank in (math.floor(position), math.ceil(position))
+        return value if self.n <= n_parts else F.floor((value - self.low) / (self.high - self.low) * n_parts)
+
+
+def _count_parts(values: DataFrame, key: str, part: Column) -> dict[object, pd.DataFrame]:
+    """For each ``key``, its parts in ascending order, with the number ``n`` of their values and the extremes."""
+    counted = values.groupBy(key, part).agg(
+        F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
+    )
+    return dict(iter(counted.select(key, "n", "low", "high").toArrow().to_pandas().sort_values("low").groupby(key)))
+
+
+def magnitude_buckets(rows: DataFrame, columns: Sequence[str], width: float = 0.02) -> dict[str, pd.DataFrame]:
+    """Each column's values counted in buckets that are the share ``width`` of their magnitude wide.
+
+    That needs no knowledge of the values, and the range of doubles bounds the number of buckets.
+    """
+    value = F.col("value")
+    bucket = F.signum(value) * F.ceil((F.log(F.abs(value)) + _LOG_RANGE) / width)
+    return _count_parts(stack_numbers(rows, columns), "column_name", bucket) if columns else {}
+
+
+def _split(rows: DataFrame, buckets: Sequence[_Bucket], n_parts: int) -> dict[_Bucket, pd.DataFrame]:
+    """Count the parts of buckets that do not overlap, in one scan."""
+
+    def place(column: str) -> dict[str, Column]:
+        value = F.col(column).cast("double")
+        options = (
+            F.when(value.between(bucket.low, bucket.high), F.array(double(bucket_no), bucket.part(n_parts)))
+            for bucket_no, bucket in enumerate(buckets)
+            if bucket.column == column
         )
-        return below + (above - below) * float(position % 1)
+        return {"value": value, "place": F.coalesce(*options)}
+
+    placed = rows.select(one_row_each(map(place, sorted({bucket.column for bucket in buckets})))).dropna()
+    parts = _count_parts(placed.withColumn("bucket_no", F.get("place", 0)), "bucket_no", F.get("place", 1))
+    return {bucket: parts[bucket_no] for bucket_no, bucket in enumerate(buckets)}
+
+
+def _locate(column: str, parts: pd.DataFrame, rank: int) -> tuple[_Bucket, int]:
+    """The part that holds the value at ``rank``, counted from 0, and that value's rank within the part."""
+    ends = parts.n.cumsum().to_numpy()
+    at = ends.searchsorted(rank, side="right")
+    bucket = _Bucket(column, float(parts.low.iloc[at]), float(parts.high.iloc[at]), int(parts.n.iloc[at]))
+    return bucket, rank - int(ends[at]) + bucket.n
 
 
 def exact_quantiles(
     rows: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float | Fraction],
-    max_fetched: int = MAX_FETCHED_VALUES,
+    n_parts: int = PARTS_PER_BUCKET,
 ) -> dict[str, list[float | None]]:
-    """Each column's quantiles at position ``p * (n - 1)`` of its non-null values; ``None`` if it has none."""
-    if not columns:
-        return {}
-    # One sketch per core, rather than one per input split, reaches the task that merges them.
-    values = rows.select(*columns).coalesce(2 * rows.sparkSession.sparkContext.defaultParallelism)
-
-    def aggregate(measures: Mapping) -> dict:
-        return dict(zip(measures, values.agg(F.array(*measures.values()).alias("all")).first()[0])) if measures else {}
-
-    sketches = aggregate({name: _Bracket(name).sketch() for name in columns})
-    positions = {
-        (name, p): Fraction(p) * (sketches[name].n - 1) for name in columns for p in probabilities if sketches[name].n
-    }
-    brackets = {(name, p): _Bracket(name).narrowed(at, sketches[name]) for (name, p), at in positions.items()}
-    while wide := {key: bracket.sketch() for key, bracket in brackets.items() if bracket.size > max_fetched}:
-        for key, sketch in aggregate(wide).items():
-            brackets[key] = brackets[key].narrowed(positions[key], sketch)
-
-    contents = aggregate({key: bracket.content() for key, bracket in brackets.items()})
-    found = {key: brackets[key].value_at(positions[key], content) for key, content in contents.items()}
+    """Each column's quantiles at position ``p * (n - 1)`` of its non-null values; ``None`` if it has none.
+
+    ``rows`` is read more than once, so it must give the same values every time: store computed sums first.
+    """
+    coarse = magnitude_buckets(rows, columns)
+    positions = {(name, p): Fraction(p) * (int(coarse[name].n.sum()) - 1) for name in coarse for p in probabilities}
+    ranks = {(name, rank) for (name, _), at in positions.items() for rank in (math.floor(at), math.ceil(at))}
+
+    searches, values = {(name, rank): _locate(name, coarse[name], rank) for name, rank in ranks}, {}
+    while searches:
+        for key, (bucket, rank) in list(searches.items()):
+            if bucket.low == bucket.high or rank in (0, bucket.n - 1):
+                values[key] = bucket.high if rank else bucket.low
+                del searches[key]
+        if searches:
+            parts = _split(rows, sorted({bucket for bucket, _ in searches.values()}), n_parts)
+            searches = {key: _locate(bucket.column, parts[bucket], rank) for key, (bucket, rank) in searches.items()}
+
+    def quantile(name: str, position: Fraction) -> float:
+        below, above = values[name, math.floor(position)], values[name, math.ceil(position)]
+        return below + (above - below) * float(position % 1)
+
+    found = {key: quantile(key[0], position) for key, position in positions.items()}
     return {name: [found.get((name, p)) for p in probabilities] for name in columns}
 
 

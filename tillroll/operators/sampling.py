@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_SEED
-from tillroll.functions.hashing import seeded_hash
+from tillroll.functions.hashing import fingerprint, seeded_hash
 from tillroll.operators.ranking import running_totals
+from tillroll.session import cluster_width
+from tillroll.sources.scratch import materialize
 
 COPIES_PER_TASK = 100_000
 
@@ -23,11 +25,11 @@ def repeat_rows(counted: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> D
     A row with very many copies is dealt out in chunks, so that no task has to produce them all.
     """
     last = F.col("count") - 1
-    few = counted.where(last < copies_per_task).withColumn("start", F.lit(0).cast("long"))
+    few = counted.where(last.between(0, copies_per_task - 1)).withColumn("start", F.lit(0).cast("long"))
     many = (
         counted.where(last >= copies_per_task)
         .withColumn("start", F.explode(F.sequence(F.lit(0), last, F.lit(copies_per_task))))
-        .repartition(counted.sparkSession.sparkContext.defaultParallelism, *counted.columns, "start")
+        .repartition(cluster_width(counted.sparkSession), *counted.columns, "start")
     )
     copies = F.sequence("start", F.least(F.col("start") + copies_per_task - 1, last))
     return few.unionByName(many).withColumn("copy_no", F.explode(copies)).drop("count", "start")
@@ -38,23 +40,28 @@ def sample_rows(rows: DataFrame, n: int, seed: int = DEFAULT_SEED) -> DataFrame:
 
     The draw is made among 128-bit fingerprints, so only the drawn rows are ever shuffled at full width.
     """
-    values = [F.col(name) for name in rows.columns]
-    halves = ["fingerprint_1", "fingerprint_2"]
-    marked = rows.withColumns({half: seeded_hash(half, values) for half in halves})
+    halves = fingerprint(rows)
+    marked = rows.withColumns(halves)
     tickets = repeat_rows(marked.groupBy(*halves).count())
     lot = seeded_hash(seed, map(F.col, tickets.columns))
-    drawn = tickets.orderBy(lot, *tickets.columns).limit(n).groupBy(*halves).count()
-    return repeat_rows(marked.join(drawn, halves).distinct()).select(*rows.columns)
+    drawn = materialize(tickets.orderBy(lot, *tickets.columns).limit(n).groupBy(*halves).count())
+    return repeat_rows(marked.join(drawn, list(halves)).distinct()).select(*rows.columns)
 
 
-def number_distinct_rows(rows: DataFrame, seed: int | str = DEFAULT_SEED, strata: Sequence[str] = ()) -> DataFrame:
-    """Add ``position``: 0, 1, 2, ... in a random order within each stratum. The rows must differ from each other."""
+def number_distinct_rows(
+    rows: DataFrame, seed: int | str = DEFAULT_SEED, strata: Sequence[str] = (), key: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``position``: 0, 1, 2, ... in a random order within each stratum.
+
+    The rows must differ from each other in the ``key`` columns, which are all columns by default.
+    """
+    identity = rows.select(*(key or rows.columns))
     # Doubles are hashed at single precision, so that the last bits of a sum cannot move a row.
-    values = [F.col(name).cast("float") if kind == "double" else F.col(name) for name, kind in rows.dtypes]
+    values = [F.col(name).cast("float") if kind == "double" else F.col(name) for name, kind in identity.dtypes]
     drawn = rows.withColumns({"lot": seeded_hash(seed, values), "one": F.lit(1)})
-    # The lots are uniform, so their leading bits cut every stratum into even slices, several per shuffle partition.
-    slice_bits = (4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).bit_length()
-    numbered = running_totals(drawn, strata, ["lot", *rows.columns], ["one"], F.shiftright("lot", 64 - slice_bits))
+    # The lots are uniform, so their leading bits cut every stratum into even slices, several per task.
+    slice_no = F.shiftright("lot", 64 - (4 * cluster_width(rows.sparkSession)).bit_length())
+    numbered = running_totals(drawn, strata, ["lot", *identity.columns], ["one"], slice_no)
     return numbered.select(*rows.columns, F.col("one_before").alias("position"))
 
 

@@ -1,5 +1,7 @@
 """Customer value, segments and personas."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,10 +63,8 @@ def assign_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Old and new customers in the saved segments after the export is merged, with the segment they had before."""
     history, raw = history_path(data_dir), table_path(data_dir, "raw_order_lines")
     model, merged = scratch_path(spark, "segments"), scratch_path(spark, "merged")
-    concurrently(
-        spark,
-        [lambda: segments.fit_segments(spark, history, model), lambda: ingest.merge_export(spark, raw, history, merged)],
-    )
+    fit_segments = partial(segments.fit_segments, spark, history, model)
+    concurrently(spark, [fit_segments, partial(ingest.merge_export, spark, raw, history, merged)])
     return segments.assign_segments(spark, merged, model, scratch_path(spark, "assigned"))
 
 

@@ -10,13 +10,15 @@ from tillroll.sources.tables import load
 
 def _logged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each logged prediction once; rows with the same score id are copies."""
-    return load(spark, data_dir, "holdout_scores").select("score_id", "model_name", "actual_profit", *columns).distinct()
+    scores = load(spark, data_dir, "holdout_scores")
+    return scores.select("score_id", "model_name", "actual_profit", *columns).distinct()
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and accuracy of each logged model's profitable-or-not answers."""
     answers = {"label": is_profitable("actual_profit"), "prediction": F.col("predicted_class")}
-    return metrics.classification_report(_logged(spark, data_dir, "predicted_class").withColumns(answers), ["model_name"])
+    scored = _logged(spark, data_dir, "predicted_class").withColumns(answers)
+    return metrics.classification_report(scored, ["model_name"])
 
 
 def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import sales
-from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.tables import load, publish_csv_report
+from tillroll.sources.scratch import scratch_path
+from tillroll.sources.tables import computed_summary, load, publish_csv_report
 
 # The shop's product categories.
 CATEGORIES = ("Electronics", "Fittings", "Stationery")
@@ -37,7 +37,7 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """The 20 most profitable customers, also written as one CSV file."""
-    ranked = materialize(sales.top_customers(load(spark, data_dir, "order_lines")))
+    ranked = computed_summary(sales.top_customers(load(spark, data_dir, "order_lines")))
     publish_csv_report(ranked, report_path or scratch_path(spark, "report"), "rank_no")
     return ranked
 

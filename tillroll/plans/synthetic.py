@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.jobs import synthesis
 from tillroll.operators.fidelity import Comparison
 from tillroll.plans.prepared import history_path, training_paths
-from tillroll.sources.scratch import materialize, scratch_path
-from tillroll.sources.tables import load, publish_csv_report
+from tillroll.sources.scratch import scratch_path
+from tillroll.sources.tables import computed_summary, load, publish_csv_report
 
 
 def _comparison(spark: SparkSession, data_dir: str) -> Comparison:
@@ -26,7 +26,7 @@ def validate_synthetic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_shape_scores(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """How closely each synthetic column follows the real one, also written as CSV."""
-    scores = materialize(_comparison(spark, data_dir).column_scores())
+    scores = computed_summary(_comparison(spark, data_dir).column_scores())
     publish_csv_report(scores, report_path or scratch_path(spark, "report"))
     return scores
 

@@ -19,6 +19,11 @@ SETTINGS = {
     # A hot customer or product is split even where that costs the next operator a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every column expression triples the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Folds and report parts share their generated code, as long as it is cached and loaded by one class loader.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The streams remember every key they have seen, which outgrows the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +36,11 @@ def build_session(app_name: str = "tillroll", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """A number of tasks that fills the cluster, also while dynamic allocation has not yet brought its executors."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few files over all cores, ahead of costly work per row. A larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -47,6 +47,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep its partitions and their order, for an algorithm that makes many passes."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def discard_run_folder(spark: SparkSession) -> None:
     """Remove the intermediate results that this process wrote. DataFrames built on them stop working."""
     file_system, location = files.locate(spark, run_folder(spark))

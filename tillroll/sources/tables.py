@@ -27,6 +27,11 @@ def has_columns(rows: DataFrame, columns: Iterable[str]) -> bool:
     return set(columns) <= set(rows.columns)
 
 
+def project_columns(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Those of the ``columns`` that ``rows`` has, in the given order."""
+    return rows.select(*(name for name in columns if name in rows.columns))
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     missing = [name for name in columns if name not in rows.columns]
     if missing:
@@ -93,3 +98,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def computed_summary(summary: DataFrame) -> DataFrame:
+    """Compute a summary once, for several uses. Only for results whose size does not grow with the input."""
+    return summary.sparkSession.createDataFrame(summary.toArrow(), summary.schema)

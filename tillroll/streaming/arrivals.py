@@ -29,6 +29,10 @@ class Pace:
             path = re.sub(r"(.)$", r"[\1]", path)
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
 
+    def read_text(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The lines of the text files that arrive in ``folder``."""
+        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch).text(resolve_table(spark, folder))
+
     def run(self, *writers: DataStreamWriter) -> None:
         """Run the streams until all have ended. If one fails, the others are stopped and its error is raised."""
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}

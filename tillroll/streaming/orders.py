@@ -3,7 +3,7 @@
 None of them has a watermark: an order line is booked however late it comes.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import row_digest
@@ -14,12 +14,14 @@ from tillroll.sources.tables import read_table
 from tillroll.streaming.arrivals import Pace, append_all, appending
 from tillroll.streaming.upserts import UpsertTable
 
+_LINE_IDS_PER_BATCH = 10**12
 
-def _count(n: int, name: str):
+
+def _count(n: int, name: str) -> Column:
     return F.lit(n).cast("long").alias(name)
 
 
-def _sums(*names: str) -> list:
+def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
@@ -56,17 +58,35 @@ def month_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, combine, batches_per_generation=1)
 
 
+def _line_versions(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") == exports.OK).select(*RAW_LINES.names, "line_id", _count(1, "n_versions"))
+
+
 def upsert_exports(
     spark: SparkSession, lines_path: str, table_path: str, quarantine_path: str, *, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep the newest version of each order line as export lines arrive, and quarantine the malformed ones."""
+    """Keep the newest version of each order line as numbered export lines arrive, and quarantine malformed ones."""
     parsed = exports.parse_numbered_lines(pace.read(spark, lines_path, EXPORT_LINES))
-    changes = parsed.where(F.col("status") == exports.OK).select(*RAW_LINES.names, "line_id", _count(1, "n_versions"))
-    table = export_table(spark, table_path)
+    changes, table = _line_versions(parsed), export_table(spark, table_path)
     pace.run(table.writer(changes), appending(exports.malformed_lines(parsed), quarantine_path))
     return table.read(changes.schema)
 
 
+def upsert_export_files(
+    spark: SparkSession, csv_folder: str, table_path: str, quarantine_path: str, *, pace: Pace = Pace()
+) -> DataFrame:
+    """Keep the newest version of each order line as CSV files arrive; their lines are numbered in order of arrival."""
+    lines = exports.data_lines(pace.read_text(spark, csv_folder))
+    parsed = exports.parse_lines(lines.select("file_name", "line_text"))
+
+    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
+        return _line_versions(exports.parse_lines(exports.with_line_ids(batch, batch_id * _LINE_IDS_PER_BATCH)))
+
+    table = export_table(spark, table_path)
+    pace.run(table.writer(lines, changes), appending(exports.malformed_lines(parsed), quarantine_path))
+    return table.read(_line_versions(parsed.select("*", _count(0, "line_id"))).schema)
+
+
 def clean_lines(
     spark: SparkSession, raw_path: str, history_path: str, table_path: str, *, pace: Pace = Pace()
 ) -> DataFrame:

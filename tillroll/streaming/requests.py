@@ -14,7 +14,6 @@ from tillroll.models.profit import SCORE_COLUMNS
 from tillroll.operators.features import ENGINEERED_FEATURES
 from tillroll.operators.products import catalogue
 from tillroll.sources.schemas import DEAL_REQUESTS, PAIR_REQUESTS
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_table
 from tillroll.streaming.arrivals import Pace, append_all
 
@@ -52,6 +51,6 @@ def score_product_pairs(
 ) -> DataFrame:
     """Answer questions whether two products sell together as they arrive."""
     model, products = load_copurchase_model(spark, model_path)
-    known = materialize(catalogue(products, read_table(spark, new_products_path)))
+    known = catalogue(products, read_table(spark, new_products_path))
     requests = _first_deliveries(spark, requests_path, PAIR_REQUESTS, pace)
     return append_all(score_pairs(model, requests, known), table_path, pace)

@@ -43,10 +43,12 @@ class UpsertTable:
             changes = changes.unionByName(changes.sparkSession.read.parquet(*earlier))
         write_table(self.merge(changes), f"{self._generation_path(generation)}/batch-{batch_id:012d}")
 
-    def writer(self, changes: DataFrame) -> DataStreamWriter:
-        """A writer that upserts each batch of the stream ``changes``."""
-        checkpoint = f"{self.path}/{CHECKPOINT_FOLDER}"
-        return changes.writeStream.foreachBatch(self.upsert).option("checkpointLocation", checkpoint)
+    def writer(
+        self, stream: DataFrame, changes: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch
+    ) -> DataStreamWriter:
+        """A writer that upserts each batch of ``stream``, or the ``changes`` that follow from it and its number."""
+        writer = stream.writeStream.foreachBatch(lambda batch, number: self.upsert(changes(batch, number), number))
+        return writer.option("checkpointLocation", f"{self.path}/{CHECKPOINT_FOLDER}")
 
     def read(self, schema_if_empty: StructType | None = None) -> DataFrame:
         """The table as of its last finished batch."""
