@@ -91,12 +91,10 @@ class InputEncoding:
         return F.array_position(F.sort_array(F.array_append(edges, value)), value) - 1
 
     def indexes(self) -> list[Column]:
-        """All inputs as trees see them, with the metadata that makes Spark ML treat text as unordered levels."""
+        """All inputs as trees see them. Spark ML treats a double with this metadata as unordered levels."""
         nominal = {name: {"type": "nominal", "num_vals": len(seen) + 1} for name, seen in self.levels.items() if seen}
-        return [
-            self.index(name).alias(index_name(name), metadata={"ml_attr": nominal.get(name, {"type": "numeric"})})
-            for name in self.inputs
-        ]
+        kinds = {name: {"ml_attr": nominal.get(name, {"type": "numeric"})} for name in self.inputs}
+        return [self.index(name).cast("double").alias(index_name(name), metadata=kind) for name, kind in kinds.items()]
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Add every input's index and, for linear models, every number with its nulls filled."""

@@ -87,7 +87,7 @@ def _partitions_for(spark: SparkSession, n_rows: int) -> int:
 
 
 def _label(value: Column, n_classes: int) -> Column:
-    """The column ``label``, with the metadata that tells Spark ML its number of classes even if some do not occur."""
+    """The column ``label``, with the metadata that tells trees its number of classes even if some do not occur."""
     kind = {"type": "nominal", "num_vals": n_classes} if n_classes else {"type": "numeric"}
     return value.cast("double").alias("label", metadata={"ml_attr": kind})
 
@@ -133,7 +133,7 @@ class TrainingSet:
             raise NotEnoughDataError("There are no examples to train on.")
         n_classes = max(int(highest) + 1, 2) if problem.classify else 0
         encoding = InputEncoding.fit(examples, problem)
-        encoded = encoding.apply(examples.select(_label(F.col("label"), n_classes), *problem.inputs))
+        encoded = encoding.apply(examples.select(F.col("label").cast("double"), *problem.inputs))
         cells = _weighted_cells(encoded, problem, n_classes)
         return cls(problem, seed, n_rows, n_classes, variance, encoding, encoded, cells)
 
@@ -142,9 +142,8 @@ class TrainingSet:
 
     def one_versus_rest(self, label: int) -> "TrainingSet":
         """The same examples in two classes: 1 for those with ``label``, 0 for all others."""
-        answer = _label(F.col("label") == label, 2)
-        examples, cells = (rows.select(*rows.drop("label").columns, answer) for rows in (self.examples, self.cells))
-        share = 1 / self.n_classes
+        answer, share = (F.col("label") == label).cast("double"), 1 / self.n_classes
+        examples, cells = self.examples.withColumn("label", answer), self.cells.withColumn("label", answer)
         return replace(self, n_classes=2, label_variance=share * (1 - share), examples=examples, cells=cells)
 
 
@@ -197,13 +196,22 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class RandomForest:
+    """Each split chooses among ``input_share`` of the inputs. Spark ends a branch if none of those can split it."""
+
     trees: int = 20
     depth: int = 10
     min_leaf_rows: int = 20
+    input_share: float = 0.7
 
     def fit(self, data: TrainingSet) -> PipelineModel:
-        kind = RandomForestClassifier if data.problem.classify else RandomForestRegressor
-        return _fit_trees(kind, data, self.min_leaf_rows, numTrees=self.trees, maxDepth=self.depth)
+        return _fit_trees(
+            RandomForestClassifier if data.problem.classify else RandomForestRegressor,
+            data,
+            self.min_leaf_rows,
+            numTrees=self.trees,
+            maxDepth=self.depth,
+            featureSubsetStrategy=str(self.input_share),
+        )
 
 
 @dataclass(frozen=True)

@@ -158,7 +158,7 @@ def approx_numeric_summary(rows: DataFrame, columns: Sequence[str], rank_error:
 
 
 def approx_distinct_counts(
-    rows: DataFrame, group: str, counted: Mapping[str, str], relative_error: float = 0.01
+    rows: DataFrame, group: str, counted: Mapping[str, str], relative_error: float = 0.0125
 ) -> DataFrame:
     """HyperLogLog estimates per non-null ``group`` and overall; ``counted`` maps result names to columns."""
     # One sketch per row of a long table plans much faster than several wide sketch buffers side by side.
