@@ -30,9 +30,3 @@ def fingerprint(rows: DataFrame) -> dict[str, Column]:
 def uniform(seed: int | str, key: Column) -> Column:
     """A number from 0 up to, but not including, 1."""
     return F.shiftrightunsigned(seeded_hash(seed, [key]), 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
-
-
-def row_digest(rows: DataFrame) -> Column:
-    """A SHA-256 digest that is equal for equal whole rows, with null equal to null and 0.0 to -0.0."""
-    values = (F.col(name) + 0.0 if kind == "double" else F.col(name) for name, kind in rows.dtypes)
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))

@@ -16,7 +16,11 @@ SHIP_MODE_BY_DAYS = {0: "Same Day", 7: "Standard Class"}
 STATE_NAMES = {"CA": "California", "NY": "New York", "TX": "Texas", "NJ": "New Jersey", "WA\\": "Washington"}
 
 _DAY_MONTH_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}\z"
-_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+# The characters that Unicode counts as white space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def _piece(text: Column, separator: str, position: int) -> Column:
@@ -25,12 +29,14 @@ def _piece(text: Column, separator: str, position: int) -> Column:
 
 def _translate(key: Column, mapping: Mapping) -> Column:
     """What ``mapping`` holds for ``key``, else null."""
-    return F.coalesce(*(F.when(key == source, target) for source, target in mapping.items()), F.lit(None))
+    return F.try_element_at(F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry)), key)
 
 
 def parse_export_date(text: Column, century_pivot: int = CENTURY_PIVOT) -> Column:
     """The date written as d/m/yy; null for any other text and for days that do not exist."""
-    day, month, year = (F.split_part(text, F.lit("/"), F.lit(position)) for position in (1, 2, 3))
+    # Unlike the splitting functions, substring_index works on the bytes and compiles no pattern per row.
+    day, year = F.substring_index(text, "/", 1), F.substring_index(text, "/", -1)
+    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
     century = F.when(year >= f"{century_pivot:02d}", "19").otherwise("20")
     iso_text = F.concat_ws("-", F.concat(century, year), month, day)
     return F.when(text.rlike(_DAY_MONTH_YEAR), iso_text.try_cast("date"))
@@ -59,7 +65,7 @@ def padded_postal_code(postal_code: Column, width: int = POSTAL_CODE_WIDTH) -> C
 
 def standard_state(state: Column, names: Mapping[str, str] = STATE_NAMES) -> Column:
     """The state without outer white space, written out if it is a known abbreviation."""
-    stripped = F.regexp_replace(state, _OUTER_WHITE_SPACE, "")
+    stripped = F.btrim(state, F.lit(_WHITE_SPACE))
     return F.coalesce(_translate(stripped, names), stripped)
 
 

@@ -10,7 +10,7 @@ from tillroll.errors import JobError
 from tillroll.functions.columns import constant
 
 MAX_GROUPS = 256
-MAX_CELLS = 1024
+MAX_CELLS = 512
 
 _FINEST_STEP = 1 / 16
 # Halving the grid this often leaves two cells per axis, for any number of points that a table can hold.

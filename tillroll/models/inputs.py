@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import constant
-from tillroll.operators.profiling import value_counts
+from tillroll.operators.profiling import most_frequent, value_counts
 from tillroll.operators.quantiles import magnitude_buckets
-from tillroll.operators.ranking import top_per_group
 
 MAX_LEVELS = 255
 MAX_BINS = 64
@@ -63,8 +62,7 @@ class InputEncoding:
 
     @classmethod
     def fit(cls, examples: DataFrame, problem: Problem) -> "InputEncoding":
-        counts = value_counts(examples, problem.text).dropna()
-        frequent = top_per_group(counts, ["column_name"], [F.desc("n_rows"), "column_value"], MAX_LEVELS).collect()
+        frequent = most_frequent(value_counts(examples, problem.text), MAX_LEVELS).collect()
         buckets = magnitude_buckets(examples, problem.numbers, _BUCKET_WIDTH)
         middles = {name: np.average((part.low + part.high) / 2, weights=part.n) for name, part in buckets.items()}
         return cls(

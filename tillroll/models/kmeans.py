@@ -1,8 +1,9 @@
 """K-means with several starts and several numbers of clusters at once.
 
 Spark ML fits one start of one k at a time, so ten starts for nine values of k would read the points some thousand
-times. Here every run gets its first centres from a bounded grid summary, and then all runs share each pass over the
-points: tasks add up their points per run and cluster, and only those sums are shuffled.
+times. Here every start gets its centres from a bounded grid summary, one pass over all points measures all starts, and
+the best start of each k is then iterated on all points. The runs share each pass: tasks add up their points per run and
+cluster, and only those sums are shuffled.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_SEED
+from tillroll.functions.columns import constant
 from tillroll.functions.statistics import squared_distance
 from tillroll.models.grid import grid_cells
 
@@ -37,11 +39,12 @@ class Clustering:
     def nearest(self) -> Column:
         """A struct of the ``squared_distance`` to a row's nearest centre and its ``cluster``; ties go to the lower."""
         point = [F.col(name) for name in self.columns]
-        options = (
-            F.struct(squared_distance(point, centre).alias("squared_distance"), F.lit(cluster).alias("cluster"))
-            for cluster, centre in enumerate(self.centres)
-        )
-        return F.array_min(F.array(*options))
+
+        def option(centre: Column, cluster: Column) -> Column:
+            gap = squared_distance(point, [centre[axis] for axis in range(len(point))])
+            return F.struct(gap.alias("squared_distance"), cluster.alias("cluster"))
+
+        return F.array_min(F.transform(constant(self.centres, "array<array<double>>"), option))
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -115,24 +118,24 @@ def fit_kmeans(
         return {k: Clustering(list(columns), [[0.0] * len(columns)], [0], 0.0) for k in ks}
 
     cells, weights = summary[list(columns)].to_numpy(), summary.n.to_numpy(float)
-    # Starts that reach the same centres on the summary would stay equal, so they go on as one run.
-    different = {}
-    for k, start in product(ks, range(starts)):
-        centres = _first_centres(cells, weights, k, np.random.default_rng([seed, k, start]))
-        different[k, centres.tobytes()] = centres
+    attempts = list(product(ks, range(starts)))
+    centres = [_first_centres(cells, weights, k, np.random.default_rng([seed, k, start])) for k, start in attempts]
+    sums = _one_pass(points, dict(enumerate(centres)))
+
+    def inertia(run: int) -> float:
+        return float(sums[run][:, 1].sum())
 
-    moving, outcomes = dict(enumerate(different.values())), {}
+    best = {k: min((run for run, attempt in enumerate(attempts) if attempt[0] == k), key=inertia) for k in ks}
     for _ in range(MAX_ITERATIONS):
+        means = {run: _means(sums[run], centres[run]) for run in best.values()}
+        moving = {run: moved for run, moved in means.items() if not _has_settled(centres[run], moved)}
         if not moving:
             break
-        for run, sums in _one_pass(points, moving).items():
-            centres, occupied = moving.pop(run), sums[:, 0] > 0
-            sizes = sums[occupied, 0].astype(int).tolist()
-            outcomes[run] = Clustering(list(columns), centres[occupied].tolist(), sizes, float(sums[:, 1].sum()))
-            if not _has_settled(centres, means := _means(sums, centres)):
-                moving[run] = means
+        sums |= _one_pass(points, moving)
+        centres = [moving.get(run, settled) for run, settled in enumerate(centres)]
 
-    def best(k: int) -> Clustering:
-        return min((outcomes[run] for run, (own_k, _) in enumerate(different) if own_k == k), key=lambda c: c.inertia)
+    def clustering(run: int) -> Clustering:
+        sizes = sums[run][:, 0].astype(int)
+        return Clustering(list(columns), centres[run][sizes > 0].tolist(), sizes[sizes > 0].tolist(), inertia(run))
 
-    return {k: best(k) for k in ks}
+    return {k: clustering(run) for k, run in best.items()}

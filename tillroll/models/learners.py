@@ -199,7 +199,7 @@ class RandomForest:
     """Each split chooses among ``input_share`` of the inputs. Spark ends a branch if none of those can split it."""
 
     trees: int = 20
-    depth: int = 10
+    depth: int = 8
     min_leaf_rows: int = 20
     input_share: float = 0.7
 

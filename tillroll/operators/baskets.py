@@ -34,6 +34,12 @@ def multi_line_orders(lines: DataFrame) -> DataFrame:
     return lines.join(order_ids, "order_id", "left_semi").select(*lines.columns)
 
 
+def _cuts(entries: DataFrame, items_per_block: int) -> DataFrame:
+    """The ``n_blocks`` of each order whose distinct items need more than one."""
+    sizes = entries.groupBy("order_id").agg(F.ceil(F.count_distinct("item") / items_per_block).alias("n_blocks"))
+    return materialize(sizes.where(F.col("n_blocks") > 1))
+
+
 def _pairs_within_blocks(blocks: DataFrame) -> DataFrame:
     firsts = blocks.select("items", F.posexplode("items").alias("place", "item_a"))
     return firsts.select("item_a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("item_b"))
@@ -68,14 +74,14 @@ class Baskets:
         # One row for each order with more lines than a block holds, and one without an id that counts all others.
         long_id = F.when(F.col("count") > items_per_block, F.col("order_id")).alias("order_id")
         census = materialize(entries.groupBy("order_id").count().groupBy(long_id).count())
-        self.n_baskets, self._n_long = census.agg(sum_or_zero("count"), F.count("order_id")).first()
+        self.n_baskets, n_long = census.agg(sum_or_zero("count"), F.count("order_id")).first()
+        cuts = _cuts(entries.join(census, "order_id", "semi"), items_per_block) if n_long else None
+        self._has_tiles = cuts is not None and not cuts.isEmpty()
 
         items = F.sort_array(F.collect_set("item")).alias("items")
-        if not self._n_long:
+        if not self._has_tiles:
             self._blocks = entries.groupBy("order_id").agg(items)
             return
-        long_orders = entries.join(census, "order_id", "semi").groupBy("order_id")
-        cuts = materialize(long_orders.agg(F.ceil(F.count_distinct("item") / items_per_block).alias("n_blocks")))
         self._blocks = materialize(
             entries.dropna()
             .join(cuts, "order_id", "left")
@@ -95,7 +101,7 @@ class Baskets:
     def pair_counts(self) -> DataFrame:
         """``n_both`` for each ``item_a < item_b`` that share an order."""
         pairs = _pairs_within_blocks(self._blocks)
-        if self._n_long:
+        if self._has_tiles:
             pairs = pairs.union(_pairs_across_blocks(self._blocks))
         return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("n_both"))
 

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import double, one_row_each, sum_or_zero
 from tillroll.functions.orders import profit_margin
+from tillroll.operators.deal_form import NEW_CUSTOMER
 from tillroll.operators.lookups import Lookup, size_measures
 from tillroll.operators.quantiles import fill_with_medians
-from tillroll.operators.sales import NEW_CUSTOMER
 from tillroll.session import concurrently
 from tillroll.sources import files
 from tillroll.sources.schemas import ORDER_LINES
@@ -129,7 +129,8 @@ class FeatureLookups:
 
     def attach(self, lines: DataFrame) -> DataFrame:
         """Add ``first_order_date`` and the engineered features; a null or unseen key gives null."""
-        for feature in GROUP_FEATURES:
+        # Customers come first: theirs is the lookup that may need a shuffle, and the rows are still narrow.
+        for feature in (CUSTOMER_FEATURE, *CONTEXT_FEATURES):
             lines = self._lookup(feature.name).attach(lines, F.col(feature.key).cast("string"), feature.name)
         first_order_date = F.col(f"{CUSTOMER_FEATURE.name}.first_order_date")
         return lines.withColumns(

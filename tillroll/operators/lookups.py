@@ -27,6 +27,12 @@ class Lookup:
     n_bytes: int
     n_lines: int
 
+    @classmethod
+    def of(cls, table: DataFrame, key: Column, value: Column) -> "Lookup":
+        """Measure a stored table that has one row per ``key``, with its ``n_lines``."""
+        entries = table.select(key.alias("key"), value.alias("value"), "n_lines")
+        return cls(entries, *table.agg(*size_measures(table)).first())
+
     def attach(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """Add the value of ``key`` as the column ``name``; null for a null or unknown key. Works on streams too."""
         keyed = rows.withColumn("key", key)

@@ -1,11 +1,12 @@
 """What a table holds, column by column: nulls, distinct and frequent values, and summary statistics."""
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import date_columns, double, named, number_columns, one_row_each, sum_or_zero
+from tillroll.functions.columns import constant, date_columns, double, named, number_columns, one_row_each, sum_or_zero
 from tillroll.functions.hashing import fingerprint
 from tillroll.operators.quantiles import EXTREME_REACH, QUARTILES, exact_quantiles
 from tillroll.operators.ranking import top_per_group
@@ -26,11 +27,24 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The other profiles of this module start from this table, so a report shuffles its input once.
     """
-    kinds = dict(rows.dtypes)
-    # Adding zero turns -0.0 into 0.0, which would otherwise differ as text.
-    values = {name: (F.col(name) + 0.0 if kinds[name] == "double" else F.col(name)).cast("string") for name in columns}
-    cells = rows.select(*named(values)).unpivot([], list(columns), "column_name", "column_value")
-    return cells.groupBy("column_name", "column_value").agg(F.count("*").alias("n_rows"))
+    kinds = dict(rows.select(*columns).dtypes)
+    # Values are counted in their own type, so only the distinct ones are turned into text.
+    slots = {kind: f"value_{no}" for no, kind in enumerate(sorted(set(kinds.values())))}
+
+    def cell(column_no: int, name: str) -> dict[str, Column]:
+        empty = {slot: F.lit(None) for slot in slots.values()}
+        return {"column_no": F.lit(column_no), **empty, slots[kinds[name]]: F.col(name)}
+
+    cells = rows.select(one_row_each(starmap(cell, enumerate(columns))))
+    return (
+        cells.groupBy(*cells.columns)
+        .count()
+        .select(
+            F.get(constant(list(columns), "array<string>"), "column_no").alias("column_name"),
+            F.coalesce(*(F.col(slot).cast("string") for slot in slots.values())).alias("column_value"),
+            F.col("count").alias("n_rows"),
+        )
+    )
 
 
 def _column_totals(counts: DataFrame, *more: Column) -> DataFrame:
@@ -43,14 +57,16 @@ def _column_totals(counts: DataFrame, *more: Column) -> DataFrame:
     )
 
 
+def most_frequent(counts: DataFrame, k: int) -> DataFrame:
+    """Each column's ``k`` most frequent non-null values; ties go to the smaller value."""
+    return top_per_group(counts.dropna(), ["column_name"], [F.desc("n_rows"), "column_value"], k)
+
+
 def frequent_values(counts: DataFrame, k: int) -> DataFrame:
-    """Each column's ``k`` most frequent non-null values, with their share and the column's distinct count."""
-    present = counts.dropna(subset=["column_value"])
-    top = top_per_group(present, ["column_name"], [F.desc("n_rows"), "column_value"], k)
+    """The ``most_frequent`` values with their share and the column's distinct count."""
     share = F.col("n_rows") / F.col("n_values")
-    return top.join(_column_totals(present), "column_name").select(
-        "column_name", "rank_no", "column_value", "n_rows", "n_distinct", share.alias("share")
-    )
+    ranked = most_frequent(counts, k).join(_column_totals(counts.dropna()), "column_name")
+    return ranked.select("column_name", "rank_no", "column_value", "n_rows", "n_distinct", share.alias("share"))
 
 
 def categorical_summary(counts: DataFrame, k: int = 5) -> DataFrame:
@@ -82,13 +98,14 @@ def column_health(rows: DataFrame, counts: DataFrame) -> DataFrame:
     number = F.when(is_number, value.try_cast("double"))
     totals = _column_totals(
         counts,
-        F.min(F.when(~is_number & value.isNotNull(), F.struct((-n).alias("order"), value, n))).alias("top"),
         F.min(number).alias("min_value"),
         (F.sum(number * n) / F.sum(F.when(number.isNotNull(), n))).alias("mean_value"),
         F.max(number).alias("max_value"),
     )
+    top = most_frequent(counts.where(~is_number), 1)
     return (
         layout.join(totals, "column_name", "left")
+        .join(top.select("column_name", value.alias("top_value"), n.alias("top_count")), "column_name", "left")
         .fillna(0, ["n_null", "n_values", "n_distinct"])
         .select(
             *layout.columns,
@@ -96,8 +113,8 @@ def column_health(rows: DataFrame, counts: DataFrame) -> DataFrame:
             duplicate_count(rows).scalar().alias("n_duplicate_rows"),
             "n_null",
             "n_distinct",
-            F.col("top.column_value").alias("top_value"),
-            F.col("top.n_rows").alias("top_count"),
+            "top_value",
+            "top_count",
             "min_value",
             "mean_value",
             "max_value",

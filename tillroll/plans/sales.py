@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import sales
+from tillroll.operators import deal_form, sales
 from tillroll.sources.scratch import scratch_path
 from tillroll.sources.tables import computed_summary, load, publish_csv_report
 
@@ -49,16 +49,29 @@ def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_portfolio(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
     """Each product's quadrant by volume and mean profit; the quadrants' sizes are also written as CSV."""
-    portfolio = sales.product_portfolio(load(spark, data_dir, "order_lines"))
-    publish_csv_report(sales.quadrant_sizes(portfolio), report_path or scratch_path(spark, "report"))
-    return portfolio
+    products = sales.product_quadrants(load(spark, data_dir, "order_lines"))
+    sizes = computed_summary(sales.quadrant_sizes(products))
+    publish_csv_report(sizes, report_path or scratch_path(spark, "report"))
+    return products.join(sizes, "quadrant").select(*products.columns, "quadrant_size")
+
+
+def portfolio_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of products in each portfolio quadrant."""
+    return sales.quadrant_sizes(sales.product_quadrants(load(spark, data_dir, "order_lines")))
 
 
 def deal_form_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal form's valid choices, such as the states of a region and the sub-categories of a category."""
-    return sales.deal_form_choices(load(spark, data_dir, "order_lines"))
+    return deal_form.choices(load(spark, data_dir, "order_lines"))
 
 
 def price_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price range and default price of each sub-category, for the deal form."""
-    return sales.price_bounds(load(spark, data_dir, "order_lines"))
+    return deal_form.price_bounds(load(spark, data_dir, "order_lines"))
+
+
+def deal_request_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each planned deal's fields that the deal form would not have accepted; its score then deserves less trust."""
+    requests = load(spark, data_dir, "deal_requests").distinct()
+    checked = deal_form.check_requests(requests, load(spark, data_dir, "order_lines"))
+    return checked.select("request_id", "invalid_fields")

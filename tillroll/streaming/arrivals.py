@@ -1,8 +1,11 @@
 """Reading arriving files, and running streams into tables exactly once."""
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -47,6 +50,20 @@ class Pace:
                 query.stop()
 
 
+def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
+    """The first row of every ``key``, however late its repeats come.
+
+    A stream's ``dropDuplicates`` has no map-side step, so all copies of a row would travel to one task. Copies within
+    one Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas(types_mapper=pd.ArrowDtype).duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
 def appending(stream: DataFrame, path: str) -> DataStreamWriter:
     """A writer that appends to the Parquet table at ``path``. Its commit log hides unfinished batches from readers."""
     return stream.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/{CHECKPOINT_FOLDER}")

@@ -6,12 +6,12 @@ None of them has a watermark: an order line is booked however late it comes.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.hashing import row_digest
+from tillroll.functions.hashing import fingerprint
 from tillroll.operators.cleaning import PERSONAL_COLUMNS, CleaningLimits, repair_fields
 from tillroll.sources import exports
 from tillroll.sources.schemas import EXPORT_LINES, ORDER_LINES, RAW_LINES
 from tillroll.sources.tables import read_table
-from tillroll.streaming.arrivals import Pace, append_all, appending
+from tillroll.streaming.arrivals import Pace, append_all, appending, first_arrivals
 from tillroll.streaming.upserts import UpsertTable
 
 _LINE_IDS_PER_BATCH = 10**12
@@ -93,8 +93,9 @@ def clean_lines(
     """Clean raw lines as they arrive, with the history's fill value and fences. Outliers are flagged, not dropped."""
     limits = CleaningLimits.of_history(read_table(spark, history_path))
     raw = pace.read(spark, raw_path, RAW_LINES)
-    # The state holds a 32-byte digest of each row seen, and so neither long product names nor customers' names.
-    first_seen = raw.withColumn("digest", row_digest(raw)).drop(*PERSONAL_COLUMNS).dropDuplicates(["digest"])
+    # The state holds the id and fingerprint of each row seen, and so neither long product names nor customers' names.
+    halves = fingerprint(raw)
+    first_seen = first_arrivals(raw.withColumns(halves).drop(*PERSONAL_COLUMNS), "row_id", *halves)
     cleaned = limits.complete(repair_fields(first_seen)).withColumn("is_outlier", ~limits.within_fences())
     return append_all(cleaned, table_path, pace)
 
@@ -116,7 +117,7 @@ def track_customers(spark: SparkSession, lines_path: str, table_path: str, *, pa
         F.col("total_profit").alias("lifetime_profit"),
         F.col("total_sales").alias("customer_avg_order_size"),
     )
-    new_orders = lines.select("customer_id", "order_id").dropna().dropDuplicates()
+    new_orders = first_arrivals(lines.select("customer_id", "order_id").dropna(), "customer_id", "order_id")
     changes = amounts.unionByName(new_orders.select("customer_id", _count(1, "frequency")), allowMissingColumns=True)
     table = customer_table(spark, table_path)
     pace.run(table.writer(changes))

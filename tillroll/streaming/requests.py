@@ -15,11 +15,11 @@ from tillroll.operators.features import ENGINEERED_FEATURES
 from tillroll.operators.products import catalogue
 from tillroll.sources.schemas import DEAL_REQUESTS, PAIR_REQUESTS
 from tillroll.sources.tables import read_table
-from tillroll.streaming.arrivals import Pace, append_all
+from tillroll.streaming.arrivals import Pace, append_all, first_arrivals
 
 
 def _first_deliveries(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
-    return pace.read(spark, path, schema).dropDuplicates(["request_id"])
+    return first_arrivals(pace.read(spark, path, schema), "request_id")
 
 
 def enrich_deals(
