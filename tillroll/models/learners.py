@@ -22,7 +22,7 @@ from tillroll.sources.scratch import checkpointed, materialize
 
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
-ROUNDS_PER_CHECKPOINT = 10
+ROUNDS_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_or_zero
 from tillroll.functions.statistics import chi_square_p_value, yates_chi_square
+from tillroll.operators.lookups import Lookup, lines_per_key
 from tillroll.operators.ranking import top_per_group, top_rows
 from tillroll.session import cluster_width
 from tillroll.sources.scratch import materialize
@@ -29,9 +30,8 @@ def order_baskets(lines: DataFrame) -> DataFrame:
 
 def multi_line_orders(lines: DataFrame) -> DataFrame:
     """The lines of all orders that have at least two lines."""
-    sizes = lines.where(F.col("order_id").isNotNull()).groupBy("order_id").count()
-    order_ids = materialize(sizes.where(F.col("count") >= 2).select("order_id"))
-    return lines.join(order_ids, "order_id", "left_semi").select(*lines.columns)
+    multi_line = Lookup.of_keys(lines_per_key(lines, "order_id").where(F.col("n_lines") >= 2), "order_id")
+    return multi_line.known(lines, "order_id")
 
 
 def _cuts(entries: DataFrame, items_per_block: int) -> DataFrame:

@@ -60,17 +60,21 @@ def check_requests(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """
     offered = materialize(_entries(lines).groupBy("field_name", "parent", "choice").agg(F.count("*").alias("n_lines")))
     prices = Lookup.of(materialize(price_bounds(lines)), F.col("sub_category"), F.struct("min_price", "max_price"))
-    checked = prices.attach(requests, F.col("sub_category"), "prices")
+    # Newcomers need no entry, and without a key their many requests do not meet in one task.
+    is_new = F.col("customer_id") == NEW_CUSTOMER
+    checked = requests.withColumns({"request": F.struct("*"), "is_new": is_new})
+    checked = checked.withColumn("customer_id", F.when(~is_new, F.col("customer_id")))
+    checked = prices.attach(checked, F.col("sub_category"), "prices")
     for field in FORM_FIELDS:
         entry = _entry(field)
         known = Lookup.of(offered.where(F.col("field_name") == field), F.array("parent", "choice"), F.lit(True))
-        key = F.when(entry["choice"] != NEW_CUSTOMER, F.array(entry["parent"], entry["choice"]))
+        key = F.when(entry["choice"].isNotNull(), F.array(entry["parent"], entry["choice"]))
         checked = known.attach(checked, key, f"{field}_offered")
 
     accepted = {field: F.col(f"{field}_offered") for field in FORM_FIELDS}
-    accepted["customer_id"] |= F.col("customer_id") == NEW_CUSTOMER
+    accepted["customer_id"] |= F.col("is_new")
     accepted["sales_price"] = F.col("sales_price").between(F.col("prices.min_price"), F.col("prices.max_price"))
     accepted["quantity"] = F.col("quantity") >= 1
     accepted["discount"] = F.col("discount").between(0, 1)
     invalid = (F.when(~accepted[field].eqNullSafe(True), field) for field in sorted(accepted))
-    return checked.select(*requests.columns, F.array_compact(F.array(*invalid)).alias("invalid_fields"))
+    return checked.select("request.*", F.array_compact(F.array(*invalid)).alias("invalid_fields"))

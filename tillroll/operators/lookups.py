@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_or_zero, text_columns
+from tillroll.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
@@ -13,6 +14,10 @@ MAX_HOT_KEYS = 10_000
 _BYTES_PER_ENTRY = 64
 
 
+def lines_per_key(lines: DataFrame, key: str) -> DataFrame:
+    return lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n_lines"))
+
+
 def size_measures(table: DataFrame) -> list[Column]:
     """Aggregates for a ``Lookup``'s ``n_bytes`` and ``n_lines``, over a table that has the ``n_lines`` of each key."""
     n_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in text_columns(table)), F.lit(_BYTES_PER_ENTRY))
@@ -33,6 +38,15 @@ class Lookup:
         entries = table.select(key.alias("key"), value.alias("value"), "n_lines")
         return cls(entries, *table.agg(*size_measures(table)).first())
 
+    @classmethod
+    def of_keys(cls, counted: DataFrame, key: str) -> "Lookup":
+        """Store and measure rows of ``key`` and ``n_lines``, to test other rows for their keys."""
+        return cls.of(materialize(counted), F.col(key), F.lit(True))
+
+    def known(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` has an entry."""
+        return self.attach(rows, F.col(key), "entry").dropna(subset=["entry"]).drop("entry")
+
     def attach(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
         """Add the value of ``key`` as the column ``name``; null for a null or unknown key. Works on streams too."""
         keyed = rows.withColumn("key", key)
