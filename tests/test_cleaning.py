@@ -46,6 +46,17 @@ def test_profit_fences_are_drawn_after_price_outliers_have_gone(spark):
     assert sorted(row.row_id for row in lines.collect()) == list(range(9))
 
 
+def test_a_shop_can_set_its_own_rules(spark):
+    usual = [raw_line(row_id=no, sales_price=10.0 + no) for no in range(1, 5)]
+    unusual = raw_line(row_id=0, order_date="1/1/70", ship_date="1/6/70", state="OH", sales_price=100.0)
+    rules = cleaning.CleaningRules(80, 365, 6, {"OH": "Ohio"}, outlier_reach=50)
+
+    lines, _ = cleaning.clean(frame(spark, [*usual, unusual], RAW_LINES), rules)
+
+    kept = lines.where("row_id = 0").select("order_date", "days_to_ship", "postal_code", "state")
+    assert kept.collect() == [(date(2070, 1, 1), 151, "004501", "Ohio")]
+
+
 def test_a_csv_export_is_cleaned_logged_and_replaced_by_a_rerun(spark, tmp_path, caplog):
     source, output, header = tmp_path / "export.csv", str(tmp_path / "cleaned"), ",".join(RAW_LINES.names)
     source.write_text("\n".join([header, csv_line(), csv_line(), csv_line(row_id="2", quantity="", discount="0.5")]))

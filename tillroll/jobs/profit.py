@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.models import explain
+from tillroll.models.contributions import with_contributions
 from tillroll.models.profit import (
     LOG_PROFIT,
     SCORE_COLUMNS,
@@ -16,7 +17,6 @@ from tillroll.models.profit import (
     forecast_examples,
     profitability_examples,
 )
-from tillroll.models.trees import TreeNodes
 from tillroll.operators.encoding import DealEncoding
 from tillroll.operators.features import FeatureLookups, master_features
 from tillroll.operators.metrics import accuracy, r_squared
@@ -121,7 +121,7 @@ def explain_forecasts(
     forecaster = ProfitEngine.load_forecaster(spark, require_version(spark, model_path, "profit engine"))
     real = read_master_features(spark, real_path, synthetic_path).where(F.col("origin") == "real")
     lines = use_all_cores(real.select(F.col("source_id").alias("row_id"), *LOG_PROFIT.inputs))
-    explained = TreeNodes.of(spark, forecaster).with_contributions(forecaster.with_output(lines, "log_forecast"))
+    explained = with_contributions(forecaster, lines).withColumnRenamed("prediction", "log_forecast")
     with new_version(spark, report_path) as folder:
         explained.write.parquet(f"{folder}/contributions")
         stored = spark.read.schema(explained.schema).parquet(f"{folder}/contributions")

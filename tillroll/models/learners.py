@@ -23,6 +23,8 @@ from tillroll.sources.scratch import checkpointed, materialize
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
 ROUNDS_PER_CHECKPOINT = 5
+# Larger tables rarely run out of splits, and watching the loss would only cost a pass per round.
+MAX_ROWS_TO_RUN_OUT_OF_SPLITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -169,7 +171,8 @@ class BoostedTrees:
     """Gradient-boosted trees for a number or for two classes.
 
     A split must explain the share ``min_gain / n`` of the labels' variance, for n training rows. The rule keeps late
-    trees from fitting noise on small tables, where they stay a single leaf, and fades on large ones.
+    trees from fitting noise on small tables and fades on large ones. Once no split passes it, further trees are
+    single leaves, and boosting ends before ``rounds`` when those have stopped lowering the loss.
     """
 
     rounds: int = 15
@@ -182,16 +185,21 @@ class BoostedTrees:
         kind = GBTClassifier if data.problem.classify else GBTRegressor
         # The classifier fits labels of -1 and 1, whose variance is four times that of 0 and 1.
         variance = data.label_variance * (4 if data.problem.classify else 1)
-        return _fit_trees(
-            kind,
-            data,
-            self.min_leaf_rows,
-            maxIter=self.rounds,
-            maxDepth=self.depth,
-            stepSize=self.rate,
-            minInfoGain=_share(self.min_gain, data) * variance,
-            checkpointInterval=ROUNDS_PER_CHECKPOINT,
-        )
+        min_share = _share(self.min_gain, data)
+        settings = {
+            "maxIter": self.rounds,
+            "maxDepth": self.depth,
+            "stepSize": self.rate,
+            "minInfoGain": min_share * variance,
+            "checkpointInterval": ROUNDS_PER_CHECKPOINT,
+        }
+        if data.n_rows <= MAX_ROWS_TO_RUN_OUT_OF_SPLITS:
+            # Spark ends boosting when the loss on the watched rows, here the training rows again, falls by less than
+            # the tolerance. A round with a split always gains several times as much.
+            trained, watched = (data.cells.withColumn("watched", F.lit(flag)) for flag in (False, True))
+            data = replace(data, cells=trained.union(watched))
+            settings |= {"validationIndicatorCol": "watched", "validationTol": self.rate * min_share / 10}
+        return _fit_trees(kind, data, self.min_leaf_rows, **settings)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.hashing import fingerprint
-from tillroll.operators.cleaning import PERSONAL_COLUMNS, CleaningLimits, repair_fields
+from tillroll.operators.cleaning import PERSONAL_COLUMNS, CleaningLimits, CleaningRules, repair_fields
 from tillroll.sources import exports
 from tillroll.sources.schemas import EXPORT_LINES, ORDER_LINES, RAW_LINES
 from tillroll.sources.tables import read_table
@@ -88,15 +88,21 @@ def upsert_export_files(
 
 
 def clean_lines(
-    spark: SparkSession, raw_path: str, history_path: str, table_path: str, *, pace: Pace = Pace()
+    spark: SparkSession,
+    raw_path: str,
+    history_path: str,
+    table_path: str,
+    *,
+    rules: CleaningRules = CleaningRules(),
+    pace: Pace = Pace(),
 ) -> DataFrame:
     """Clean raw lines as they arrive, with the history's fill value and fences. Outliers are flagged, not dropped."""
-    limits = CleaningLimits.of_history(read_table(spark, history_path))
+    limits = CleaningLimits.of_history(read_table(spark, history_path), rules.outlier_reach)
     raw = pace.read(spark, raw_path, RAW_LINES)
     # The state holds the id and fingerprint of each row seen, and so neither long product names nor customers' names.
     halves = fingerprint(raw)
     first_seen = first_arrivals(raw.withColumns(halves).drop(*PERSONAL_COLUMNS), "row_id", *halves)
-    cleaned = limits.complete(repair_fields(first_seen)).withColumn("is_outlier", ~limits.within_fences())
+    cleaned = limits.complete(repair_fields(first_seen, rules)).withColumn("is_outlier", ~limits.within_fences())
     return append_all(cleaned, table_path, pace)
 
 
