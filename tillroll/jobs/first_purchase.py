@@ -24,7 +24,7 @@ TEST_SHARE = 0.2
 MAX_LABELS = 100
 
 # One line says little about a lifetime, so the trees are kept shallow.
-_SHALLOW_BOOSTING = BoostedTrees(rounds=20, depth=3, rate=0.1)
+_SHALLOW_BOOSTING = BoostedTrees(rounds=10, depth=3, rate=0.2)
 SEGMENT_LEARNERS = {
     "logistic_regression": Linear(),
     "random_forest": RandomForest(depth=7),

@@ -179,7 +179,7 @@ class BoostedTrees:
     depth: int = 5
     rate: float = 0.3
     min_leaf_rows: int = 50
-    min_gain: float = 0.5
+    min_gain: float = 0.0
 
     def fit(self, data: TrainingSet) -> PipelineModel:
         kind = GBTClassifier if data.problem.classify else GBTRegressor
@@ -193,7 +193,7 @@ class BoostedTrees:
             "minInfoGain": min_share * variance,
             "checkpointInterval": ROUNDS_PER_CHECKPOINT,
         }
-        if data.n_rows <= MAX_ROWS_TO_RUN_OUT_OF_SPLITS:
+        if self.min_gain and data.n_rows <= MAX_ROWS_TO_RUN_OUT_OF_SPLITS:
             # Spark ends boosting when the loss on the watched rows, here the training rows again, falls by less than
             # the tolerance. A round with a split always gains several times as much.
             trained, watched = (data.cells.withColumn("watched", F.lit(flag)) for flag in (False, True))

@@ -67,7 +67,7 @@ def number_distinct_rows(
 
 def number_rows(rows: DataFrame, seed: int | str = DEFAULT_SEED, strata: Sequence[str] = ()) -> DataFrame:
     """Like ``number_distinct_rows`` for any rows: each copy of a repeated row gets a position of its own."""
-    copies = repeat_rows(rows.groupBy(*rows.columns).count())
+    copies = repeat_rows(materialize(rows.groupBy(*rows.columns).count()))
     return number_distinct_rows(copies, seed, strata).drop("copy_no")
 
 
