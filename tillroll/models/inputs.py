@@ -48,6 +48,16 @@ def _bin_edges(buckets: pd.DataFrame) -> list[float]:
     return gaps[np.diff(bin_no) > 0].tolist()
 
 
+def _edges_below(value: Column, edges: list[float]) -> Column:
+    """How many of the ascending edges lie below the value, by binary search. A step past the last edge reads null."""
+
+    def advance(n: Column, step: Column) -> Column:
+        return F.when(F.get(constant(edges, "array<double>"), n + step - 1) < value, n + step).otherwise(n)
+
+    steps = [2**power for power in reversed(range(len(edges).bit_length()))]
+    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
+
+
 @dataclass(frozen=True)
 class InputEncoding:
     """Turns every input into a small index, so that no row is ever dropped and a model's size has a bound.
@@ -85,8 +95,7 @@ class InputEncoding:
             levels = self.levels[name]
             place = F.array_position(constant(levels, "array<string>"), F.col(source or name))
             return F.coalesce(F.nullifzero(place) - 1, F.lit(len(levels)))
-        edges, value = constant(self.edges[name], "array<double>"), self._filled(name, source or name)
-        return F.array_position(F.sort_array(F.array_append(edges, value)), value) - 1
+        return _edges_below(self._filled(name, source or name), self.edges[name])
 
     def indexes(self) -> list[Column]:
         """All inputs as trees see them. Spark ML treats a double with this metadata as unordered levels."""

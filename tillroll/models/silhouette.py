@@ -19,7 +19,8 @@ from tillroll.sources.scratch import materialize
 
 _GROUP = ["labelling", "label"]
 _POINTS_PER_BLOCK = 64
-_NO_DISTANCE = 1e-12
+# Mean distances between standardised points below this are rounding noise.
+_NO_DISTANCE = 1e-5
 
 
 def _point_silhouette(spark: SparkSession, cells: pd.DataFrame, columns: Sequence[str]) -> Column:
@@ -34,9 +35,13 @@ def _point_silhouette(spark: SparkSession, cells: pd.DataFrame, columns: Sequenc
         if len(labels) < 2:
             return np.full(len(points), np.nan)
         weights = np.eye(len(labels))[owner] * summary.n.to_numpy()[:, None]
-        places, blur = summary[axes].to_numpy().T, across * summary.variance.to_numpy()
-        blocks = np.array_split(points[axes].to_numpy(), len(points) // _POINTS_PER_BLOCK + 1)
-        distances = (np.sqrt(sum(np.subtract.outer(*axis) ** 2 for axis in zip(b.T, places)) + blur) for b in blocks)
+        places = summary[axes].to_numpy()
+        # |p - c|² = |p|² - 2 p·c + |c|², which makes the distances of a whole block one matrix product.
+        cell_terms = (places**2).sum(axis=1) + across * summary.variance.to_numpy()
+        factors = np.vstack([np.ones(len(places)), -2 * places.T, cell_terms])
+        terms = np.column_stack([(points[axes] ** 2).sum(axis=1), points[axes], np.ones(len(points))])
+        blocks = np.array_split(terms, len(points) // _POINTS_PER_BLOCK + 1)
+        distances = (np.sqrt(np.abs(block @ factors)) for block in blocks)
         totals = np.vstack([block @ weights for block in distances])
 
         sizes, own, row = weights.sum(axis=0), np.searchsorted(labels, points.label), np.arange(len(points))
