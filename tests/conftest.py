@@ -26,16 +26,28 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1.", 4)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """The shop's tables with about 1,000 order lines."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """The shop's tables with about 10,000 order lines, which is enough to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    """The shop's tables with about 8,000 customers, for models that have one example per customer."""
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
