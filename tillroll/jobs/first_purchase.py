@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_SEED
-from tillroll.errors import JobError
+from tillroll.functions.columns import constant
 from tillroll.models.inputs import Problem
 from tillroll.models.learners import BoostedTrees, Learner, Linear, RandomForest, TrainingSet, predict_one_versus_rest
 from tillroll.models.selection import deal_examples, held_out_part, training_part
@@ -21,7 +21,6 @@ from tillroll.sources.tables import publish_csv_report, read_table
 FUTURE_SEGMENT = Problem(FIRST_LINE_TEXT, FIRST_LINE_NUMBERS, classify=True)
 LIFETIME_PROFIT = replace(FUTURE_SEGMENT, classify=False)
 TEST_SHARE = 0.2
-MAX_LABELS = 100
 
 # One line says little about a lifetime, so the trees are kept shallow.
 _SHALLOW_BOOSTING = BoostedTrees(rounds=10, depth=3, rate=0.2)
@@ -53,11 +52,9 @@ def predict_segments(
     examples = examples.select("customer_id", "label", *FUTURE_SEGMENT.inputs)
     dealt = deal_examples(examples, FUTURE_SEGMENT, TEST_SHARE, seed=seed)
 
-    classes = sorted(row.label for row in training_part(dealt).select("label").distinct().take(MAX_LABELS + 1))
-    if len(classes) > MAX_LABELS:
-        raise JobError(f"{labels_path} holds more than {MAX_LABELS} different segment labels.")
+    classes = sorted(row.label for row in training_part(dealt).select("label").distinct().collect())
     # Spark ML wants classes numbered from 0 without gaps.
-    known = F.lit(classes).cast("array<int>")
+    known = constant(classes, "array<int>")
     class_no = F.array_position(known, F.col("label")) - 1
     numbered = dealt.withColumns({"segment_label": F.col("label"), "label": class_no})
     data = TrainingSet.of(training_part(numbered), FUTURE_SEGMENT, seed)

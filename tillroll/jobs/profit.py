@@ -10,10 +10,12 @@ from tillroll.models import explain
 from tillroll.models.contributions import with_contributions
 from tillroll.models.profit import (
     LOG_PROFIT,
+    PARALLEL_FITS,
     SCORE_COLUMNS,
     EngineSettings,
     ProfitEngine,
-    cross_validate_engine,
+    fit_and_cross_validate,
+    fit_engines,
     forecast_examples,
     profitability_examples,
 )
@@ -84,15 +86,19 @@ def train_profit_engine(
     model_path: str,
     *,
     cross_validate: bool = True,
+    parallel_fits: int = PARALLEL_FITS,
     settings: EngineSettings = EngineSettings(),
 ) -> DataFrame | None:
     """Fit the classifier and the forecaster on real plus synthetic lines, and save them.
 
-    Returns every line's cross-validated answers, or nothing if cross-validation is switched off.
+    Returns every line's cross-validated answers, or nothing if cross-validation is switched off. Lower
+    ``parallel_fits`` where one fit alone fills the cluster's memory.
     """
     features = read_master_features(spark, real_path, synthetic_path)
-    validation = partial(cross_validate_engine, features, settings) if cross_validate else lambda: None
-    engine, answers = concurrently(spark, [partial(ProfitEngine.fit, features, settings), validation])
+    if cross_validate:
+        engine, answers = fit_and_cross_validate(features, settings, parallel_fits)
+    else:
+        (engine,), answers = fit_engines([features], settings, parallel_fits), None
     with new_version(spark, model_path) as folder:
         engine.save(spark, folder)
         if cross_validate:
@@ -129,5 +135,5 @@ def explain_forecasts(
         gains = explain.ranking(spark, explain.split_importance(forecaster))
         write_csv_report(ranking, f"{folder}/ranking", "rank_no")
         write_csv_report(gains, f"{folder}/split_gains", "rank_no")
-        write_csv_report(explain.input_effects(forecaster, stored), f"{folder}/effects")
+        write_csv_report(explain.input_effects(stored, LOG_PROFIT), f"{folder}/effects")
     return stored.drop(*LOG_PROFIT.inputs)

@@ -1,18 +1,19 @@
 """How a model sees its inputs."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import Bucketizer, StringIndexer, StringIndexerModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import constant
-from tillroll.operators.profiling import most_frequent, value_counts
 from tillroll.operators.quantiles import magnitude_buckets
+from tillroll.sources import files
 
-MAX_LEVELS = 255
-MAX_BINS = 64
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 2_000_000
 
 # Numbers that differ by less than this share of their size may end up in one bin.
 _BUCKET_WIDTH = 0.004
@@ -20,11 +21,15 @@ _BUCKET_WIDTH = 0.004
 
 @dataclass(frozen=True)
 class Problem:
-    """Predict the column ``label``, a class or a number, from these text and number columns."""
+    """Predict the column ``label``, a class or a number, from these text and number columns.
+
+    ``few_combinations`` says that the same levels and bins recur so often that it pays to fold equal examples.
+    """
 
     text: tuple[str, ...]
     numbers: tuple[str, ...]
     classify: bool
+    few_combinations: bool = False
 
     @property
     def inputs(self) -> tuple[str, ...]:
@@ -39,71 +44,79 @@ def filled_name(name: str) -> str:
     return f"{name}_filled"
 
 
-def _bin_edges(buckets: pd.DataFrame) -> list[float]:
-    """Edges half-way between buckets: after each one if there are few, else so that the bins are equally full."""
-    gaps = (buckets.high.to_numpy()[:-1] + buckets.low.to_numpy()[1:]) / 2
-    if len(buckets) <= MAX_BINS:
-        return gaps.tolist()
-    bin_no = (buckets.n.cumsum() - buckets.n / 2) * MAX_BINS // buckets.n.sum()
-    return gaps[np.diff(bin_no) > 0].tolist()
-
+def arranged_for_passes(rows: DataFrame, n_rows: int) -> DataFrame:
+    """The rows without a shuffle in partitions that outweigh the cost of a task, each in a repeatable order."""
+    worthwhile = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))).sortWithinPartitions(*rows.columns)
 
-def _edges_below(value: Column, edges: list[float]) -> Column:
-    """How many of the ascending edges lie below the value, by binary search. A step past the last edge reads null."""
 
-    def advance(n: Column, step: Column) -> Column:
-        return F.when(F.get(constant(edges, "array<double>"), n + step - 1) < value, n + step).otherwise(n)
-
-    steps = [2**power for power in reversed(range(len(edges).bit_length()))]
-    return F.aggregate(constant(steps, "array<int>"), F.lit(0), advance)
+def _bin_edges(buckets: pd.DataFrame, bins: int) -> list[float]:
+    """Edges half-way between buckets: after each one if there are few, else so that the bins are equally full."""
+    gaps = (buckets.high.to_numpy()[:-1] + buckets.low.to_numpy()[1:]) / 2
+    if len(buckets) > bins:
+        gaps = gaps[np.diff((buckets.n.cumsum() - buckets.n / 2) * bins // buckets.n.sum()) > 0]
+    return np.unique(gaps).tolist()
 
 
 @dataclass(frozen=True)
 class InputEncoding:
-    """Turns every input into a small index, so that no row is ever dropped and a model's size has a bound.
+    """Turns the inputs into numbers without ever dropping a row.
 
-    Text becomes the index of its level. Null, unseen values and those rarer than the ``MAX_LEVELS`` most frequent ones
-    share one further index. A number becomes the index of its bin, and a null number stands at the mean.
+    Every text level of the training rows has an index of its own, however rare; null and unseen values share one more.
+    A null number stands at the mean. A number that has ``edges`` also becomes the index of its bin.
     """
 
-    levels: dict[str, list[str]]
-    edges: dict[str, list[float]]
+    indexer: StringIndexerModel
+    n_levels: dict[str, int]
     means: dict[str, float]
-
-    @classmethod
-    def fit(cls, examples: DataFrame, problem: Problem) -> "InputEncoding":
-        frequent = most_frequent(value_counts(examples, problem.text), MAX_LEVELS).collect()
-        buckets = magnitude_buckets(examples, problem.numbers, _BUCKET_WIDTH)
-        middles = {name: np.average((part.low + part.high) / 2, weights=part.n) for name, part in buckets.items()}
-        return cls(
-            levels={name: sorted(f.column_value for f in frequent if f.column_name == name) for name in problem.text},
-            edges={name: _bin_edges(buckets[name]) if name in buckets else [] for name in problem.numbers},
-            means={name: float(middles.get(name, 0.0)) for name in problem.numbers},
-        )
+    edges: dict[str, list[float]]
 
     @property
     def inputs(self) -> list[str]:
         """The input names, in the order of a tree model's features."""
-        return [*self.levels, *self.edges]
-
-    def _filled(self, name: str, source: str) -> Column:
-        return F.coalesce(source, F.lit(self.means[name]))
-
-    def index(self, name: str, source: str | None = None) -> Column:
-        """The level or bin of the input ``name``, read from its own column or from the column ``source``."""
-        if name in self.levels:
-            levels = self.levels[name]
-            place = F.array_position(constant(levels, "array<string>"), F.col(source or name))
-            return F.coalesce(F.nullifzero(place) - 1, F.lit(len(levels)))
-        return _edges_below(self._filled(name, source or name), self.edges[name])
-
-    def indexes(self) -> list[Column]:
-        """All inputs as trees see them. Spark ML treats a double with this metadata as unordered levels."""
-        nominal = {name: {"type": "nominal", "num_vals": len(seen) + 1} for name, seen in self.levels.items() if seen}
-        kinds = {name: {"ml_attr": nominal.get(name, {"type": "numeric"})} for name in self.inputs}
-        return [self.index(name).cast("double").alias(index_name(name), metadata=kind) for name, kind in kinds.items()]
+        return [*self.n_levels, *self.means]
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Add every input's index and, for linear models, every number with its nulls filled."""
-        filled = (self._filled(name, name).alias(filled_name(name)) for name in self.means)
-        return rows.select("*", *self.indexes(), *filled)
+        """Add the inputs' indexes and, for linear models, every number with its nulls filled. Works on streams too."""
+        filled = {filled_name(name): F.coalesce(name, F.lit(mean)) for name, mean in self.means.items()}
+        encoded = self.indexer.transform(rows.withColumns(filled))
+        if self.edges:
+            encoded = Bucketizer(
+                splitsArray=[[-math.inf, *(edges or [0.0]), math.inf] for edges in self.edges.values()],
+                inputCols=list(map(filled_name, self.edges)),
+                outputCols=list(map(index_name, self.edges)),
+            ).transform(encoded)
+        # Trees must take levels as unordered and bins as ordered, which Spark ML reads from this metadata.
+        kinds = {index_name(name): {"type": "numeric"} for name in [*self.n_levels, *self.edges]}
+        kinds |= {index_name(name): {"type": "nominal", "num_vals": n + 1} for name, n in self.n_levels.items() if n}
+        indexes = (F.col(name).alias(name, metadata={"ml_attr": kind}) for name, kind in kinds.items())
+        return encoded.select(*rows.columns, *indexes, *filled)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.indexer.save(f"{folder}/levels")
+        summary = {"n_levels": self.n_levels, "means": self.means, "edges": self.edges}
+        files.write_json(spark, f"{folder}/encoding.json", summary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "InputEncoding":
+        return cls(StringIndexerModel.load(f"{folder}/levels"), **files.read_json(spark, f"{folder}/encoding.json"))
+
+
+class InputProfile:
+    """The levels and the distributions of the numbers in some examples, from which encodings follow without a scan."""
+
+    def __init__(self, examples: DataFrame, problem: Problem):
+        text, self._numbers = list(problem.text), problem.numbers
+        indexer = StringIndexer(inputCols=text, outputCols=list(map(index_name, text)), stringOrderType="alphabetAsc")
+        self._indexer = indexer.setHandleInvalid("keep").fit(examples)
+        self._n_levels = dict(zip(text, map(len, self._indexer.labelsArray), strict=True))
+        self._buckets = magnitude_buckets(examples, problem.numbers, _BUCKET_WIDTH)
+
+    def encoding(self, bins: int | None = None) -> InputEncoding:
+        """The encoding with up to ``bins`` bins for each number, or without bins."""
+        means, edges = dict.fromkeys(self._numbers, 0.0), {name: [] for name in self._numbers if bins}
+        for name, buckets in self._buckets.items():
+            means[name] = float(np.average((buckets.low + buckets.high) / 2, weights=buckets.n))
+            if bins:
+                edges[name] = _bin_edges(buckets, bins)
+        return InputEncoding(self._indexer, self._n_levels, means, edges)

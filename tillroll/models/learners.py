@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
+from threading import Lock
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import ClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -15,16 +16,11 @@ from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_SEED
 from tillroll.errors import NotEnoughDataError
-from tillroll.models.inputs import MAX_BINS, MAX_LEVELS, InputEncoding, Problem, filled_name, index_name
+from tillroll.models.inputs import InputEncoding, InputProfile, Problem, arranged_for_passes, filled_name, index_name
 from tillroll.session import concurrently
-from tillroll.sources import files
 from tillroll.sources.scratch import checkpointed, materialize
 
-MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 2_000_000
 ROUNDS_PER_CHECKPOINT = 5
-# Larger tables rarely run out of splits, and watching the loss would only cost a pass per round.
-MAX_ROWS_TO_RUN_OUT_OF_SPLITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -70,152 +66,135 @@ class Model:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.pipeline.save(f"{folder}/pipeline")
-        files.write_json(spark, f"{folder}/encoding.json", asdict(self.encoding))
+        self.encoding.save(spark, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Model":
-        encoding = InputEncoding(**files.read_json(spark, f"{folder}/encoding.json"))
-        return cls(encoding, PipelineModel.load(f"{folder}/pipeline"))
+        return cls(InputEncoding.load(spark, folder), PipelineModel.load(f"{folder}/pipeline"))
 
 
 def _assembler(columns: Iterable[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(columns), outputCol="features")
 
 
-def _partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """Partitions that are large enough to outweigh the cost of a task, and small enough to cache."""
-    worthwhile = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-
-
-def _label(value: Column, n_classes: int) -> Column:
-    """The column ``label``, with the metadata that tells trees its number of classes even if some do not occur."""
-    kind = {"type": "nominal", "num_vals": n_classes} if n_classes else {"type": "numeric"}
-    return value.cast("double").alias("label", metadata={"ml_attr": kind})
-
-
-def _weighted_cells(encoded: DataFrame, problem: Problem, n_classes: int) -> DataFrame:
-    """One row of ``features``, mean ``label`` and ``weight`` per combination of input indexes, and of class."""
-    indexes = [index_name(name) for name in problem.inputs]
-    keys = [*indexes, F.col("label").alias("class")] if problem.classify else indexes
-    cells = materialize(encoded.groupBy(*keys).agg(_label(F.avg("label"), n_classes), F.count("*").alias("weight")))
-    n_cells = cells.count()
-    if n_cells <= MAX_LEVELS:
-        # Spark's trees want at least as many rows as an input has levels. Doubling all weights changes no split.
-        cells = cells.union(cells)
-    spread = cells.repartition(_partitions_for(cells.sparkSession, n_cells), *indexes)
-    # A lost executor reads its part back from the checkpoint, in the same order, instead of recomputing it.
-    ordered = spread.sortWithinPartitions(*indexes, "label")
-    return checkpointed(_assembler(indexes).transform(ordered).select("features", "label", "weight"))
-
-
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples encoded once, with an encoding fitted on them alone, for any number of learners.
-
-    Trees read their input once per level of every tree, and cannot tell examples with equal indexes apart. So they
-    learn from ``cells``, in which such examples are one weighted row. That gives boosting the same splits as the
-    examples themselves, from a table that stops growing once every combination of indexes has occurred.
-    """
+    """Examples with the profile of their inputs, for any number of learners."""
 
     problem: Problem
     seed: int
     n_rows: int
     n_classes: int
     label_variance: float
-    encoding: InputEncoding
+    profile: InputProfile
     examples: DataFrame
-    cells: DataFrame
+    _tree_tables: dict[tuple[int, bool], DataFrame] = field(default_factory=dict, init=False)
+    _lock: Lock = field(default_factory=Lock, init=False)
 
     @classmethod
     def of(cls, examples: DataFrame, problem: Problem, seed: int = DEFAULT_SEED) -> "TrainingSet":
-        """Prepare examples whose classes, if ``problem`` has any, are numbered from 0."""
-        n_rows, highest, variance = examples.agg(F.count("*"), F.max("label"), F.var_pop("label")).first()
+        """Prepare stored examples whose classes, if ``problem`` has any, are numbered from 0."""
+        examples = examples.select(F.col("label").cast("double"), *problem.inputs)
+        labels = examples.agg(F.count("*"), F.max("label"), F.var_pop("label"))
+        scans = [labels.first, partial(InputProfile, examples, problem)]
+        (n_rows, highest, variance), profile = concurrently(examples.sparkSession, scans)
         if not n_rows:
             raise NotEnoughDataError("There are no examples to train on.")
         n_classes = max(int(highest) + 1, 2) if problem.classify else 0
-        encoding = InputEncoding.fit(examples, problem)
-        encoded = encoding.apply(examples.select(F.col("label").cast("double"), *problem.inputs))
-        cells = _weighted_cells(encoded, problem, n_classes)
-        return cls(problem, seed, n_rows, n_classes, variance, encoding, encoded, cells)
+        return cls(problem, seed, n_rows, n_classes, variance, profile, examples)
 
     def fit(self, learner: "Learner") -> Model:
-        return Model(self.encoding, learner.fit(self))
+        return learner.fit(self)
 
     def one_versus_rest(self, label: int) -> "TrainingSet":
         """The same examples in two classes: 1 for those with ``label``, 0 for all others."""
-        answer, share = (F.col("label") == label).cast("double"), 1 / self.n_classes
-        examples, cells = self.examples.withColumn("label", answer), self.cells.withColumn("label", answer)
-        return replace(self, n_classes=2, label_variance=share * (1 - share), examples=examples, cells=cells)
-
-
-def _share(n_rows: float, data: TrainingSet) -> float:
-    """A number of rows as a share of the examples, kept small enough for trees to grow on a handful of them."""
-    return min(n_rows / data.n_rows, 0.02)
-
-
-def _fit_trees(kind: type, data: TrainingSet, min_leaf_rows: int, **settings) -> PipelineModel:
-    most_levels = max(map(len, data.encoding.levels.values()), default=0) + 1
+        examples = self.examples.withColumn("label", (F.col("label") == label).cast("double"))
+        share = 1 / self.n_classes
+        return replace(self, n_classes=2, label_variance=share * (1 - share), examples=examples)
+
+    def tree_table(self, bins: int, folded: bool) -> DataFrame:
+        """``features``, ``label`` and ``weight``, made once for all trees that ask for the same.
+
+        Trees cannot tell examples with equal indexes apart. ``folded`` makes those one weighted row, which gives
+        boosting the same splits from a table that stops growing once every combination has occurred.
+        """
+        with self._lock:
+            if (bins, folded) not in self._tree_tables:
+                # A lost executor reads its part back from the checkpoint, in the same order.
+                self._tree_tables[bins, folded] = checkpointed(self._tree_rows(bins, folded))
+            return self._tree_tables[bins, folded]
+
+    def _tree_rows(self, bins: int, folded: bool) -> DataFrame:
+        indexes = [index_name(name) for name in self.problem.inputs]
+        rows = self.profile.encoding(bins).apply(self.examples).select(*indexes, "label", F.lit(1.0).alias("weight"))
+        if folded:
+            keys = [*indexes, F.col("label").alias("class")] if self.n_classes else indexes
+            cells = rows.groupBy(*keys).agg(F.avg("label").alias("label"), F.sum("weight").alias("weight"))
+            rows = materialize(cells.select(*rows.columns))
+        # Spark's trees want as many rows as an input has indexes, so a weightless row stands for the unseen level.
+        weightless = rows.sparkSession.range(1, numPartitions=1).select(*[F.lit(0.0)] * len(rows.columns))
+        arranged = arranged_for_passes(rows.union(weightless), rows.count() if folded else self.n_rows)
+        # The metadata tells trees the number of classes even if some do not occur.
+        kind = {"type": "nominal", "num_vals": self.n_classes} if self.n_classes else {"type": "numeric"}
+        label = F.col("label").alias("label", metadata={"ml_attr": kind})
+        return _assembler(indexes).transform(arranged).select("features", label, "weight")
+
+
+def _fit_trees(kind: type, data: TrainingSet, bins: int, min_leaf_rows: int, folded: bool, **settings) -> Model:
+    encoding = data.profile.encoding(bins)
     estimator = kind(
         weightCol="weight",
-        maxBins=max(MAX_BINS, most_levels),
-        minWeightFractionPerNode=_share(min_leaf_rows, data),
+        maxBins=max(bins, *(n + 1 for n in encoding.n_levels.values())),
+        # Spark accepts only shares below a half, from which on no split is possible anyway.
+        minWeightFractionPerNode=min(min_leaf_rows / data.n_rows, math.nextafter(0.5, 0)),
         seed=data.seed,
         **settings,
     )
-    return PipelineModel([_assembler(map(index_name, data.problem.inputs)), estimator.fit(data.cells)])
+    trees = estimator.fit(data.tree_table(bins, folded))
+    return Model(encoding, PipelineModel([_assembler(map(index_name, data.problem.inputs)), trees]))
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Gradient-boosted trees for a number or for two classes.
-
-    A split must explain the share ``min_gain / n`` of the labels' variance, for n training rows. The rule keeps late
-    trees from fitting noise on small tables and fades on large ones. Once no split passes it, further trees are
-    single leaves, and boosting ends before ``rounds`` when those have stopped lowering the loss.
-    """
+    """Exactly ``rounds`` gradient-boosted trees for a number or for two classes, over ``bins`` bins of each number."""
 
     rounds: int = 15
     depth: int = 5
     rate: float = 0.3
     min_leaf_rows: int = 50
-    min_gain: float = 0.0
-
-    def fit(self, data: TrainingSet) -> PipelineModel:
-        kind = GBTClassifier if data.problem.classify else GBTRegressor
-        # The classifier fits labels of -1 and 1, whose variance is four times that of 0 and 1.
-        variance = data.label_variance * (4 if data.problem.classify else 1)
-        min_share = _share(self.min_gain, data)
-        settings = {
-            "maxIter": self.rounds,
-            "maxDepth": self.depth,
-            "stepSize": self.rate,
-            "minInfoGain": min_share * variance,
-            "checkpointInterval": ROUNDS_PER_CHECKPOINT,
-        }
-        if self.min_gain and data.n_rows <= MAX_ROWS_TO_RUN_OUT_OF_SPLITS:
-            # Spark ends boosting when the loss on the watched rows, here the training rows again, falls by less than
-            # the tolerance. A round with a split always gains several times as much.
-            trained, watched = (data.cells.withColumn("watched", F.lit(flag)) for flag in (False, True))
-            data = replace(data, cells=trained.union(watched))
-            settings |= {"validationIndicatorCol": "watched", "validationTol": self.rate * min_share / 10}
-        return _fit_trees(kind, data, self.min_leaf_rows, **settings)
+    bins: int = 64
+
+    def fit(self, data: TrainingSet) -> Model:
+        return _fit_trees(
+            GBTClassifier if data.problem.classify else GBTRegressor,
+            data,
+            self.bins,
+            self.min_leaf_rows,
+            folded=data.problem.few_combinations,
+            maxIter=self.rounds,
+            maxDepth=self.depth,
+            stepSize=self.rate,
+            checkpointInterval=ROUNDS_PER_CHECKPOINT,
+        )
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Each split chooses among ``input_share`` of the inputs. Spark ends a branch if none of those can split it."""
+    """Each tree resamples the single examples, and each split chooses among ``input_share`` of the inputs."""
 
     trees: int = 20
     depth: int = 8
     min_leaf_rows: int = 20
     input_share: float = 0.7
+    bins: int = 64
 
-    def fit(self, data: TrainingSet) -> PipelineModel:
+    def fit(self, data: TrainingSet) -> Model:
         return _fit_trees(
             RandomForestClassifier if data.problem.classify else RandomForestRegressor,
             data,
+            self.bins,
             self.min_leaf_rows,
+            folded=False,
             numTrees=self.trees,
             maxDepth=self.depth,
             featureSubsetStrategy=str(self.input_share),
@@ -228,8 +207,9 @@ class Linear:
 
     lasso: float = 0.0
 
-    def fit(self, data: TrainingSet) -> PipelineModel:
-        text = [index_name(name) for name, levels in data.encoding.levels.items() if levels]
+    def fit(self, data: TrainingSet) -> Model:
+        encoding = data.profile.encoding()
+        text = [index_name(name) for name, n_levels in encoding.n_levels.items() if n_levels]
         one_hot = [f"{name}_one_hot" for name in text]
         kind = LogisticRegression if data.problem.classify else LinearRegression
         # The encoder drops each input's last index, the one for null and unseen values, so those become all zeros.
@@ -238,7 +218,7 @@ class Linear:
             _assembler([*one_hot, *map(filled_name, data.problem.numbers)]),
             kind(regParam=self.lasso * math.sqrt(data.label_variance), elasticNetParam=1.0, tol=1e-4),
         ]
-        return Pipeline(stages=stages).fit(data.examples)
+        return Model(encoding, Pipeline(stages=stages).fit(encoding.apply(data.examples)))
 
 
 Learner = BoostedTrees | RandomForest | Linear

@@ -1,7 +1,7 @@
 """Cross-validation that keeps what Spark ML's ``CrossValidator`` discards: each fold's score and predictions."""
 
 from collections import defaultdict
-from collections.abc import Hashable, Mapping
+from collections.abc import Callable, Hashable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
 from statistics import fmean, pstdev
@@ -95,15 +95,11 @@ class CrossValidation:
         return rank_candidates({name: [scores[name] for scores in results if name in scores] for name in learners})
 
 
-def out_of_fold(dealt: DataFrame, outputs: Mapping[str, Mapping]) -> DataFrame:
-    """Add one column per entry of ``outputs``, each row's from the model that ``CrossValidation`` gave for its fold."""
+def out_of_fold(dealt: DataFrame, answerers: Mapping[int, Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Pass the rows of each fold through that fold's function, whose models have not seen them."""
 
     def score(fold: int) -> DataFrame:
-        rows = dealt.where(F.col("fold") == fold)
-        for name, models in outputs.items():
-            rows = models[fold].with_output(rows, name)
         # Stored fold by fold, so that a task carries one fold's models and not all of them.
-        return materialize(rows)
+        return materialize(answerers[fold](dealt.where(F.col("fold") == fold)))
 
-    folds = next(iter(outputs.values()))
-    return reduce(DataFrame.unionByName, concurrently(dealt.sparkSession, (partial(score, fold) for fold in folds)))
+    return reduce(DataFrame.unionByName, concurrently(dealt.sparkSession, (partial(score, fold) for fold in answerers)))
