@@ -6,13 +6,25 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import exact_silhouettes, frame, newest_version, order_line, report_part, to_pandas
+from tests.support import (
+    exact_silhouettes,
+    frame,
+    newest_version,
+    order_line,
+    report_part,
+    run_sql,
+    stored_table,
+    to_pandas,
+    write_parquet,
+)
 from tillroll.jobs import segments
+from tillroll.models import silhouette
 from tillroll.models.grid import grid_cells
 from tillroll.models.kmeans import fit_kmeans
 from tillroll.models.segmentation import CODE, CustomerEncoder, kmeans_sweep
 from tillroll.models.silhouette import silhouettes
-from tillroll.operators.customers import PERSONAS, RFM, active_rfm
+from tillroll.operators.customers import PERSONAS, RFM, Z_RFM, active_rfm
+from tillroll.plans import customers as queries
 from tillroll.sources.tables import table_path
 
 AXES = ["x", "y", "z"]
@@ -53,18 +65,49 @@ def lowest_inertia(points: np.ndarray, k: int) -> float:
     return min(inertias)
 
 
-def test_grid_cells_are_bounded_and_keep_counts_and_means(spark, blobs):
-    cells = grid_cells(spark.createDataFrame(blobs), AXES, ["label"], max_cells=50)
+def test_grid_cells_are_few_and_keep_counts_and_means(spark, blobs):
+    cells = to_pandas(grid_cells(spark.createDataFrame(blobs), AXES, ["label"], step=1.0))
 
     assert cells.groupby("label").size().max() <= 50
     assert cells.groupby("label").n.sum().tolist() == blobs.groupby("label").size().tolist()
     assert np.average(cells[AXES], axis=0, weights=cells.n) == pytest.approx(blobs[AXES].mean().to_numpy())
 
 
+def test_hundreds_of_labels_are_measured_in_several_portions(spark, blobs, monkeypatch):
+    monkeypatch.setattr(silhouette, "CELLS_PER_BROADCAST", 500)
+    points = blobs.assign(label=blobs.x.rank(method="first").astype(int) // 6)
+    exact = pd.Series(exact_silhouettes(points[AXES].to_numpy(), points.label.to_numpy())).groupby(points.label.values)
+
+    found = to_pandas(silhouettes(spark.createDataFrame(points), AXES, [F.col("label")])).sort_values("label")
+
+    assert len(found) > 300 and found.silhouette.tolist() == pytest.approx(exact.mean().tolist(), abs=0.02)
+
+
+def test_the_grid_is_refined_where_an_outlier_makes_it_too_coarse(spark):
+    # The far point widens the cells of its group until two clumps, with the other group in line, share one.
+    points = pd.DataFrame({"x": [0.0, 1.0] * 50 + [300.0] + [0.5] * 5, "y": 0.0, "z": 0.0, "label": [0] * 101 + [1] * 5})
+    points.loc[101:, "x"] += np.linspace(-3, 3, 5)
+    exact = pd.Series(exact_silhouettes(points[AXES].to_numpy(), points.label.to_numpy())).groupby(points.label)
+
+    found = to_pandas(silhouettes(spark.createDataFrame(points), AXES, [F.col("label")])).sort_values("label")
+
+    assert found.silhouette.tolist() == pytest.approx(exact.mean().tolist(), abs=1e-4)
+
+
+def test_the_stored_labels_have_the_silhouettes_of_all_pairs(spark, medium_data):
+    labelled = to_pandas(queries.customer_rfm(spark, medium_data)).merge(stored_table(medium_data, "segment_labels"))
+    exact = labelled.assign(s=exact_silhouettes(labelled[list(Z_RFM)].to_numpy(), labelled.segment_label.to_numpy()))
+
+    found = to_pandas(queries.segment_silhouette(spark, medium_data)).sort_values("segment_label")
+
+    assert found.n_customers.tolist() == exact.groupby("segment_label").size().tolist()
+    assert found.silhouette.tolist() == pytest.approx(exact.groupby("segment_label").s.mean().tolist(), abs=0.005)
+
+
 def test_silhouettes_are_close_to_those_of_all_pairs(spark, blobs):
     exact = pd.Series(exact_silhouettes(blobs[AXES].to_numpy(), blobs.label.to_numpy()))
 
-    found = to_pandas(silhouettes(spark.createDataFrame(blobs), AXES, [F.col("label"), F.lit(0)], max_cells=100))
+    found = to_pandas(silhouettes(spark.createDataFrame(blobs), AXES, [F.col("label"), F.lit(0)]))
 
     several, single = (rows.sort_values("label") for _, rows in found.groupby("labelling"))
     assert several.silhouette.tolist() == pytest.approx(exact.groupby(blobs.label.values).mean().tolist(), abs=0.005)
@@ -86,7 +129,7 @@ def test_the_sweep_finds_good_clusterings_and_measures_them_exactly(spark, blobs
         assert row.silhouette == pytest.approx(exact_silhouettes(points, distances.argmin(axis=1)).mean(), abs=0.005)
 
 
-def test_points_closer_than_the_grid_still_get_clusters_of_their_own(spark):
+def test_different_points_get_clusters_of_their_own_and_equal_ones_do_not(spark):
     points = spark.createDataFrame([(0.0,), (1e-9,), (5.0,), (5.0,)], "x double")
 
     found = fit_kmeans(points, ["x"], [3, 4])
@@ -109,6 +152,31 @@ def test_saved_segments_are_near_optimal_and_assign_the_same_again(spark, histor
     assert assigned.segment_no.equals(assigned.previous_segment_no)
 
 
+def test_a_fit_without_customers_leaves_the_earlier_model_in_place(spark, tmp_path):
+    lines, model = [order_line(customer_id=f"C-{no}", quantity=no) for no in range(10)], tmp_path / "model"
+    good = write_parquet(tmp_path / "good.parquet", lines)
+    spoiled = write_parquet(tmp_path / "spoiled.parquet", [*lines, order_line(order_date=None)])
+    segments.fit_segments(spark, good, str(model), starts=1)
+
+    assert segments.fit_segments(spark, spoiled, str(model)).isEmpty()
+    assert [path.name for path in model.iterdir()] == ["v000001"]
+
+
+def test_after_an_export_new_and_moved_customers_get_their_nearest_saved_centre(spark, medium_data):
+    before = run_sql("rfm_active_window", medium_data).to_pandas()
+    values = before[list(RFM)].astype(float)
+
+    after = to_pandas(queries.assign_saved_segments(spark, medium_data))
+
+    centres = np.stack(after.groupby("segment_no").centre.first())
+    distances = distances_to(((after[list(RFM)] - values.mean()) / values.std(ddof=0)).to_numpy(), centres)
+    assert after.segment_no.tolist() == distances.argmin(axis=1).tolist()
+    assert after.distance.to_numpy() == pytest.approx(distances.min(axis=1))
+    known = after.previous_segment_no.notna()
+    assert known.equals(after.customer_id.isin(before.customer_id)) and not known.all()
+    assert (after.segment_no != after.previous_segment_no)[known].any()
+
+
 def test_the_encoder_is_the_best_linear_one_and_survives_saving(spark, history, tmp_path):
     result = segments.train_customer_encoder(spark, history, str(tmp_path)).orderBy("customer_id")
     reloaded = CustomerEncoder.load(spark, str(newest_version(tmp_path))).encode(result.select(*RFM))

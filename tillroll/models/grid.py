@@ -1,64 +1,25 @@
-"""A summary of any number of points by a bounded number of grid cells."""
+"""A summary of groups of points by grid cells, whose number levels off as the points grow."""
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.errors import JobError
-from tillroll.functions.columns import constant
+from tillroll.sources.scratch import materialize
 
-MAX_GROUPS = 256
-MAX_CELLS = 512
 
-_FINEST_STEP = 1 / 16
-# Halving the grid this often leaves two cells per axis, for any number of points that a table can hold.
-_MAX_HALVINGS = 10
+def grid_cells(points: DataFrame, columns: Sequence[str], keys: Sequence[str], step: float) -> DataFrame:
+    """The cells of each group of ``keys``, each with its points' number ``n``, ``variance`` and means.
 
-
-def _per_group(rows: DataFrame, measure: Column, kind: str) -> Column:
-    """Compute an aggregate for each of the few groups, and return it as an expression of a row's ``group``."""
-    found = dict(rows.groupBy("group").agg(measure).take(MAX_GROUPS + 1))
-    if len(found) > MAX_GROUPS:
-        raise JobError(f"At most {MAX_GROUPS} groups of points can be compared.")
-    return constant(found, f"map<string, {kind}>")[F.col("group")]
-
-
-def grid_cells(
-    points: DataFrame, columns: Sequence[str], keys: Sequence[str] = (), max_cells: int = MAX_CELLS
-) -> pd.DataFrame:
-    """Per group of ``keys``, at most ``max_cells`` cells, each with its points' number ``n``, means and ``variance``.
-
-    The cells are narrow near the group's middle and widen with the distance from it, so outliers do not blur the bulk.
-    Each group gets the finest such grid that stays within the limit.
+    Near a group's middle a cell is ``step`` times the group's mean radius wide. Further out it widens with the
+    distance, so outliers neither blur the bulk nor add many cells.
     """
-    grouped = points.select(*keys, *columns, F.concat_ws("/", *keys).alias("group"))
-    middle = _per_group(grouped, F.array(*map(F.avg, columns)), "array<double>")
-    offsets = [F.col(name) - middle[axis] for axis, name in enumerate(columns)]
-    radius = _per_group(grouped, F.avg(F.sqrt(sum(offset * offset for offset in offsets))), "double")
-    places = {
-        f"{name}_place": F.floor(F.asinh(F.try_divide(offset, radius)) / _FINEST_STEP)
-        for name, offset in zip(columns, offsets)
-    }
-    placed = grouped.withColumns(places)
-
-    cell = [F.floor(F.col(place) / F.pow(2.0, "halvings")).alias(place) for place in places]
-    small_enough = (
-        placed.select("group", *places)
-        .distinct()
-        .withColumn("halvings", F.explode(F.sequence(F.lit(0), F.lit(_MAX_HALVINGS))))
-        .groupBy("group", "halvings")
-        .agg(F.count_distinct(*cell).alias("n_cells"))
-        .where(F.col("n_cells") <= max_cells)
-    )
-    cells = (
-        placed.withColumn("halvings", _per_group(small_enough, F.min("halvings"), "int"))
-        .groupBy(*keys, *cell)
-        .agg(
-            F.count("*").alias("n"),
-            sum(map(F.var_pop, columns)).alias("variance"),
-            *(F.avg(name).alias(name) for name in columns),
-        )
-    )
-    return cells.toArrow().to_pandas().sort_values([*keys, *places], ignore_index=True).drop(columns=list(places))
+    keys = list(keys)
+    middles = materialize(points.groupBy(*keys).agg(F.array(*map(F.avg, columns)).alias("middle")))
+    centred = points.join(middles, keys)
+    offsets = [F.col(name) - F.col("middle")[axis] for axis, name in enumerate(columns)]
+    radii = centred.groupBy(*keys).agg(F.avg(F.sqrt(sum(offset * offset for offset in offsets))).alias("radius"))
+    place = F.array(*(F.floor(F.asinh(F.try_divide(offset, "radius")) / step) for offset in offsets))
+    cells = centred.join(materialize(radii), keys).groupBy(*keys, place.alias("place"))
+    means = (F.avg(name).alias(name) for name in columns)
+    return cells.agg(F.count("*").alias("n"), sum(map(F.var_pop, columns)).alias("variance"), *means).drop("place")

@@ -1,35 +1,40 @@
-"""K-means with several starts and several numbers of clusters at once.
+"""Spark ML's k-means, run from several starts on all points."""
 
-Spark ML fits one start of one k at a time, so ten starts for nine values of k would read the points some thousand
-times. Here every start gets its centres from a bounded grid summary, one pass over all points measures all starts, and
-the best start of each k is then iterated on all points. The runs share each pass: tasks add up their points per run and
-cluster, and only those sums are shuffled.
-"""
-
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
 
-import numpy as np
-import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_SEED
 from tillroll.functions.columns import constant
 from tillroll.functions.statistics import squared_distance
-from tillroll.models.grid import grid_cells
+from tillroll.models.inputs import arranged_for_passes
+from tillroll.session import concurrently
+from tillroll.sources.scratch import checkpointed
 
 N_STARTS = 10
 MAX_ITERATIONS = 300
-# A run has settled when the squared moves of its centres add up to less than this.
-TOLERANCE = 1e-5
-SUMMARY_CELLS = 2048
+# A run has settled when no centre moves further than this many standard deviations.
+TOLERANCE = 3e-3
+
+
+def _nearest(columns: Sequence[str], centres: list[list[float]]) -> Column:
+    point = [F.col(name) for name in columns]
+
+    def option(centre: Column, cluster: Column) -> Column:
+        gap = squared_distance(point, [centre[axis] for axis in range(len(point))])
+        return F.struct(gap.alias("squared_distance"), cluster.alias("cluster"))
+
+    return F.array_min(F.transform(constant(centres, "array<array<double>>"), option))
 
 
 @dataclass(frozen=True)
 class Clustering:
-    """Cluster centres in the space of ``columns``, with the sizes and inertia they had on the fitted points."""
+    """Ascending cluster centres in the space of ``columns``, with their sizes and inertia on the fitted points."""
 
     columns: list[str]
     centres: list[list[float]]
@@ -38,104 +43,43 @@ class Clustering:
 
     def nearest(self) -> Column:
         """A struct of the ``squared_distance`` to a row's nearest centre and its ``cluster``; ties go to the lower."""
-        point = [F.col(name) for name in self.columns]
-
-        def option(centre: Column, cluster: Column) -> Column:
-            gap = squared_distance(point, [centre[axis] for axis in range(len(point))])
-            return F.struct(gap.alias("squared_distance"), cluster.alias("cluster"))
-
-        return F.array_min(F.transform(constant(self.centres, "array<array<double>>"), option))
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum(np.subtract.outer(*axis) ** 2 for axis in zip(centres.T, points.T))
+        return _nearest(self.columns, self.centres)
 
 
-def _cluster_sums(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """One row per centre: the weight of the points nearest to it, their inertia, and their sum along each axis."""
-    distances = _squared_distances(points, centres)
-    nearest = distances.argmin(axis=0)
-    terms = (1.0, distances.min(axis=0), *points.T)
-    return np.column_stack([np.bincount(nearest, weights * term, len(centres)) for term in terms])
+def _one_start(vectors: DataFrame, k: int, seed: int) -> tuple[float, list[list[float]]]:
+    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
+    return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
 
 
-def _means(sums: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Where ``_cluster_sums`` move the centres; one without points stays."""
-    return np.divide(sums[:, 2:], sums[:, :1], out=centres.copy(), where=sums[:, :1] > 0)
+def _measured(points: DataFrame, centres: dict[int, list[list[float]]]) -> dict[int, Clustering]:
+    """Sizes and inertia for every k in one scan; the cost that Spark reports is that before the centres' last move."""
+    choices = F.array(*(_nearest(points.columns, its).withField("k", F.lit(k)) for k, its in centres.items()))
+    totals = points.select(F.inline(choices)).groupBy("k", "cluster").agg(F.count("*"), F.sum("squared_distance"))
+    found = sorted(totals.collect())
 
+    def clustering(k: int) -> Clustering:
+        _, clusters, sizes, costs = zip(*(row for row in found if row.k == k))
+        return Clustering(points.columns, [centres[k][cluster] for cluster in clusters], list(sizes), sum(costs))
 
-def _has_settled(before: np.ndarray, after: np.ndarray) -> bool:
-    return ((after - before) ** 2).sum() < TOLERANCE
-
-
-def _first_centres(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Centres drawn by k-means++ (Arthur and Vassilvitskii, 2007) and settled on the summary, in ascending order."""
-    centres, chances = cells[:0], weights
-    while len(centres) < k and chances.any():
-        centres = np.vstack([centres, random.choice(cells, p=chances / chances.sum())])
-        chances = weights * _squared_distances(cells, centres).min(axis=0)
-    for _ in range(MAX_ITERATIONS):
-        before, centres = centres, _means(_cluster_sums(cells, weights, centres), centres)
-        if _has_settled(before, centres):
-            break
-    return np.unique(centres, axis=0)
-
-
-def _summary(points: DataFrame, min_cells: int) -> pd.DataFrame:
-    """Weighted stand-ins for the points. Where the grid cannot tell enough of them apart, the most frequent do."""
-    cells = grid_cells(points, points.columns, max_cells=SUMMARY_CELLS)
-    if len(cells) >= min_cells:
-        return cells
-    counted = points.groupBy(*points.columns).agg(F.count("*").alias("n"))
-    return counted.orderBy(F.desc("n"), *points.columns).limit(SUMMARY_CELLS).toArrow().to_pandas()
-
-
-def _one_pass(points: DataFrame, runs: Mapping[int, np.ndarray]) -> dict[int, np.ndarray]:
-    """The ``_cluster_sums`` of all points under each run's centres."""
-    names = ["n", "inertia", *points.columns]
-
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = {run: np.zeros((len(centres), len(names))) for run, centres in runs.items()}
-        for batch in batches:
-            for run, centres in runs.items():
-                totals[run] += _cluster_sums(batch.to_numpy(), np.ones(len(batch)), centres)
-        keys = [(run, cluster) for run, sums in totals.items() for cluster in range(len(sums))]
-        index = pd.MultiIndex.from_tuples(keys, names=["run", "cluster"])
-        yield pd.DataFrame(np.vstack(list(totals.values())), index, names).reset_index()
-
-    parts = points.mapInPandas(add_up, ", ".join(["run long", "cluster long", *(f"{name} double" for name in names)]))
-    sums = parts.groupBy("run", "cluster").agg(*(F.sum(name).alias(name) for name in names)).toArrow().to_pandas()
-    return {run: clusters.sort_values("cluster")[names].to_numpy() for run, clusters in sums.groupby("run")}
+    return {k: clustering(k) for k in centres}
 
 
 def fit_kmeans(
     points: DataFrame, columns: Sequence[str], ks: Sequence[int], starts: int = N_STARTS, seed: int = DEFAULT_SEED
 ) -> dict[int, Clustering]:
-    """For each k, the clustering of the standardised ``columns`` with the lowest inertia among ``starts`` runs."""
+    """For each k, the clustering of the standardised ``columns`` with the lowest cost among ``starts`` full runs.
+
+    Fewer than k different points give fewer centres, and no points give none.
+    """
     points = points.select(*columns)
-    summary = _summary(points, max(ks, default=0))
-    if summary.empty:
-        return {k: Clustering(list(columns), [[0.0] * len(columns)], [0], 0.0) for k in ks}
-
-    cells, weights = summary[list(columns)].to_numpy(), summary.n.to_numpy(float)
-    attempts = list(product(ks, range(starts)))
-    centres = [_first_centres(cells, weights, k, np.random.default_rng([seed, k, start])) for k, start in attempts]
-    sums = _one_pass(points, dict(enumerate(centres)))
-
-    def inertia(run: int) -> float:
-        return float(sums[run][:, 1].sum())
-
-    best = {k: min((run for run, attempt in enumerate(attempts) if attempt[0] == k), key=inertia) for k in ks}
-    for _ in range(MAX_ITERATIONS):
-        means = {run: _means(sums[run], centres[run]) for run in best.values()}
-        moving = {run: moved for run, moved in means.items() if not _has_settled(centres[run], moved)}
-        if not moving:
-            break
-        sums |= _one_pass(points, moving)
-        centres = [moving.get(run, settled) for run, settled in enumerate(centres)]
-
-    def clustering(run: int) -> Clustering:
-        sizes = sums[run][:, 0].astype(int)
-        return Clustering(list(columns), centres[run][sizes > 0].tolist(), sizes[sizes > 0].tolist(), inertia(run))
-
-    return {k: clustering(run) for k, run in best.items()}
+    n_points = points.count()
+    if not n_points:
+        return {k: Clustering(points.columns, [], [], 0.0) for k in ks}
+    assembler = VectorAssembler(inputCols=points.columns, outputCol="features")
+    vectors = checkpointed(assembler.transform(arranged_for_passes(points, n_points)).select("features")).cache()
+    try:
+        attempts = (partial(_one_start, vectors, k, seed + start) for k in ks for start in range(starts))
+        runs = concurrently(points.sparkSession, attempts)
+    finally:
+        vectors.unpersist()
+    return _measured(points, {k: min(runs[at * starts : (at + 1) * starts])[1] for at, k in enumerate(ks)})

@@ -1,85 +1,120 @@
 """The silhouette with plain Euclidean distance, without pairing all points.
 
 Spark ML offers the silhouette of squared distances only, which is a different number. Here each group is summarised
-by at most ``MAX_CELLS`` grid cells, narrow near the group's middle and wider far out, each with its count, mean and
-variance. Every point is then measured against those cells. Mean and variance cancel the error of pooling up to second
-order, which leaves mean silhouettes within a few thousandths of the exact ones.
+by grid cells with their count, mean and variance, and every point is measured against the cells. A point at distance d
+from a cell's mean is on average between d and the root of d² plus the variance from the cell's points. That brackets
+every silhouette, and the grid is refined until the brackets prove the tolerance.
 """
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.models.grid import MAX_CELLS, grid_cells
+from tillroll.models.grid import grid_cells
 from tillroll.session import use_all_cores
 from tillroll.sources.scratch import materialize
 
+TOLERANCE = 0.02
+CELLS_PER_BROADCAST = 200_000
+
 _GROUP = ["labelling", "label"]
-_POINTS_PER_BLOCK = 64
+# A point's mean distance to the others of its own group, and to the nearest other group.
+_BOUNDS = ["within_low", "between_low", "within_high", "between_high"]
+_DISTANCES_PER_BLOCK = 2**17
 # Mean distances between standardised points below this are rounding noise.
 _NO_DISTANCE = 1e-5
 
 
-def _point_silhouette(spark: SparkSession, cells: pd.DataFrame, columns: Sequence[str]) -> Column:
-    """Each point's silhouette against the bounded summary ``cells``."""
-    shared = spark.sparkContext.broadcast(dict(iter(cells.groupby("labelling"))))
-    axes = list(columns)
+def _distance_bounds(points: pd.DataFrame, cells: pd.DataFrame, axes: list[str]) -> np.ndarray:
+    """The ``_BOUNDS`` against the groups of the sorted cells; infinite where these hold no such points."""
+    labels, firsts = np.unique(cells.label, return_index=True)
+    places, counts, variances = cells[axes].to_numpy(), cells.n.to_numpy(float), cells.variance.to_numpy()
+    sizes = np.add.reduceat(counts, firsts)
+    # |p - c|² = |p|² - 2 p·c + |c|², which makes the distances of a whole block one matrix product.
+    factors = np.vstack([np.ones(len(places)), -2 * places.T, (places**2).sum(axis=1)])
+    terms = np.column_stack([(points[axes] ** 2).sum(axis=1), points[axes], np.ones(len(points))])
+
+    def of_block(block: np.ndarray, block_labels: np.ndarray) -> np.ndarray:
+        squared, own, bounds = np.abs(block @ factors), block_labels[:, None] == labels, []
+        for distances in (np.sqrt(squared), np.sqrt(squared + variances)):
+            totals = np.add.reduceat(distances * counts, firsts, axis=1)
+            means = np.divide(totals, sizes - own, out=np.full(own.shape, np.inf), where=sizes > own)
+            bounds += [means.min(axis=1, where=chosen, initial=np.inf) for chosen in (own, ~own)]
+        return np.column_stack(bounds)
+
+    n_blocks = min(len(points) * len(cells) // _DISTANCES_PER_BLOCK + 1, len(points))
+    blocks = zip(np.array_split(terms, n_blocks), np.array_split(points.label.to_numpy(), n_blocks))
+    return np.vstack([of_block(*block) for block in blocks])
+
+
+def _measured_against(points: DataFrame, cells: DataFrame, axes: list[str]) -> DataFrame:
+    """Lower the points' ``_BOUNDS`` to those against some whole groups."""
+    by_labelling = cells.toArrow().to_pandas().sort_values("label").groupby("labelling")
+    shared = points.sparkSession.sparkContext.broadcast(dict(iter(by_labelling)))
+
+    @F.pandas_udf(", ".join(f"{name} double" for name in _BOUNDS))
+    def measure(batch: pd.DataFrame) -> pd.DataFrame:
+        bounds = np.full((len(batch), len(_BOUNDS)), np.inf)
+        for labelling, rows in batch.groupby("labelling").indices.items():
+            if labelling in shared.value:
+                bounds[rows] = _distance_bounds(batch.iloc[rows], shared.value[labelling], axes)
+        return pd.DataFrame(bounds, columns=_BOUNDS)
+
+    measured = points.withColumn("found", measure(F.struct(*_GROUP, *axes)))
+    return measured.withColumns({name: F.least(name, f"found.{name}") for name in _BOUNDS}).drop("found")
+
+
+def _silhouette(within: Column, between: Column) -> Column:
+    larger = F.greatest(within, between)
+    ratio = F.when((within < math.inf) & (larger > _NO_DISTANCE), (between - within) / larger).otherwise(0.0)
+    return F.when(between < math.inf, ratio)
+
+
+def _bracketed_groups(labelled: DataFrame, axes: list[str], step: float) -> DataFrame:
+    """Each group's ``n_points``, ``silhouette`` and that one's ``max_error``, on a grid of the given step.
+
+    The groups are broadcast in as many portions as their cells need, so there may be any number of them.
+    """
+    cells = materialize(grid_cells(labelled, axes, _GROUP, step))
+    n_portions = math.ceil(cells.count() / CELLS_PER_BROADCAST)
+    points = use_all_cores(labelled).withColumns(dict.fromkeys(_BOUNDS, F.lit(math.inf)))
+    for portion in range(n_portions):
+        some_groups = cells.where(F.pmod(F.xxhash64(*_GROUP), F.lit(n_portions)) == portion)
+        points = _measured_against(materialize(points) if portion else points, some_groups, axes)
+
+    within_low, between_low, within_high, between_high = map(F.col, _BOUNDS)
     # Seen from outside, only a cell's spread across the line of sight lengthens the mean distance to its points.
     across = (len(axes) - 1) / len(axes)
-
-    def against(points: pd.DataFrame, summary: pd.DataFrame) -> np.ndarray:
-        labels, owner = np.unique(summary.label, return_inverse=True)
-        if len(labels) < 2:
-            return np.full(len(points), np.nan)
-        weights = np.eye(len(labels))[owner] * summary.n.to_numpy()[:, None]
-        places = summary[axes].to_numpy()
-        # |p - c|² = |p|² - 2 p·c + |c|², which makes the distances of a whole block one matrix product.
-        cell_terms = (places**2).sum(axis=1) + across * summary.variance.to_numpy()
-        factors = np.vstack([np.ones(len(places)), -2 * places.T, cell_terms])
-        terms = np.column_stack([(points[axes] ** 2).sum(axis=1), points[axes], np.ones(len(points))])
-        blocks = np.array_split(terms, len(points) // _POINTS_PER_BLOCK + 1)
-        distances = (np.sqrt(np.abs(block @ factors)) for block in blocks)
-        totals = np.vstack([block @ weights for block in distances])
-
-        sizes, own, row = weights.sum(axis=0), np.searchsorted(labels, points.label), np.arange(len(points))
-        within = totals[row, own] / np.maximum(sizes[own] - 1, 1)
-        totals[row, own] = np.inf
-        between = (totals / sizes).min(axis=1)
-        larger = np.maximum(within, between)
-        defined = (sizes[own] > 1) & (larger > _NO_DISTANCE)
-        return np.divide(between - within, larger, out=np.zeros(len(points)), where=defined)
-
-    @F.pandas_udf("double")
-    def silhouette(points: pd.DataFrame) -> pd.Series:
-        result = pd.Series(np.nan, index=points.index)
-        for labelling, part in points.groupby("labelling"):
-            result[part.index] = against(part, shared.value[labelling])
-        return result
-
-    return silhouette(F.struct(*_GROUP, *axes))
+    within = within_low + across * (within_high - within_low)
+    between = between_low + across * (between_high - between_low)
+    estimate = F.avg(_silhouette(within, between))
+    lowest, highest = F.avg(_silhouette(within_high, between_low)), F.avg(_silhouette(within_low, between_high))
+    max_error = F.greatest(estimate - lowest, highest - estimate).alias("max_error")
+    return points.groupBy(*_GROUP).agg(F.count("*").alias("n_points"), estimate.alias("silhouette"), max_error)
 
 
 def silhouettes(
-    points: DataFrame, columns: Sequence[str], labellings: Sequence[Column], max_cells: int = MAX_CELLS
+    points: DataFrame, columns: Sequence[str], labellings: Sequence[Column], tolerance: float = TOLERANCE
 ) -> DataFrame:
     """Per ``labelling`` (numbered from 0) and ``label``: ``n_points``, ``silhouette`` and ``overall_silhouette``.
 
-    All labellings share the same passes over the points. Both figures are null for a labelling with one label.
+    Both figures are within ``tolerance`` of the exact ones, and null for a labelling with one label. All labellings
+    share the same passes over the points.
     """
     labelled = materialize(points.select(F.posexplode(F.array(*labellings)).alias(*_GROUP), *columns))
-    silhouette = _point_silhouette(points.sparkSession, grid_cells(labelled, columns, _GROUP, max_cells), columns)
-    groups = (
-        use_all_cores(labelled)
-        .select(*_GROUP, silhouette.alias("silhouette"))
-        .groupBy(*_GROUP)
-        .agg(F.count("*").alias("n_points"), F.avg("silhouette").alias("silhouette"))
-    )
+    # The brackets are about a fifth of the squared step wide, so the first grid almost always suffices.
+    step = 2 * math.sqrt(tolerance)
+    groups = materialize(_bracketed_groups(labelled, list(columns), step))
+    while not groups.where(F.col("max_error") > tolerance).isEmpty():
+        step /= 2
+        groups = materialize(_bracketed_groups(labelled, list(columns), step))
     labelling = Window.partitionBy("labelling")
     overall = F.sum(F.col("silhouette") * F.col("n_points")).over(labelling) / F.sum("n_points").over(labelling)
-    return groups.withColumn("overall_silhouette", overall)
+    return groups.drop("max_error").withColumn("overall_silhouette", overall)
 
 
 def mean_silhouettes(points: DataFrame, columns: Sequence[str], labellings: Sequence[Column]) -> list[float | None]:
