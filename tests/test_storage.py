@@ -4,6 +4,7 @@ import pytest
 
 from tests.support import report_part
 from tillroll.errors import MissingInputError, SchemaError
+from tillroll.session import concurrently
 from tillroll.sources import scratch, tables
 from tillroll.sources.versions import new_version
 
@@ -58,3 +59,15 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark):
     shared = Path(spark.conf.get(scratch.CHECKPOINT_SETTING)).as_uri()
 
     assert all(file.startswith(shared) for file in scratch.materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_removes_the_tables_of_all_its_threads_and_no_others(spark):
+    def stored_file() -> Path:
+        return Path(scratch.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+
+    before = stored_file()
+    with scratch.scratch_scope(spark):
+        within = [stored_file(), *concurrently(spark, [stored_file])]
+        assert all(file.exists() for file in within)
+
+    assert before.exists() and stored_file().exists() and not any(file.exists() for file in within)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -53,11 +54,11 @@ def concurrently(
     """Submit independent Spark actions, up to ``at_once`` at a time, and return their results in order.
 
     One fold of a cross-validation or one section of a report rarely fills a cluster. The threads inherit the caller's
-    job group and tags, so cancelling the caller cancels them too.
+    scratch scope, job group and tags, so cancelling the caller cancels them too.
     """
     pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

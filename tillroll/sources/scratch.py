@@ -7,6 +7,9 @@ decides between a broadcast and a shuffle.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +19,7 @@ from tillroll.sources import files
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"tillroll-{uuid.uuid4().hex}"
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,7 +40,23 @@ def run_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the run folder that nothing else uses."""
-    return f"{run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's intermediate results in a new folder, and remove that when the block ends.
+
+    For a job or a stream's batch whose outputs are written by then; DataFrames built on those results stop working.
+    """
+    folder = scratch_path(spark, "scope")
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
