@@ -121,9 +121,11 @@ def exact_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float |
 
 
 def fill_with_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Turn the columns into doubles and replace each null by its column's median."""
-    medians = exact_medians(rows, columns)
-    return rows.withColumns({name: F.coalesce(F.col(name).cast("double"), double(medians[name])) for name in columns})
+    """Turn the columns into doubles and replace each null by its column's median, found only where one is needed."""
+    n_rows, *n_values = rows.agg(F.count("*"), *map(F.count, columns)).first()
+    medians = exact_medians(rows, [name for name, n in zip(columns, n_values) if n < n_rows])
+    numbers = {name: F.col(name).cast("double") for name in columns}
+    return rows.withColumns(numbers | {name: F.coalesce(numbers[name], double(medians[name])) for name in medians})
 
 
 def grouped_quantiles(value_counts: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.sources.scratch import materialize
 
+_SLICE_BITS = 15
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows, led by ``rank_no``. Each task keeps only its own best ``k``."""
@@ -39,7 +41,9 @@ def running_totals(
     """
     if slice_no is None:
         # Range bounds come from a sample, so they are fixed on disk before two branches of the plan rely on them.
-        sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("slice_no", F.spark_partition_id()))
+        # Each range is cut into many slices; a few large ones would collide when they are hashed to tasks again.
+        ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        sliced = materialize(ordered.withColumn("slice_no", F.shiftright(F.monotonically_increasing_id(), _SLICE_BITS)))
     else:
         sliced = rows.withColumn("slice_no", slice_no)
 
