@@ -11,6 +11,7 @@ from tillroll.jobs import ingest
 from tillroll.operators import cleaning
 from tillroll.sources.schemas import ORDER_LINES, RAW_LINES
 from tillroll.sources.tables import read_table
+from tillroll.streaming.orders import track_months
 
 
 @pytest.mark.parametrize(
@@ -95,6 +96,47 @@ def test_merging_the_same_export_again_changes_nothing(spark, tmp_path):
     assert_same_rows(twice.drop("merge_action"), once.drop("merge_action"))
 
 
+def test_a_small_export_rewrites_only_its_ranges_and_a_stop_changes_nothing(spark, tmp_path, monkeypatch):
+    history = write_parquet(tmp_path / "history.parquet", [order_line(row_id=no * 10**15) for no in range(100)])
+    merged = tmp_path / "merged"
+
+    def merge(source, *row_ids):
+        raw = write_parquet(tmp_path / f"{row_ids[0]}.parquet", [raw_line(row_id=no) for no in row_ids], RAW_LINES)
+        return ingest.merge_export(spark, raw, str(source), str(merged), rows_per_range=20)
+
+    merge(history, 5)
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr("tillroll.sources.files.write_json", lambda *_: 1 / 0)
+        merge(merged, 6)
+    actions = merge(merged, -7, 0, 2**63 - 1).groupBy("merge_action").count()
+
+    assert dict(actions.collect()) == {"kept": 100, "replaced": 1, "inserted": 2}
+    assert [len(list(merged.glob(f"{version}/range_no=*"))) for version in ("v000001", "v000003")] == [5, 2]
+    stored = read_table(spark, str(merged))
+    assert stored.schema == ORDER_LINES and stored.count() == stored.select("row_id").distinct().count() == 103
+    assert track_months(spark, str(merged), str(tmp_path / "months")).first().n_lines == 103
+
+
+def test_rejected_and_cleaned_rows_add_up_and_each_has_its_first_reason(spark):
+    odd = [
+        ("missing_order_date", {"order_date": None, "sales_price": None}),
+        ("invalid_order_date", {"order_date": ""}),
+        ("missing_price", {"sales_price": None, "profit": None}),
+        ("price_outlier", {"sales_price": -1000.0}),
+        ("missing_profit", {"profit": None}),
+        ("profit_outlier", {"profit": 99.0}),
+    ]
+    kept = [raw_line(row_id=100 + no, ship_date="never", sales_price=-10.0) for no in range(20)]
+    rows = [raw_line(row_id=no, **values) for no, (_, values) in enumerate(odd)]
+    raw = frame(spark, [*rows, *kept, rows[0], kept[0], kept[0]], RAW_LINES)
+
+    rejected = cleaning.rejected_lines(raw)
+
+    expected = [(no, reason) for no, (reason, _) in enumerate(odd)] + [(no, "duplicate") for no in (0, 100, 100)]
+    assert sorted(rejected.select("row_id", "reason").collect()) == sorted(expected)
+    assert "customer_name" not in rejected.columns and cleaning.clean(raw)[0].count() == len(kept)
+
+
 def test_merging_refuses_another_layout(spark):
     lines = frame(spark, [order_line()])
 

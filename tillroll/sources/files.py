@@ -22,6 +22,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def is_same(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings name the same file or folder."""
+    first, second = (system.makeQualified(location) for system, location in (locate(spark, path), locate(spark, other)))
+    return first.equals(second)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in ascending order."""
     file_system, location = locate(spark, pattern)

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.errors import MissingInputError, SchemaError
 from tillroll.sources import files, versions
+from tillroll.sources.ranges import RangedTable
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,7 +48,9 @@ def resolve_table(spark: SparkSession, path: str) -> str:
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """Read a published table or plain Parquet, and check that it has the ``required`` columns."""
-    rows = spark.read.parquet(resolve_table(spark, path))
+    folder = resolve_table(spark, path)
+    ranged = RangedTable.of_version(spark, folder)
+    rows = ranged.read() if ranged else spark.read.parquet(folder)
     rows = rows.toDF(*map(column_name, rows.columns))
     require_columns(rows, required, f"The table at {path}")
     return rows
