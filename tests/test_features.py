@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 
 import pytest
@@ -9,6 +10,7 @@ from tillroll.operators import features, lookups
 from tillroll.operators.encoding import Scaling
 from tillroll.operators.lookups import Lookup
 from tillroll.plans.features import augmented_lines
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import load
 
 
@@ -40,6 +42,36 @@ def test_hot_and_null_keys_do_not_meet_in_one_task(spark, plain_shuffles):
     assert max(per_task) < n / 5
 
 
+def even_numbers(spark, n):
+    """A lookup of the even numbers below ``n``, none of which is hot."""
+    return Lookup.of(spark.range(0, n, 2).withColumn("n_lines", F.lit(1)), F.col("id"), F.col("id"))
+
+
+def test_a_key_that_is_hot_only_among_the_rows_and_unknown_is_spread_too(spark, plain_shuffles, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100_000)
+    n, customer = 90_000, F.col("customer")
+    rows = spark.range(n, numPartitions=64).withColumn("customer", F.expr("if(id % 4 < 2, -1, id)"))
+
+    joined = even_numbers(spark, n).narrowed_to(rows, customer).attach(rows, customer, "found")
+
+    right = F.count_if(F.col("found").eqNullSafe(F.when(customer % 2 == 0, customer)))
+    per_task = [n_right for _, n_right in joined.groupBy(F.spark_partition_id()).agg(right).collect()]
+    assert "SortMergeJoin" in physical_plan(joined)
+    assert sum(per_task) == n and max(per_task) < n / 4
+
+
+def test_a_small_batch_reads_only_its_buckets_and_shuffles_no_entries(spark, plain_shuffles, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 100_000)
+    large, batch, plans = even_numbers(spark, 30_000).bucketed(), spark.range(6, 8), []
+    monkeypatch.setattr(lookups, "materialize", lambda rows: plans.append(physical_plan(rows)) or materialize(rows))
+
+    joined = large.narrowed_to(batch, F.col("id")).attach(batch, F.col("id"), "found")
+
+    assert large.n_buckets == 10 and sorted(joined.collect()) == [(6, 6), (7, None)]
+    assert re.search(r"BroadcastHashJoin .*LeftSemi(?s:(?!Exchange).)*PartitionFilters: \[[^\]]*bucket", plans[-1])
+    assert "Exchange hashpartitioning" not in physical_plan(joined)
+
+
 def test_large_lookups_give_the_same_features_as_broadcast_ones(spark, odd_data, plain_shuffles, monkeypatch):
     monkeypatch.setattr(lookups, "MAX_HOT_KEYS", 20)
     small = features.FeatureLookups.fit(load(spark, odd_data, "order_lines"))

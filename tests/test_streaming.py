@@ -78,7 +78,9 @@ def test_late_lines_are_booked_to_their_month(spark, odd_data, run_with_a_stop):
     assert_same_rows(table, run_sql("stream_monthly_trends", odd_data))
 
 
-def test_a_request_delivered_again_is_enriched_once(spark, odd_data, run_with_a_stop, tmp_path):
+@pytest.mark.parametrize("limit", [2**25, 3000], ids=["broadcast", "bucketed"])
+def test_a_request_delivered_again_is_enriched_once(spark, odd_data, run_with_a_stop, tmp_path, monkeypatch, limit):
+    monkeypatch.setattr("tillroll.operators.lookups.MAX_BROADCAST_BYTES", limit)
     lookups = str(tmp_path / "lookups")
     build_lookups(spark, table_path(odd_data, "order_lines"), lookups)
 
@@ -87,6 +89,14 @@ def test_a_request_delivered_again_is_enriched_once(spark, odd_data, run_with_a_
     assert_same_rows(table, run_sql("stream_live_features", odd_data))
 
 
+def test_an_empty_inbox_gives_an_empty_table(spark, odd_data, tmp_path):
+    inbox, lookups, table = (tmp_path / name for name in ("inbox", "lookups", "table"))
+    inbox.mkdir()
+    build_lookups(spark, table_path(odd_data, "order_lines"), str(lookups))
+
+    assert requests.enrich_deals(spark, str(inbox), str(lookups), str(table)).select("request_id").collect() == []
+
+
 def test_the_last_line_of_the_last_csv_file_wins(spark, tmp_path):
     inbox, table, quarantine = (tmp_path / name for name in ("inbox", "table", "quarantine"))
     start = partial(orders.upsert_export_files, spark, str(inbox), str(table), str(quarantine))
@@ -104,7 +114,7 @@ def test_the_last_line_of_the_last_csv_file_wins(spark, tmp_path):
 
     newest = sorted(start().select("row_id", "city", "n_versions").collect())
     assert newest == [(1, "First", 1), (2, "Third", 3), (3, None, 2)]
-    assert spark.read.parquet(str(quarantine)).collect() == [("b.csv", "broken", "bad_layout")]
+    assert spark.read.parquet(str(quarantine)).collect() == [(4, "b.csv", "broken", "bad_layout", 0)]
 
 
 def test_a_new_generation_folds_the_earlier_batches_in(spark, tmp_path):

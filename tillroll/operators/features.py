@@ -5,7 +5,7 @@ customer to one task, and shuffle the whole table once for each of the five keys
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -94,6 +94,7 @@ class FeatureLookups:
     statistics: DataFrame
     fallbacks: dict[str, float | None]
     sizes: dict[str, tuple[int, int]]
+    bucketed: dict[str, Lookup] = field(default_factory=dict)
 
     @classmethod
     def fit(cls, lines: DataFrame, features: Sequence[GroupFeature] = GROUP_FEATURES) -> "FeatureLookups":
@@ -127,11 +128,18 @@ class FeatureLookups:
         entries = known.select("lookup_key", F.struct("feature_value", "first_order_date"), "n_lines")
         return Lookup(entries.toDF("key", "value", "n_lines"), *self.sizes.get(name, (0, 0)))
 
-    def attach(self, lines: DataFrame) -> DataFrame:
+    def for_many_batches(self) -> "FeatureLookups":
+        """The same lookups, with the large ones stored so that a batch reads only the parts that hold its keys."""
+        return replace(self, bucketed={name: self._lookup(name).bucketed() for name in GROUP_FEATURE_NAMES})
+
+    def attach(self, lines: DataFrame, are_the_history: bool = False) -> DataFrame:
         """Add ``first_order_date`` and the engineered features; a null or unseen key gives null."""
+        given = lines
         # Customers come first: theirs is the lookup that may need a shuffle, and the rows are still narrow.
         for feature in (CUSTOMER_FEATURE, *CONTEXT_FEATURES):
-            lines = self._lookup(feature.name).attach(lines, F.col(feature.key).cast("string"), feature.name)
+            key = F.col(feature.key).cast("string")
+            lookup = self.bucketed.get(feature.name) or self._lookup(feature.name)
+            lines = (lookup if are_the_history else lookup.narrowed_to(given, key)).attach(lines, key, feature.name)
         first_order_date = F.col(f"{CUSTOMER_FEATURE.name}.first_order_date")
         return lines.withColumns(
             {
@@ -142,8 +150,8 @@ class FeatureLookups:
             }
         )
 
-    def live_features(self, requests: DataFrame) -> DataFrame:
-        """Add the engineered features to a batch or stream of deal requests, with fallbacks for unknown keys."""
+    def live_features(self, requests: DataFrame, *kept: str) -> DataFrame:
+        """The model inputs of deal requests, with fallbacks for unknown keys, and any further ``kept`` columns."""
         as_lines = requests.withColumns(
             {"order_date": F.to_date("requested_at"), "customer_id": F.nullif("customer_id", F.lit(NEW_CUSTOMER))}
         )
@@ -152,13 +160,13 @@ class FeatureLookups:
             self.attach(as_lines)
             .withColumns(completed)
             .fillna({"days_since_first_order": 0})
-            .select("request_id", "requested_at", *DEAL_TEXT, *DEAL_NUMBERS, *ENGINEERED_FEATURES)
+            .select("request_id", "requested_at", *DEAL_TEXT, *DEAL_NUMBERS, *ENGINEERED_FEATURES, *kept)
         )
 
 
 def with_features(lines: DataFrame) -> DataFrame:
     """Add the margin and the engineered features, computed over ``lines`` themselves."""
-    return FeatureLookups.fit(lines).attach(lines.withColumn("profit_margin", profit_margin()))
+    return FeatureLookups.fit(lines).attach(lines.withColumn("profit_margin", profit_margin()), are_the_history=True)
 
 
 def _training_lines(real: DataFrame, synthetic: DataFrame) -> DataFrame:

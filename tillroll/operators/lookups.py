@@ -1,12 +1,13 @@
 """Left joins to lookup tables that may be tiny or huge, for rows of which one key may hold a large share."""
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import sum_or_zero, text_columns
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, scratch_path
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 MAX_HOT_KEYS = 10_000
@@ -24,13 +25,21 @@ def size_measures(table: DataFrame) -> list[Column]:
     return [sum_or_zero(n_bytes).alias("n_bytes"), sum_or_zero("n_lines").alias("n_lines")]
 
 
+def _bucket(n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64("key"), F.lit(n_buckets)).cast("int")
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """``entries`` has one row per ``key``, with its ``value`` and the ``n_lines`` of the history that had the key."""
+    """``entries`` has one row per ``key``, with its ``value`` and the ``n_lines`` that had the key.
+
+    Those counts tell which keys are hot. For other rows than the counted ones, use the lookup ``narrowed_to`` them.
+    """
 
     entries: DataFrame
     n_bytes: int
     n_lines: int
+    n_buckets: int = 0
 
     @classmethod
     def of(cls, table: DataFrame, key: Column, value: Column) -> "Lookup":
@@ -43,14 +52,44 @@ class Lookup:
         """Store and measure rows of ``key`` and ``n_lines``, to test other rows for their keys."""
         return cls.of(materialize(counted), F.col(key), F.lit(True))
 
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= MAX_BROADCAST_BYTES
+
+    def bucketed(self) -> "Lookup":
+        """A large lookup stored by the hash of its keys, so that each of many small batches reads only its buckets."""
+        if self.is_small:
+            return self
+        spark, n_buckets = self.entries.sparkSession, math.ceil(self.n_bytes / MAX_BROADCAST_BYTES)
+        entries, path = self.entries.withColumn("bucket", _bucket(n_buckets)), scratch_path(spark, "lookup")
+        entries.repartition("bucket").write.partitionBy("bucket").parquet(path)
+        return replace(self, entries=spark.read.schema(entries.schema).parquet(path), n_buckets=n_buckets)
+
+    def narrowed_to(self, rows: DataFrame, *keys: Column) -> "Lookup":
+        """A large lookup cut down to the ``keys`` of a batch of rows, with their counts there, unknown keys included.
+
+        Few keys are broadcast to the entries, which are then not shuffled.
+        """
+        if self.is_small:
+            return self
+        wanted = Lookup.of_keys(lines_per_key(rows.select(F.explode(F.array(*keys)).alias("key")), "key"), "key")
+        counts, entries = wanted.entries.drop("value"), self.entries
+        if self.n_buckets:
+            buckets = [bucket for (bucket,) in counts.select(_bucket(self.n_buckets)).distinct().collect()]
+            entries = entries.where(F.col("bucket").isin(buckets))
+        found = entries.select("key", "value").join(F.broadcast(counts) if wanted.is_small else counts, "key", "semi")
+        table = materialize(counts.join(found, "key", "left"))
+        as_text = table.withColumn("value", F.col("value").cast("string"))
+        return Lookup(table, *as_text.agg(*size_measures(as_text)).first())
+
     def known(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` has an entry."""
         return self.attach(rows, F.col(key), "entry").dropna(subset=["entry"]).drop("entry")
 
     def attach(self, rows: DataFrame, key: Column, name: str) -> DataFrame:
-        """Add the value of ``key`` as the column ``name``; null for a null or unknown key. Works on streams too."""
+        """Add the value of ``key`` as the column ``name``; null for a null or unknown key."""
         keyed = rows.withColumn("key", key)
-        if self.n_bytes <= MAX_BROADCAST_BYTES:
+        if self.is_small:
             joined = keyed.join(F.broadcast(self.entries.select("key", "value")), "key", "left")
         else:
             joined = self._join_around_hot_keys(keyed)
@@ -63,12 +102,12 @@ class Lookup:
         no entry, and spread over the shuffle instead of meeting in one task.
         """
         is_hot = F.col("n_lines") > self.n_lines / MAX_HOT_KEYS
-        hot = self.entries.where(is_hot).select("key", F.col("value").alias("hot_value"))
+        hot = self.entries.where(is_hot).select("key", F.struct("value").alias("hot"))
         cold = self.entries.where(~is_hot).select("key", F.hash("key").alias("route"), "value")
-        answered = F.col("key").isNull() | F.col("hot_value").isNotNull()
+        answered = F.col("key").isNull() | F.col("hot").isNotNull()
         return (
             keyed.join(F.broadcast(hot), "key", "left")
             .withColumn("route", F.when(answered, F.spark_partition_id()).otherwise(F.hash("key")))
             .join(cold, ["key", "route"], "left")
-            .withColumn("value", F.coalesce("hot_value", "value"))
+            .withColumn("value", F.coalesce("hot.value", "value"))
         )

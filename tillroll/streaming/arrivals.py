@@ -1,16 +1,20 @@
 """Reading arriving files, and running streams into tables exactly once."""
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillroll.sources import files
+from tillroll.sources.ranges import RangedTable
+from tillroll.sources.scratch import materialize, scratch_scope
 from tillroll.sources.tables import resolve_table
 
 # Readers of a table skip folders whose name starts with an underscore.
@@ -27,7 +31,9 @@ class Pace:
     def read(self, spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         """The Parquet files that arrive in the folder ``path``, or the one file there, under a declared schema."""
         path = resolve_table(spark, path)
-        if files.is_file(spark, path):
+        if ranged := RangedTable.of_version(spark, path):
+            path = f"{ranged.path}/{{{','.join(part.folder for part in ranged.ranges if part.folder)}}}"
+        elif files.is_file(spark, path):
             # A file stream wants a folder or a pattern, so a lone file is named by a pattern that matches it alone.
             path = re.sub(r"(.)$", r"[\1]", path)
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch).parquet(path)
@@ -36,40 +42,66 @@ class Pace:
         """The lines of the text files that arrive in ``folder``."""
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch).text(resolve_table(spark, folder))
 
-    def run(self, *writers: DataStreamWriter) -> None:
-        """Run the streams until all have ended. If one fails, the others are stopped and its error is raised."""
+    def run(self, writer: DataStreamWriter) -> None:
+        """Run a stream until it ends; an interrupt stops it."""
         trigger = {"processingTime": f"{self.every_seconds} seconds"} if self.every_seconds else {"availableNow": True}
-        running = []
+        query = writer.trigger(**trigger).start()
         try:
-            for writer in writers:
-                running.append(writer.trigger(**trigger).start())
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in running:
-                query.stop()
+            query.stop()
 
 
 def first_arrivals(stream: DataFrame, *key: str) -> DataFrame:
     """The first row of every ``key``, however late its repeats come.
 
     A stream's ``dropDuplicates`` has no map-side step, so all copies of a row would travel to one task. Copies within
-    one Arrow batch are therefore dropped before the shuffle.
+    one Arrow batch are therefore dropped before the shuffle; only the keys go to Python for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas(types_mapper=pd.ArrowDtype).duplicated().to_numpy())
+    @F.arrow_udf("boolean")
+    def is_repeat(keys: pa.Array) -> pa.Array:
+        return pa.array(pa.Table.from_struct_array(keys).to_pandas(types_mapper=pd.ArrowDtype).duplicated().to_numpy())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
-
-
-def appending(stream: DataFrame, path: str) -> DataStreamWriter:
-    """A writer that appends to the Parquet table at ``path``. Its commit log hides unfinished batches from readers."""
-    return stream.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/{CHECKPOINT_FOLDER}")
+    return stream.where(~is_repeat.asNondeterministic()(F.struct(*key))).dropDuplicates(list(key))
 
 
 def append_all(stream: DataFrame, path: str, pace: Pace) -> DataFrame:
-    """Append the stream to the table at ``path``, and return the table once the stream has ended."""
-    pace.run(appending(stream, path))
+    """Append the stream to the Parquet table at ``path``, and return the table once the stream has ended.
+
+    The sink's commit log hides unfinished batches from readers.
+    """
+    pace.run(stream.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}/{CHECKPOINT_FOLDER}"))
     return stream.sparkSession.read.schema(stream.schema).parquet(path)
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add the rows to the Parquet table at ``path`` as the partition ``batch``, unless a replayed batch already has.
+
+    They are written into a hidden folder, which one rename then shows to readers.
+    """
+    file_system, partition = files.locate(rows.sparkSession, f"{path}/batch={batch_id}")
+    if not file_system.exists(partition):
+        draft = f"{path}/_draft-{uuid.uuid4().hex}"
+        rows.write.parquet(draft)
+        if not file_system.rename(files.locate(rows.sparkSession, draft)[1], partition):
+            raise OSError(f"Could not add batch {batch_id} to {path}.")
+
+
+def batch_writer(stream: DataFrame, path: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """A writer that hands each batch and its number to ``write``, and then frees the batch's intermediate tables."""
+
+    def write_in_scope(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            write(batch, batch_id)
+
+    return stream.writeStream.foreachBatch(write_in_scope).option("checkpointLocation", f"{path}/{CHECKPOINT_FOLDER}")
+
+
+def append_answers(stream: DataFrame, answer: Callable[[DataFrame], DataFrame], path: str, pace: Pace) -> DataFrame:
+    """Append the ``answer`` to each stored batch to the table at ``path``; return that once the stream has ended."""
+    spark = stream.sparkSession
+    pace.run(batch_writer(stream, path, lambda batch, number: append_batch(answer(materialize(batch)), path, number)))
+    if files.matching(spark, f"{path}/batch=*"):
+        return spark.read.parquet(path).drop("batch")
+    return answer(spark.createDataFrame([], stream.schema))

@@ -3,15 +3,18 @@
 None of them has a watermark: an order line is booked however late it comes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.hashing import fingerprint
 from tillroll.operators.cleaning import PERSONAL_COLUMNS, CleaningLimits, CleaningRules, repair_fields
 from tillroll.sources import exports
 from tillroll.sources.schemas import EXPORT_LINES, ORDER_LINES, RAW_LINES
 from tillroll.sources.tables import read_table
-from tillroll.streaming.arrivals import Pace, append_all, appending, first_arrivals
+from tillroll.streaming.arrivals import Pace, append_all, append_batch, batch_writer, first_arrivals
 from tillroll.streaming.upserts import UpsertTable
 
 _LINE_IDS_PER_BATCH = 10**12
@@ -58,33 +61,43 @@ def month_table(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, combine, batches_per_generation=1)
 
 
-def _line_versions(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("status") == exports.OK).select(*RAW_LINES.names, "line_id", _count(1, "n_versions"))
+def _upsert_lines(
+    lines: DataFrame, parse: Callable[[DataFrame, int], DataFrame], table_path: str, quarantine_path: str, pace: Pace
+) -> DataFrame:
+    """Parse each batch once, for both the table and the quarantine."""
+    table = export_table(lines.sparkSession, table_path)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        parsed = parse(batch, batch_id)
+        append_batch(exports.malformed_lines(parsed), quarantine_path, batch_id)
+        well_formed = parsed.where(F.col("status") == exports.OK)
+        table.upsert(well_formed.select(*RAW_LINES.names, "line_id", _count(1, "n_versions")), batch_id)
+
+    pace.run(batch_writer(lines, table_path, write))
+    return table.read(StructType(list(RAW_LINES)).add("line_id", "long").add("n_versions", "long"))
 
 
 def upsert_exports(
     spark: SparkSession, lines_path: str, table_path: str, quarantine_path: str, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the newest version of each order line as numbered export lines arrive, and quarantine malformed ones."""
-    parsed = exports.parse_numbered_lines(pace.read(spark, lines_path, EXPORT_LINES))
-    changes, table = _line_versions(parsed), export_table(spark, table_path)
-    pace.run(table.writer(changes), appending(exports.malformed_lines(parsed), quarantine_path))
-    return table.read(changes.schema)
+
+    def parse(batch: DataFrame, _: int) -> DataFrame:
+        return exports.stored_lines(exports.parse_numbered_lines(batch))
+
+    return _upsert_lines(pace.read(spark, lines_path, EXPORT_LINES), parse, table_path, quarantine_path, pace)
 
 
 def upsert_export_files(
     spark: SparkSession, csv_folder: str, table_path: str, quarantine_path: str, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the newest version of each order line as CSV files arrive; their lines are numbered in order of arrival."""
-    lines = exports.data_lines(pace.read_text(spark, csv_folder))
-    parsed = exports.parse_lines(lines.select("file_name", "line_text"))
 
-    def changes(batch: DataFrame, batch_id: int) -> DataFrame:
-        return _line_versions(exports.parse_lines(exports.with_line_ids(batch, batch_id * _LINE_IDS_PER_BATCH)))
+    def parse(batch: DataFrame, batch_id: int) -> DataFrame:
+        return exports.parse_file_lines(batch, first_id=batch_id * _LINE_IDS_PER_BATCH)
 
-    table = export_table(spark, table_path)
-    pace.run(table.writer(lines, changes), appending(exports.malformed_lines(parsed), quarantine_path))
-    return table.read(_line_versions(parsed.select("*", _count(0, "line_id"))).schema)
+    lines = exports.lines_with_origin(pace.read_text(spark, csv_folder))
+    return _upsert_lines(lines, parse, table_path, quarantine_path, pace)
 
 
 def clean_lines(

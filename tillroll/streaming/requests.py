@@ -1,7 +1,8 @@
 """Streams that answer deal and product-pair requests as they arrive, with the same code as the batch jobs.
 
 Models and lookups are loaded once, from versions that never change, so they stay the same while a stream runs. Every
-request id is remembered, so a repeated delivery is answered once however late it comes.
+request id is remembered, so a repeated delivery is answered once however late it comes. A batch reads only
+those parts of a large lookup that hold its keys, and shuffles none of the rest.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tillroll.operators.features import ENGINEERED_FEATURES
 from tillroll.operators.products import catalogue
 from tillroll.sources.schemas import DEAL_REQUESTS, PAIR_REQUESTS
 from tillroll.sources.tables import read_table
-from tillroll.streaming.arrivals import Pace, append_all, first_arrivals
+from tillroll.streaming.arrivals import Pace, append_answers, first_arrivals
 
 
 def _first_deliveries(spark: SparkSession, path: str, schema: StructType, pace: Pace) -> DataFrame:
@@ -26,18 +27,24 @@ def enrich_deals(
     spark: SparkSession, requests_path: str, lookups_path: str, table_path: str, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Add the history features to deal requests as they arrive."""
-    lookups = load_lookups(spark, lookups_path)
-    deals = lookups.live_features(_first_deliveries(spark, requests_path, DEAL_REQUESTS, pace))
-    return append_all(deals.select("request_id", *ENGINEERED_FEATURES), table_path, pace)
+    lookups = load_lookups(spark, lookups_path).for_many_batches()
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        return lookups.live_features(batch).select("request_id", *ENGINEERED_FEATURES)
+
+    return append_answers(_first_deliveries(spark, requests_path, DEAL_REQUESTS, pace), enrich, table_path, pace)
 
 
 def score_deals(
     spark: SparkSession, requests_path: str, lookups_path: str, model_path: str, table_path: str, *, pace: Pace = Pace()
 ) -> DataFrame:
     """Score deal requests for profitability and expected profit as they arrive."""
-    lookups, engine = load_lookups(spark, lookups_path), load_engine(spark, model_path)
-    deals = lookups.live_features(_first_deliveries(spark, requests_path, DEAL_REQUESTS, pace))
-    return append_all(engine.score(deals).select("request_id", "requested_at", *SCORE_COLUMNS), table_path, pace)
+    lookups, engine = load_lookups(spark, lookups_path).for_many_batches(), load_engine(spark, model_path)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return engine.score(lookups.live_features(batch)).select("request_id", "requested_at", *SCORE_COLUMNS)
+
+    return append_answers(_first_deliveries(spark, requests_path, DEAL_REQUESTS, pace), score, table_path, pace)
 
 
 def score_product_pairs(
@@ -53,4 +60,4 @@ def score_product_pairs(
     model, products = load_copurchase_model(spark, model_path)
     known = catalogue(products, read_table(spark, new_products_path))
     requests = _first_deliveries(spark, requests_path, PAIR_REQUESTS, pace)
-    return append_all(score_pairs(model, requests, known), table_path, pace)
+    return append_answers(requests, lambda batch: score_pairs(model, batch, known), table_path, pace)

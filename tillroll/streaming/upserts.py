@@ -11,7 +11,7 @@ from tillroll.errors import MissingInputError
 from tillroll.sources import files
 from tillroll.sources.tables import small_frame, write_table
 from tillroll.sources.versions import current_version
-from tillroll.streaming.arrivals import CHECKPOINT_FOLDER
+from tillroll.streaming.arrivals import batch_writer
 
 
 @dataclass(frozen=True)
@@ -43,12 +43,9 @@ class UpsertTable:
             changes = changes.unionByName(changes.sparkSession.read.parquet(*earlier))
         write_table(self.merge(changes), f"{self._generation_path(generation)}/batch-{batch_id:012d}")
 
-    def writer(
-        self, stream: DataFrame, changes: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch
-    ) -> DataStreamWriter:
-        """A writer that upserts each batch of ``stream``, or the ``changes`` that follow from it and its number."""
-        writer = stream.writeStream.foreachBatch(lambda batch, number: self.upsert(changes(batch, number), number))
-        return writer.option("checkpointLocation", f"{self.path}/{CHECKPOINT_FOLDER}")
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """A writer that upserts each batch of ``stream``."""
+        return batch_writer(stream, self.path, self.upsert)
 
     def read(self, schema_if_empty: StructType | None = None) -> DataFrame:
         """The table as of its last finished batch."""
