@@ -105,6 +105,11 @@ class Baskets:
             pairs = pairs.union(_pairs_across_blocks(self._blocks))
         return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("n_both"))
 
+    def directed_pairs(self) -> DataFrame:
+        """``n_both`` for each ``item`` and each ``companion`` that shares an order with it."""
+        a, b = F.col("item_a"), F.col("item_b")
+        return self.pair_counts().select(F.stack(F.lit(2), a, b, b, a).alias("item", "companion"), "n_both")
+
     def top_pairs(self, k: int = 20) -> DataFrame:
         pairs = self.pair_counts().withColumnRenamed("n_both", "n_orders")
         return top_rows(pairs, [F.desc("n_orders"), "item_a", "item_b"], k)
@@ -137,12 +142,10 @@ class Baskets:
 
     def top_companions(self, k: int = 5) -> DataFrame:
         """Each item's ``k`` most frequent companions, with the confidence and lift of offering them."""
-        a, b = F.col("item_a"), F.col("item_b")
-        directed = self.pair_counts().select(F.stack(F.lit(2), a, b, b, a).alias("item", "companion"), "n_both")
         counts = self.item_counts()
         confidence = F.col("n_both") / F.col("n_orders")
         return (
-            top_per_group(directed, ["item"], [F.desc("n_both"), "companion"], k)
+            top_per_group(self.directed_pairs(), ["item"], [F.desc("n_both"), "companion"], k)
             .join(counts, "item")
             .join(counts.toDF("companion", "n_companion"), "companion")
             .select(
