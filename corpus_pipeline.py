@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import packing, quality, secrets, simhash
 from tillroll.llm.language import LanguageModel
-from tillroll.llm.queries import piece_records, training_tokenizer
+from tillroll.llm.queries import piece_records, stored_table, training_tokenizer
 from tillroll.session import use_all_cores
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import load
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = load(spark, sf_dir, "documents")
+    docs = stored_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs

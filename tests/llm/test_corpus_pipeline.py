@@ -1,9 +1,11 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.support import documents, library_ids, odd_documents, packed, prose, stored_texts
-from tillroll.llm.queries import training_tokenizer
+from tillroll.llm.queries import stored_table, training_tokenizer
 from tillroll.sources.scratch import materialize
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -49,9 +51,11 @@ def test_no_documents_give_no_rows(spark):
     assert not any(stage_results(spark, []).values())
 
 
-def test_the_whole_run_keeps_most_documents_and_no_copies(spark, small_data):
-    texts = stored_texts(small_data)
+def test_the_whole_run_keeps_most_documents_and_no_copies(spark, small_data, tmp_path):
+    texts, docs = stored_texts(small_data), stored_table(spark, small_data, "documents")
+    extras = {name: F.lit("extra") for name in ("_text", "doc id", "a.b", "`")}
+    docs.withColumns(extras).write.parquet(str(tmp_path / "documents.parquet"))
 
-    kept = {piece.doc_id for piece in corpus_pipeline.run(spark, small_data).collect()}
+    kept = {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()}
 
     assert 0.6 * len(texts) < len({texts[doc_id] for doc_id in kept}) == len(kept) < len(set(texts.values()))

@@ -13,7 +13,7 @@ from tillroll.llm.language import LanguageModel
 from tillroll.llm.tokens import DocumentTokenizer, token_count, vocabulary_path
 from tillroll.session import use_all_cores
 from tillroll.sources.scratch import scratch_path
-from tillroll.sources.tables import load, small_frame
+from tillroll.sources.tables import resolve_table, small_frame, table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -34,8 +34,13 @@ def training_tokenizer() -> DocumentTokenizer:
     return DocumentTokenizer(vocabulary_path(TOKENIZER_FILE), END_ID)
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the folder with its headings as they are, so that an extra ``_text`` cannot turn into ``text``."""
+    return spark.read.parquet(resolve_table(spark, table_path(data_dir, name)))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return use_all_cores(stored_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page as it reads back from web archives: its payload's size and digest, and the page that it repeats."""
-    written = archives.write_archives(load(spark, data_dir, "pages"), scratch_path(spark, "archives"))
+    written = archives.write_archives(stored_table(spark, data_dir, "pages"), scratch_path(spark, "archives"))
     records = archives.read_records(archives.read_index(written))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
@@ -65,7 +70,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's host and path, the longest of the ``SITE_RULES`` that fits, and the verdict; no rule allows."""
     rules = small_frame(spark, SITE_RULES, "host string, path string, verdict string")
-    return urls.judge_urls(load(spark, data_dir, "pages"), rules)
+    return urls.judge_urls(stored_table(spark, data_dir, "pages"), rules)
 
 
 def piece_records(pieces: DataFrame) -> DataFrame:
@@ -82,7 +87,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as it reads back from token files: its start in the stream, its length and its checksum."""
     folder = scratch_path(spark, "tokens")
-    token_files.write_token_files(load(spark, data_dir, "documents"), training_tokenizer(), folder)
+    token_files.write_token_files(stored_table(spark, data_dir, "documents"), training_tokenizer(), folder)
     return token_files.read_token_files(spark, folder).select(
         "doc_id", "start", token_count("token_ids").alias("n_tokens"), F.crc32("token_ids").alias("ids_crc32")
     )
@@ -91,7 +96,7 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language by a model that has not seen the third of them marked ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD
-    model = LanguageModel.fit(load(spark, data_dir, "documents").where(~held_out))
+    model = LanguageModel.fit(stored_table(spark, data_dir, "documents").where(~held_out))
     predicted = model.predict(_texts(spark, data_dir))
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "margin")
 
