@@ -10,6 +10,7 @@ from tillroll.models import explain
 from tillroll.models.contributions import with_contributions
 from tillroll.models.profit import (
     LOG_PROFIT,
+    MIN_FORECAST_PROFIT,
     PARALLEL_FITS,
     SCORE_COLUMNS,
     EngineSettings,
@@ -19,14 +20,16 @@ from tillroll.models.profit import (
     forecast_examples,
     profitability_examples,
 )
+from tillroll.operators.cleaning import clean
 from tillroll.operators.encoding import DealEncoding
 from tillroll.operators.features import FeatureLookups, master_features
-from tillroll.operators.metrics import accuracy, r_squared
+from tillroll.operators.metrics import accuracy, r_squared, regression_report, roc_auc
 from tillroll.operators.products import product_features
 from tillroll.session import concurrently, use_all_cores
-from tillroll.sources import files
+from tillroll.sources import exports, files
 from tillroll.sources.schemas import DEAL_REQUESTS
-from tillroll.sources.tables import read_order_lines, read_table, write_csv_report, write_table
+from tillroll.sources.scratch import scratch_scope
+from tillroll.sources.tables import computed_summary, read_order_lines, read_table, write_csv_report, write_table
 from tillroll.sources.versions import new_version, require_version
 
 log = logging.getLogger(__name__)
@@ -114,7 +117,47 @@ def score_deals(
     """Tell for each planned deal whether it will be profitable, how sure that is, and the expected profit."""
     requests = read_table(spark, requests_path, DEAL_REQUESTS.names).distinct()
     lookups, engine = load_lookups(spark, lookups_path), load_engine(spark, model_path)
-    return write_table(engine.score(lookups.live_features(requests)).select("request_id", *SCORE_COLUMNS), output_path)
+    with scratch_scope(spark):
+        scored = engine.score(lookups.live_features(requests))
+        return write_table(scored.select("request_id", *SCORE_COLUMNS), output_path)
+
+
+def _scores_per_period(answers: DataFrame) -> DataFrame:
+    periods = F.array(F.date_format("order_date", "yyyy-MM"), F.lit("all"))
+    lines = answers.withColumn("period", F.explode(periods))
+    classified = profitability_examples(lines).withColumns(
+        {"probability": F.col("p_profitable"), "prediction": (F.col("p_profitable") > 0.5).cast("int")}
+    )
+    counts = classified.groupBy("period").agg(
+        F.count("*").alias("n_lines"),
+        F.sum("label").alias("n_profitable"),
+        F.count_if(F.col("total_profit") > MIN_FORECAST_PROFIT).alias("n_forecast"),
+        accuracy().alias("accuracy"),
+    )
+    errors = regression_report(forecast_examples(lines).withColumnRenamed("log_forecast", "prediction"), ["period"])
+    joined = counts.join(roc_auc(classified, ["period"]), "period").join(errors, "period", "left")
+    return joined.select(*counts.columns, "auc", "rmse", "r2")
+
+
+def backtest_engine(
+    spark: SparkSession, raw_path: str, history_path: str, lookups_path: str, model_path: str, report_path: str
+) -> DataFrame:
+    """Hold the saved deal models against the real outcomes of a new export, month by month and over all of it.
+
+    Only lines that the history lacks count, and they get their inputs as planned deals would. Nothing is trained.
+    """
+    lookups, engine = load_lookups(spark, lookups_path), load_engine(spark, model_path)
+    known_ids = read_table(spark, history_path, ["row_id"]).select("row_id").distinct()
+    with scratch_scope(spark), new_version(spark, report_path) as folder:
+        cleaned, _ = clean(exports.read_raw_lines(spark, raw_path))
+        as_requests = {"row_id": "request_id", "order_date": "requested_at"}
+        requests = cleaned.join(known_ids, "row_id", "anti").withColumnsRenamed(as_requests)
+        answers = engine.predict(lookups.live_features(requests, "total_profit"))
+        identity = (F.col(request_name).alias(name) for name, request_name in as_requests.items())
+        answers.select(*identity, "total_profit", "p_profitable", "log_forecast").write.parquet(f"{folder}/lines")
+        scores = computed_summary(_scores_per_period(spark.read.parquet(f"{folder}/lines")))
+        write_csv_report(scores, f"{folder}/periods", "period")
+    return scores
 
 
 def explain_forecasts(
@@ -135,5 +178,14 @@ def explain_forecasts(
         gains = explain.ranking(spark, explain.split_importance(forecaster))
         write_csv_report(ranking, f"{folder}/ranking", "rank_no")
         write_csv_report(gains, f"{folder}/split_gains", "rank_no")
-        write_csv_report(explain.input_effects(stored, LOG_PROFIT), f"{folder}/effects")
+        explain.input_effects(stored, LOG_PROFIT).write.parquet(f"{folder}/effects")
     return stored.drop(*LOG_PROFIT.inputs)
+
+
+def input_effects(
+    spark: SparkSession, real_path: str, synthetic_path: str, model_path: str, report_path: str
+) -> DataFrame:
+    """Explain the saved forecaster, and tell which way and how far each level or range of each input pushes it."""
+    with scratch_scope(spark):
+        explain_forecasts(spark, real_path, synthetic_path, model_path, report_path)
+    return spark.read.parquet(f"{require_version(spark, report_path, 'explanation')}/effects")
