@@ -177,6 +177,43 @@ def test_after_an_export_new_and_moved_customers_get_their_nearest_saved_centre(
     assert (after.segment_no != after.previous_segment_no)[known].any()
 
 
+def three_kinds_of_customer(**spending: float) -> list[dict]:
+    """Two customers who spend much, three who spend some and five who spend little, with the given changes."""
+    amounts = dict(zip("abcdefghij", [1000.0] * 2 + [500.0] * 3 + [10.0] * 5)) | spending
+    return [order_line(customer_id=name, total_sales=amount) for name, amount in amounts.items() if amount]
+
+
+def test_moves_between_saved_segments_are_counted_by_rank(spark, tmp_path):
+    before = write_parquet(tmp_path / "before.parquet", three_kinds_of_customer())
+    after = write_parquet(tmp_path / "after.parquet", three_kinds_of_customer(c=990.0, j=0.0, new=480.0, newer=5.0))
+    segments.fit_segments(spark, before, str(tmp_path / "model"), starts=2)
+
+    moves = segments.segment_moves(spark, after, str(tmp_path / "model")).collect()
+
+    assert len(moves) == 15 and {move[4:] for move in moves} == {(10, 11, 9)}
+    assert {move[:2]: move[2:4] for move in moves if move.n_customers} == {
+        (0, 2): (1, 1 / 2),
+        (0, 3): (1, 1 / 2),
+        (1, 1): (2, 1.0),
+        (2, 1): (1, 1 / 3),
+        (2, 2): (2, 2 / 3),
+        (3, 0): (1, 1 / 5),
+        (3, 3): (4, 4 / 5),
+    }
+
+
+def test_the_learned_groupings_are_profiled_side_by_side(spark, tmp_path):
+    history = write_parquet(tmp_path / "lines.parquet", three_kinds_of_customer())
+
+    profiles = segments.cluster_profiles(spark, history, str(tmp_path / "report"), starts=2)
+
+    found = {row[:2]: row[2:] for row in profiles.collect()}
+    clusters = {1: (2, 10, 0.2, 1, 1, 1000), 2: (3, 10, 0.3, 1, 1, 500), 3: (5, 10, 0.5, 1, 1, 10)}
+    tiers = {("tier", 1): clusters[1], ("tier", 2): (8, 10, 0.8, 1, 1, 1550 / 8)}
+    assert found == {(method, rank): row for method in ("kmeans", "code") for rank, row in clusters.items()} | tiers
+    assert report_part(tmp_path / "report").mean_monetary.iloc[-1] == 193.8
+
+
 def test_the_encoder_is_the_best_linear_one_and_survives_saving(spark, history, tmp_path):
     result = segments.train_customer_encoder(spark, history, str(tmp_path)).orderBy("customer_id")
     reloaded = CustomerEncoder.load(spark, str(newest_version(tmp_path))).encode(result.select(*RFM))

@@ -12,7 +12,8 @@ from tillroll.operators import customers
 from tillroll.plans.prepared import history_path
 from tillroll.session import concurrently
 from tillroll.sources.scratch import scratch_path
-from tillroll.sources.tables import load, table_path
+from tillroll.sources.tables import load, small_frame, table_path
+from tillroll.sources.versions import current_version
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +60,31 @@ def kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.fit_segments(spark, history_path(data_dir), scratch_path(spark, "segments"))
 
 
-def assign_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Old and new customers in the saved segments after the export is merged, with the segment they had before."""
+def _merged_and_segmented(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    """The paths of the history with the export merged in, and of the segments fitted without it."""
     history, raw = history_path(data_dir), table_path(data_dir, "raw_order_lines")
     model, merged = scratch_path(spark, "segments"), scratch_path(spark, "merged")
     fit_segments = partial(segments.fit_segments, spark, history, model)
     concurrently(spark, [fit_segments, partial(ingest.merge_export, spark, raw, history, merged)])
-    return segments.assign_segments(spark, merged, model, scratch_path(spark, "assigned"))
+    return merged, model
+
+
+def assign_saved_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Old and new customers in the saved segments after the export is merged, with the segment they had before."""
+    return segments.assign_segments(spark, *_merged_and_segmented(spark, data_dir), scratch_path(spark, "assigned"))
+
+
+def segment_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers the export moves from each saved segment to each other one, newcomers included."""
+    merged, model = _merged_and_segmented(spark, data_dir)
+    if not current_version(spark, model):
+        return small_frame(spark, [], segments.MOVE_COLUMNS)
+    return segments.segment_moves(spark, merged, model)
+
+
+def learned_cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size and mean recency, frequency and monetary value of each group of the three learned groupings."""
+    return segments.cluster_profiles(spark, history_path(data_dir), scratch_path(spark, "report"))
 
 
 def train_customer_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
