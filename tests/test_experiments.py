@@ -1,4 +1,4 @@
-"""Model comparisons and gates, run with small candidates whose order of merit is known."""
+"""Model comparisons and gates with their real candidates, on tables large enough for their quality bars."""
 
 import numpy as np
 import pytest
@@ -11,8 +11,8 @@ from tillroll.plans.prepared import training_paths
 from tillroll.sources.tables import load, table_path, write_table
 
 STUMP = BoostedTrees(rounds=1, depth=1, rate=0.5)
-TREES = BoostedTrees(rounds=4, depth=4, rate=0.5)
-CANDIDATES = {"stump": STUMP, "trees": TREES}
+CLASSIFIERS = {"logistic_regression", "random_forest", "boosted_trees"}
+REGRESSORS = {"lasso", "random_forest", "boosted_trees"}
 
 
 @pytest.fixture(scope="module")
@@ -33,11 +33,11 @@ def winner(board, folds):
 def test_an_accurate_classifier_is_released(spark, history, tmp_path):
     model, report = tmp_path / "model", tmp_path / "report"
 
-    answers = to_pandas(experiments.gated_profitability_model(spark, history, str(model), str(report), learner=STUMP))
+    answers = to_pandas(experiments.gated_profitability_model(spark, history, str(model), str(report)))
 
     held_out = answers[answers.split == "test"]
     accuracy = (held_out.predicted_class == held_out.is_profitable).mean()
-    assert answers.test_accuracy.unique() == pytest.approx([accuracy])
+    assert answers.test_accuracy.unique() == pytest.approx([accuracy]) and accuracy >= 0.88
     assert answers.released.all() and newest_version(model)
     assert report_part(report, "classes").n_actual.sum() == len(held_out)
 
@@ -52,12 +52,12 @@ def test_a_classifier_of_noise_is_not_released(spark, small_data, tmp_path):
 
 
 def test_the_classifier_bakeoff_saves_every_kind(spark, medium_data, tmp_path):
-    board = experiments.profitability_bakeoff(spark, *training_paths(medium_data), str(tmp_path), learners=CANDIDATES)
+    board = experiments.profitability_bakeoff(spark, *training_paths(medium_data), str(tmp_path))
 
     best = winner(board.collect(), folds=3)
-    assert best.model_name == "trees" and best.mean_score >= 0.88
+    assert set(to_pandas(board).model_name) == CLASSIFIERS and best.mean_score >= 0.88
     assert best.n_examples == sum(len(stored_table(medium_data, name)) for name in ("order_lines", "synthetic_lines"))
-    assert all((newest_version(tmp_path) / name / "encoding.json").exists() for name in CANDIDATES)
+    assert all((newest_version(tmp_path) / name / "encoding.json").exists() for name in CLASSIFIERS)
 
 
 def test_the_grid_search_refits_its_best_setting(spark, medium_data, tmp_path):
@@ -71,14 +71,31 @@ def test_the_grid_search_refits_its_best_setting(spark, medium_data, tmp_path):
 
 
 def test_the_forecaster_bakeoff_prefers_the_richer_model(spark, medium_data):
-    board = experiments.forecaster_bakeoff(spark, *training_paths(medium_data), learners=CANDIDATES)
+    board = experiments.forecaster_bakeoff(spark, *training_paths(medium_data))
 
     best = winner(board.collect(), folds=3)
-    assert best.model_name == "trees" and best.mean_score >= 0.7
+    assert set(to_pandas(board).model_name) == REGRESSORS and best.model_name != "lasso" and best.mean_score >= 0.7
+
+
+def test_synthetic_lines_are_judged_on_held_out_real_ones(spark, medium_data, tmp_path):
+    paths = training_paths(medium_data)
+    real, synthetic = (stored_table(medium_data, name).total_profit for name in ("order_lines", "synthetic_lines"))
+
+    trials = to_pandas(experiments.synthetic_training_gain(spark, *paths, str(tmp_path)))
+
+    sizes = {"classifier": (len(real), len(synthetic)), "forecaster": ((real > 1).sum(), (synthetic > 1).sum())}
+    for task, rows in trials.set_index("training_set").groupby("task"):
+        (n_real, n_synthetic), (n_test,) = sizes[task], set(rows.n_test)
+        fitted = {"real": n_real - n_test, "synthetic": n_synthetic, "both": n_real - n_test + n_synthetic}
+        assert set(zip(rows.n_real, rows.n_synthetic)) == {sizes[task]} and rows.n_train.to_dict() == fitted
+        assert n_test == pytest.approx(0.2 * n_real, rel=0.02) and rows.score.nunique() == 3
+        assert rows.gain.tolist() == pytest.approx((rows.score - rows.score["real"]).tolist())
+        assert rows.score.min() >= {"classifier": 0.86, "forecaster": 0.7}[task]
+    assert len(report_part(tmp_path)) == 6
 
 
 def test_price_and_discount_explain_margins_that_the_context_cannot(spark, history, tmp_path):
-    board = experiments.margin_model_bakeoff(spark, history, str(tmp_path), learners={"trees": TREES}).collect()
+    board = experiments.margin_model_bakeoff(spark, history, str(tmp_path)).collect()
 
     context, full = (winner([row for row in board if row.feature_set == name], 5) for name in ("context", "full"))
     assert 0.05 < context.mean_score < 0.5 and not context.passes_gate
@@ -112,9 +129,6 @@ def test_segment_models_share_one_split_and_answer_with_known_labels(spark, odd_
     customers = answers.groupby("customer_id")
     assert (customers.size() == 3).all() and (customers.split.nunique() == 1).all()
     assert set(answers.predicted_label) <= set(answers.segment_label[answers.split == "train"])
-    training = answers[answers.split == "train"]
-    right = (training.predicted_label == training.segment_label).groupby(training.model_name).mean()
-    assert right.min() > training.segment_label.value_counts(normalize=True).max()
     assert report_part(tmp_path).n_actual.sum() == (answers.split == "test").sum()
 
 
@@ -128,3 +142,15 @@ def test_lifetime_profit_models_are_reported_on_held_out_customers(spark, odd_da
     held_out = answers[answers.split == "test"].groupby("model_name")
     expected = [r_squared(rows.lifetime_profit, rows.predicted_profit) for _, rows in held_out]
     assert report_part(tmp_path).r2.tolist() == pytest.approx(expected)
+
+
+def test_a_first_line_tells_more_about_a_held_out_customer_than_a_guess(spark, large_data, tmp_path):
+    history, labels = (table_path(large_data, name) for name in ("order_lines", "segment_labels"))
+
+    segments = first_purchase.predict_segments(spark, history, labels, str(tmp_path / "segments"))
+    first_purchase.predict_lifetime_profit(spark, history, str(tmp_path / "profit"))
+
+    held_out = to_pandas(segments).query("split == 'test'")
+    right = (held_out.predicted_label == held_out.segment_label).groupby(held_out.model_name).mean()
+    assert right.min() >= held_out.segment_label.value_counts(normalize=True).max() + 0.03
+    assert report_part(tmp_path / "profit").r2.max() > 0.03

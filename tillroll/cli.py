@@ -33,6 +33,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "query": run_query,
     "parse-export": ingest.parse_export,
     "clean": ingest.clean_export,
+    "rejected-lines": ingest.list_rejected_lines,
     "merge": ingest.merge_export,
     "reports": reports.all_reports,
     "health-report": reports.health_report,
@@ -47,12 +48,17 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "train-profit-engine": profit.train_profit_engine,
     "score-deals": profit.score_deals,
     "explain": profit.explain_forecasts,
+    "input-effects": profit.input_effects,
+    "backtest": profit.backtest_engine,
     "train-copurchase": copurchase.train_copurchase_model,
     "score-pairs": copurchase.score_product_pairs,
     "recommend": copurchase.recommend_for_new_products,
+    "cross-sell": copurchase.offer_to_customers,
     "train-customer-encoder": segments.train_customer_encoder,
     "fit-segments": segments.fit_segments,
     "assign-segments": segments.assign_segments,
+    "segment-moves": segments.segment_moves,
+    "cluster-profiles": segments.cluster_profiles,
     "personas": segments.persona_segments,
     "compare-segmentations": segments.compare_segmentations,
     "predict-segments": first_purchase.predict_segments,
@@ -61,6 +67,7 @@ COMMANDS: dict[str, Callable[..., DataFrame | None]] = {
     "profitability-bakeoff": experiments.profitability_bakeoff,
     "profitability-grid": experiments.profitability_grid_search,
     "forecaster-bakeoff": experiments.forecaster_bakeoff,
+    "synthetic-gain": experiments.synthetic_training_gain,
     "margin-bakeoff": experiments.margin_model_bakeoff,
     "margin-factors": experiments.profit_driver_model,
     "copurchase-selection": experiments.copurchase_model_selection,
