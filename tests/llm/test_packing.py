@@ -13,6 +13,9 @@ from tillroll.llm import queries, tokens
 from tillroll.llm.packing import pack, sequences
 from tillroll.llm.tokens import DocumentTokenizer, TextEncoder, vocabulary_path
 
+TRICKY_TEXTS = st.text(" \t\n\x0b\x1c\x85\u00a0'sSΣİ1.\u0301é日")
+LATIN_TEXTS = st.text(st.sampled_from("  aZ.,?!") | st.characters(min_codepoint=0xA0, max_codepoint=0xFF))
+
 
 @pytest.fixture(scope="module")
 def encoder_and_library():
@@ -21,7 +24,7 @@ def encoder_and_library():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.text(" \t\n\x0b\x1c\x85\u00a0'sSΣİ1.\u0301é日") | st.text(), min_size=1, max_size=4))
+@given(st.lists(TRICKY_TEXTS | LATIN_TEXTS | st.text(), min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_whole_texts(encoder_and_library, texts):
     encoder, library = encoder_and_library
     expected = [packed([*library.encode(text, add_special_tokens=False).ids, 1]) for text in texts]

@@ -5,9 +5,12 @@ one value, where an array would cost a step per id; ``as_array`` unpacks it.
 """
 
 import os
+import struct
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +24,14 @@ from tillroll.llm.workers import PerWorker, byte_lengths
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_WORDS = 500_000
 
-_SPACING_PROBE = " Two  words,\tit's\r\n\n12 \x0b3\x0c(é) "
+_LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = ".,;:!?"
+_PLAIN_WORD = f"^[{_LATIN_LETTERS}]+[{_CLOSING_MARKS}]*$"
+_PROBE = f" Two  words,\tit's\r\n\n12 \x0b3\x0c(é) {_LATIN_LETTERS}{_CLOSING_MARKS} " + ". ".join(_LATIN_LETTERS)
+# Byte-level vocabularies spell a printable byte as itself, and the others as the characters from U+0100 on.
+_BYTE_SPELLING = {byte: 0x100 + no for no, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -61,51 +69,68 @@ def as_array(token_ids: Column | str) -> Column:
     return unpack(token_ids)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class _RememberedIds(dict):
+    """The packed ids of the words that a worker has met, up to a bounded number of them."""
+
+    def __init__(self, encode: Callable[[str], bytes]):
+        self._encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self._encode(word)
+        return ids
+
+    def of(self, words: pa.StringArray) -> pa.BinaryArray:
+        if len(self) > MAX_REMEMBERED_WORDS:
+            # Frequent words come early, so the later ones go.
+            for _ in range(len(self) - MAX_REMEMBERED_WORDS // 2):
+                self.popitem()
+        coded = words.dictionary_encode()
+        ids = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+
 class TextEncoder:
     """Turns texts into ids as its tokenizer does, and ends each with ``end_id``.
 
-    A tokenizer that drops white space encodes every word on its own, so it is asked only for the words that this
-    worker has not met yet. Any other tokenizer is given whole texts.
+    The library spends most of its time on normalising and splitting. A byte-level tokenizer that drops case and white
+    space, as a probe tells, encodes each word on its own. It is therefore asked only for new words, and plain runs of
+    Latin letters go straight to its model. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str, end_id: int):
-        # Spark gives a task one core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end = np.array(end_id, ID_TYPE).tobytes()
-        self._known: dict[str, bytes] = {}
-        probe = pa.array([_SPACING_PROBE])
-        self._drops_white_space = self._word_by_word(probe) == self._text_by_text(probe)
+        self._model, self._end = self._tokenizer.model, _packed([end_id])
+        self._letter_runs, self._other_words = _RememberedIds(self._model_ids), _RememberedIds(self._library_ids)
+        self._encodes_by_word = self._word_by_word(pa.array([_PROBE]))[0].as_py() == self._library_ids(_PROBE)
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
-        ids = self._word_by_word(texts) if self._drops_white_space else self._text_by_text(texts)
+        if self._encodes_by_word:
+            ids = self._word_by_word(texts)
+        else:
+            ids = pa.array(map(self._library_ids, texts.to_pylist()), pa.binary())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
-    def _text_by_text(self, texts: pa.StringArray) -> pa.BinaryArray:
-        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
-        return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
+    def _library_ids(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _model_ids(self, letters: str) -> bytes:
+        spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SPELLING)
+        return _packed([token.id for token in self._model.tokenize(spelt)])
 
     def _word_by_word(self, texts: pa.StringArray) -> pa.BinaryArray:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        ids = self._word_ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist()).take(coded.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
-
-    def _word_ids(self, words: list[str], words_per_call: int = 4096) -> pa.BinaryArray:
-        known = self._known
-        if len(known) > MAX_REMEMBERED_WORDS:
-            # Frequent words come early, so the later half goes.
-            for _ in range(len(known) - MAX_REMEMBERED_WORDS // 2):
-                known.popitem()
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), words_per_call):
-            asked = new[start : start + words_per_call]
-            answer = self._tokenizer.encode(asked, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(answer.word_ids, np.int64), minlength=len(asked))
-            known.update(zip(asked, id_rows(answer.ids, counts).to_numpy(zero_copy_only=False)))
-        return pa.array([known[word] for word in words], pa.binary())
+        distinct, plain = coded.dictionary, pc.match_substring_regex(coded.dictionary, _PLAIN_WORD)
+        letters = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(distinct, _CLOSING_MARKS)), "")
+        rests = pc.if_else(plain, pc.utf8_ltrim(distinct, _LATIN_LETTERS), distinct)
+        ids = pc.binary_join_element_wise(self._letter_runs.of(letters), self._other_words.of(rests), b"")
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices)), b"")
 
 
 @dataclass(frozen=True)
