@@ -81,6 +81,16 @@ def test_shared_out_tries_lose_no_link(spark, monkeypatch, max_leaves, mean_leav
     assert partition(dict(zip(signed, signed)) | found) == partition(dict(zip(signed, brute_force_groups(values, 4))))
 
 
+def test_parts_that_happen_to_be_empty_lose_no_link(spark):
+    one_error_in_four_blocks = 1 << 13 | 1 << 26 | 1 << 39 | 1 << 52
+    pairs = [(0x1FF << shift, 0x1FF << shift ^ one_error_in_four_blocks) for shift in (14, 27, 40, 53)]
+    distinct = small_frame(spark, ((value,) for pair in pairs for value in pair), "fingerprint long")
+
+    found = dict(hamming_components(distinct, SimHash(max_leaves=1)).collect())
+
+    assert partition(found) == set(map(frozenset, pairs))
+
+
 def test_a_long_ordered_chain_and_a_star_are_two_components(spark):
     links = [*((node, node + 1) for node in range(100)), *((2000, leaf) for leaf in range(1000, 1200)), (7, 7)]
 
@@ -96,7 +106,7 @@ def test_the_hash_is_the_one_that_spark_has(spark):
 
 
 def test_odd_rows_have_their_fingerprints_and_components(spark):
-    rows = [*odd_documents(3000), (None, "word"), *((100 + copy, "WORD ") for copy in range(300))]
+    rows = [*odd_documents(20_000), (None, "word"), *((100 + copy, "WORD ") for copy in range(300))]
     smallest = {}
     for doc_id, text in sorted(rows, key=lambda row: (row[0] is None, row[0] or 0)):
         smallest.setdefault(plain_fingerprint(text), doc_id)

@@ -28,6 +28,7 @@ from tillroll.sources.scratch import materialize
 
 BITS = 64
 
+_HASHES_PER_STEP = 2**14
 _MEAN_LEAVES = 2048
 _LEAVES_PER_WALK = 2**16
 _WALK = ("mask", "top", "low_part", "high_part")
@@ -50,7 +51,10 @@ class SimHash:
         words = text.lower().split()
         shingles = zip(*(islice(words, skipped, None) for skipped in range(min(self.shingle_words, len(words)))))
         hashes = np.fromiter(map(xxh64_intdigest, map(b" ".join, shingles), repeat(self.seed)), np.uint64)
-        ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+        ones = np.zeros(BITS, np.uint32)
+        for start in range(0, len(hashes), _HASHES_PER_STEP):
+            bits = np.unpackbits(hashes[start : start + _HASHES_PER_STEP].view(np.uint8))
+            ones += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
         return np.packbits(ones > len(hashes) // 2).view(np.int64).item()
 
 
@@ -113,11 +117,14 @@ def _walk_tries(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.R
     """Links that span the groups of each walk: at most one per leaf, however many pairs are close."""
     for leaves in _whole_walks(batches):
         *_, low_part, high_part, _, keys = leaves
-        starts, two_parts = _run_starts(leaves[:-1]), low_part != high_part
+        starts = _run_starts(leaves[:-1])
         tries = Tries(keys.view(np.uint64), starts)
         # Two leaves of one trie part at exactly one fork, so its self-join starts from each fork's two children.
-        forks, roots = tries.forks[~two_parts[tries.first_leaf[tries.forks]]], tries.roots[two_parts[starts]]
-        a, b = np.concatenate([tries.left[forks], roots[::2]]), np.concatenate([tries.right[forks], roots[1::2]])
+        forks = tries.forks[(low_part == high_part)[tries.first_leaf[tries.forks]]]
+        # A walk of two parts starts from their roots.
+        seconds = np.flatnonzero(~_run_starts(leaves[: len(_WALK)])[starts])
+        a = np.concatenate([tries.left[forks], tries.roots[seconds - 1]])
+        b = np.concatenate([tries.right[forks], tries.roots[seconds]])
         heads = keys[tries.link(a, b, budget)]
         yield pa.record_batch({"a": heads[heads != keys], "b": keys[heads != keys]})
 
