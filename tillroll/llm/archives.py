@@ -43,7 +43,8 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     page_id, content = F.col("page_id").cast("long"), F.unhex(F.sha2(payload, 256)).alias("content")
-    keyed = pages.select(page_id, "url", payload.alias("payload"), content, salt(pages.sparkSession, page_id))
+    url = F.make_valid_utf8("url").alias("url")
+    keyed = pages.select(page_id, url, payload.alias("payload"), content, salt(pages.sparkSession, page_id))
     large = keyed.where(F.octet_length("payload") >= min_revisit_bytes)
     seen = materialize(large.groupBy("content", "salt").agg(F.count("*").alias("n"), F.min("page_id").alias("first")))
     totals = seen.groupBy("content").agg(F.sum("n").alias("n"), F.min("first").alias("original"))
