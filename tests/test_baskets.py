@@ -17,13 +17,15 @@ def count_pairs(baskets):
 
 
 @pytest.mark.parametrize("items_per_block", [4, 1000])
-def test_long_baskets_are_paired_in_full(spark, items_per_block):
+@pytest.mark.parametrize("few_items", [False, True])
+def test_long_baskets_are_paired_in_full(spark, items_per_block, few_items):
     draw, items = random.Random(1), [f"item {no}" for no in range(60)]
     orders = {f"order {no}": draw.choices(items, k=draw.randint(1, 7)) for no in range(50)}
     orders |= {"long": items, "copies": items[:2] * 100, "empty": [None] * 9}
     entries = [(order_id, item) for order_id, basket in orders.items() for item in basket] + [(None, items[0])]
+    lines = spark.createDataFrame(entries, "order_id string, name string")
 
-    baskets = Baskets(spark.createDataFrame(entries, "order_id string, name string"), "name", items_per_block)
+    baskets = Baskets(lines, "name", items_per_block, few_items)
 
     assert baskets.n_baskets == len(orders)
     assert {(a, b): n for a, b, n in baskets.pair_counts().collect()} == count_pairs(orders.values())

@@ -67,10 +67,21 @@ class Baskets:
     An ordinary basket is one block, which one shuffle gathers and which is paired where it lies. A long one is hashed
     into several blocks, and each pair of its blocks becomes a tile that any task can take. So no basket is cut, and no
     row holds more than two blocks of one. Pairs are counted in the task that forms them; only the counts are shuffled.
+
+    Finding the long baskets takes a shuffle of its own. ``few_items`` first checks whether the whole column has fewer
+    values than one block holds, which rules them out.
     """
 
-    def __init__(self, lines: DataFrame, item_column: str, items_per_block: int = ITEMS_PER_BLOCK):
+    def __init__(
+        self, lines: DataFrame, item_column: str, items_per_block: int = ITEMS_PER_BLOCK, few_items: bool = False
+    ):
         entries = lines.where(F.col("order_id").isNotNull()).select("order_id", F.col(item_column).alias("item"))
+        items = F.sort_array(F.collect_set("item")).alias("items")
+        if few_items and entries.select("item").distinct().count() <= items_per_block:
+            self._blocks, self._has_tiles = materialize(entries.groupBy("order_id").agg(items).select("items")), False
+            self.n_baskets = self._blocks.count()
+            return
+
         # One row for each order with more lines than a block holds, and one without an id that counts all others.
         long_id = F.when(F.col("count") > items_per_block, F.col("order_id")).alias("order_id")
         census = materialize(entries.groupBy("order_id").count().groupBy(long_id).count())
@@ -78,7 +89,6 @@ class Baskets:
         cuts = _cuts(entries.join(census, "order_id", "semi"), items_per_block) if n_long else None
         self._has_tiles = cuts is not None and not cuts.isEmpty()
 
-        items = F.sort_array(F.collect_set("item")).alias("items")
         if not self._has_tiles:
             self._blocks = entries.groupBy("order_id").agg(items)
             return
