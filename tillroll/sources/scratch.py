@@ -5,6 +5,8 @@ reader sees the same floating-point sums, later scans prune its columns, and the
 decides between a broadcast and a shuffle.
 """
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -22,6 +24,13 @@ _RUN_FOLDER = f"tillroll-{uuid.uuid4().hex}"
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
+def _temporary_folder() -> str:
+    """A new local folder, which is removed when the process ends."""
+    folder = tempfile.mkdtemp(prefix="tillroll-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
@@ -29,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not folder and not context.master.startswith("local"):
             raise JobError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tillroll-"))
+        context.setCheckpointDir(folder or _temporary_folder())
     return (folder or context.getCheckpointDir()).rstrip("/")
 
 
