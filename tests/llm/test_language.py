@@ -64,7 +64,7 @@ def test_odd_rows_are_answered_and_the_whole_text_counts(spark, model):
 
 def test_texts_in_no_learned_or_no_wanted_language_are_rejected(spark, model):
     gibberish = "".join(random.Random(1).choices("abcdefghijklmnopqrstuvwxyz   ", k=900))
-    texts = [prose(80, 99, SYLLABLES["soft"]), prose(80, 99, SYLLABLES["hard"]), gibberish, "Привет, мир " * 40, None]
+    texts = [*(prose(80, 99, parts) for parts in SYLLABLES.values()), gibberish, "Привет, мир " * 40, None]
     docs = documents(spark, enumerate(texts))
 
     assert model.keep(docs).columns == docs.columns

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import whole_text
 from tillroll.llm.workers import bounded_runs, byte_lengths
-from tillroll.operators.ranking import top_per_group
+from tillroll.session import cluster_width
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.2
@@ -134,15 +134,18 @@ def _identify(texts: list[str], automata: Sequence[dict]) -> list[tuple[str, flo
 
 
 def _passages(labelled: DataFrame, sample: Sample) -> DataFrame:
-    """``lang`` and ``passage``. Only the hashes of the texts are shuffled to choose them."""
+    """``lang`` and ``passage``. Texts are hashed to slots, and the lowest hash wins each, within every task first."""
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text")
-    ranked = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], sample.documents_per_language)
-    chosen = ranked.orderBy("rank_no", "lang").limit(sample.max_documents)
-    text = whole_text("text")
-    skipped = F.pmod("draw", F.greatest(F.length(text) - sample.passage_chars, F.lit(0)) + 1)
-    passage = F.substring(text, skipped + 1, sample.passage_chars).alias("passage")
-    return drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").select("lang", passage).distinct()
+    texts = usable.select(F.col("lang").cast("string"), whole_text("text").alias("text"))
+    skipped = F.pmod("draw", F.greatest(F.length("text") - sample.passage_chars, F.lit(0)) + 1)
+    winners = (
+        texts.withColumn("draw", F.xxhash64("text"))
+        .select("lang", "draw", F.substring("text", skipped + 1, sample.passage_chars).alias("passage"))
+        .groupBy("lang", F.pmod("draw", F.lit(sample.documents_per_language)).alias("slot"))
+        .agg(F.min_by("passage", "draw").alias("passage"))
+    )
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("slot"))
+    return winners.withColumn("turn", turn).orderBy("turn", "lang").limit(sample.max_documents)
 
 
 def _learn_language(passages: pa.Table) -> pa.Table:
@@ -161,7 +164,8 @@ class LanguageModel:
     @classmethod
     def fit(cls, labelled: DataFrame, sample: Sample = Sample()) -> "LanguageModel":
         """Learn from ``text`` and ``lang``. Rows without a label or a letter teach nothing; copies count once."""
-        return cls(_passages(labelled, sample).groupBy("lang").applyInArrow(_learn_language, _AUTOMATA))
+        passages = _passages(labelled, sample).repartition(cluster_width(labelled.sparkSession), "lang")
+        return cls(passages.groupBy("lang").applyInArrow(_learn_language, _AUTOMATA))
 
     def save(self, path: str) -> None:
         self._spark.createDataFrame(self._table).write.parquet(path)
