@@ -1,5 +1,7 @@
 """Model comparisons and gates with their real candidates, on tables large enough for their quality bars."""
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import newest_version, r_squared, report_part, stored_table, to_pandas
 from tillroll.jobs import experiments, first_purchase
 from tillroll.models.learners import BoostedTrees, Model
+from tillroll.models.profit import profitability_examples
+from tillroll.models.selection import CrossValidation, deal_examples
 from tillroll.plans.prepared import training_paths
 from tillroll.sources.tables import load, table_path, write_table
 
@@ -70,6 +74,18 @@ def test_the_grid_search_refits_its_best_setting(spark, medium_data, tmp_path):
     assert (saved.getNumTrees, saved.getMaxDepth()) == (best.n_rounds, best.max_depth)
 
 
+def test_each_row_of_a_grid_is_scored_with_its_own_number_of_trees(spark, small_data):
+    examples = profitability_examples(load(spark, small_data, "order_lines"))
+    folds = CrossValidation(deal_examples(examples, experiments.LINE_CLASS, folds=2), experiments.LINE_CLASS, 2)
+    grid, mean_chance = {rounds: BoostedTrees(rounds, depth=2) for rounds in (2, 4)}, F.avg("probability")
+
+    shared = {standing.candidate: standing.fold_scores for standing in folds.compare(grid, mean_chance)}
+
+    assert shared[4] != shared[2] == pytest.approx(folds.compare({2: grid[2]}, mean_chance)[0].fold_scores)
+    stated = set(product((0.05, 0.1), (3, 5, 7), (100, 200)))
+    assert {(trees.rate, trees.depth, trees.rounds) for trees in experiments.PROFITABILITY_GRID.values()} == stated
+
+
 def test_the_forecaster_bakeoff_prefers_the_richer_model(spark, medium_data):
     board = experiments.forecaster_bakeoff(spark, *training_paths(medium_data))
 
