@@ -85,8 +85,8 @@ def test_hundreds_of_labels_are_measured_in_several_portions(spark, blobs, monke
 
 def test_the_grid_is_refined_where_an_outlier_makes_it_too_coarse(spark):
     # The far point widens the cells of its group until two clumps, with the other group in line, share one.
-    points = pd.DataFrame({"x": [0.0, 1.0] * 50 + [300.0] + [0.5] * 5, "y": 0.0, "z": 0.0, "label": [0] * 101 + [1] * 5})
-    points.loc[101:, "x"] += np.linspace(-3, 3, 5)
+    places = [*[0.0, 1.0] * 50, 300.0, *np.linspace(-2.5, 3.5, 5)]
+    points = pd.DataFrame({"x": places, "y": 0.0, "z": 0.0, "label": [0] * 101 + [1] * 5})
     exact = pd.Series(exact_silhouettes(points[AXES].to_numpy(), points.label.to_numpy())).groupby(points.label)
 
     found = to_pandas(silhouettes(spark.createDataFrame(points), AXES, [F.col("label")])).sort_values("label")
