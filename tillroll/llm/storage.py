@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.errors import JobError, MissingInputError
 from tillroll.sources import files
+from tillroll.sources.versions import MARKER
 
 _MANIFEST = "manifest.parquet"
 _WRITE_BUFFER_BYTES = 1024 * 1024
@@ -55,6 +56,7 @@ def open_for_ranges(uri: str) -> pa.NativeFile:
 
 def write_manifest(written: DataFrame, folder: str) -> None:
     written.write.parquet(f"{folder}/{_MANIFEST}")
+    files.write_text(written.sparkSession, f"{folder}/{MARKER}", "")
 
 
 def has_manifest(spark: SparkSession, folder: str) -> bool:
@@ -63,6 +65,6 @@ def has_manifest(spark: SparkSession, folder: str) -> bool:
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    if not files.exists(spark, f"{folder}/{_MANIFEST}/_SUCCESS"):
+    if not files.exists(spark, f"{folder}/{MARKER}"):
         raise MissingInputError(f"No finished output at {folder}.")
     return spark.read.parquet(f"{folder}/{_MANIFEST}")
