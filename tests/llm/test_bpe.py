@@ -42,7 +42,7 @@ def test_text_without_blanks_is_cut_too():
 
 def test_odd_rows_encode_as_the_library_does_and_decode_to_themselves(spark, bpe, library):
     rows = [*odd_documents(), (60, "ab\x1c1\u00a0" * 120_000)]
-    found = bpe.decode(bpe.encode(documents(spark, rows))).collect()
+    found = bpe.round_trip(documents(spark, rows)).collect()
 
     expected = [(doc_id, packed(library.encode_ordinary(text or "")), (text or "").encode()) for doc_id, text in rows]
     assert Counter(map(tuple, found)) == Counter(expected)
@@ -57,10 +57,10 @@ def test_a_run_too_long_for_the_library_still_round_trips(spark, bpe):
 def test_ids_that_end_within_a_character_decode_to_raw_bytes(spark, bpe, library):
     first, *rest = library.encode_ordinary("𓀀")
     tokens = documents(spark, [(1, packed([first])), (2, packed(rest)), (3, None)], "doc_id long, token_ids binary")
-    found = sorted(bpe.decode(tokens).select("doc_id", "decoded", as_array("token_ids").alias("ids")).collect())
+    found = sorted(bpe.decode(tokens).collect())
 
     assert rest and b"".join(row.decoded for row in found) == "𓀀".encode()
-    assert [row.ids for row in found] == [[first], rest, []]
+    assert [ids for _, ids in sorted(tokens.select("doc_id", as_array("token_ids")).collect())] == [[first], rest, []]
 
 
 def test_no_documents_give_no_rows(spark, bpe):

@@ -7,7 +7,6 @@ from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
-import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +65,10 @@ class _Coder:
         return b"".join(self._splitting.decode_bytes(ids[at : at + step].tolist()) for at in range(0, len(ids), step))
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", whole_text("text").alias("text"))
+
+
 class ByteBpe:
     """Encodes and decodes by the ranks at ``rank_path``, a file that only the submitting machine needs.
 
@@ -81,21 +84,22 @@ class ByteBpe:
         There are no special tokens. A long text is encoded in chunks, with the ids that one call would give.
         """
         coder = self._coder
-
-        def encode_all(texts: pa.Array) -> pa.Array:
-            return pa.array(map(coder.get().encode, texts.to_pylist()), pa.binary())
-
-        return map_values(docs.select("doc_id", whole_text("text").alias("text")), encode_all, "token_ids binary")
+        return map_values(_texts(docs), lambda text: (coder.get().encode(text),), "token_ids binary")
 
     def decode(self, tokens: DataFrame) -> DataFrame:
-        """``doc_id``, ``token_ids`` and their ``decoded`` bytes; null counts as no ids, and an unknown id is an error.
+        """``doc_id`` and the ``decoded`` bytes of its ``token_ids``; null counts as no ids, and an unknown id fails.
 
         The bytes stay raw, because a window of ids may start or end within a character.
         """
+        coder, ids = self._coder, tokens.select("doc_id", F.coalesce("token_ids", F.lit(b"")).alias("token_ids"))
+        return map_values(ids, lambda token_ids: (coder.get().decode(token_ids),), "decoded binary")
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``doc_id``, ``token_ids`` and what those are ``decoded`` to, with one Python worker per task for both."""
         coder = self._coder
 
-        @F.arrow_udf("binary")
-        def decode_all(token_ids: pa.Array) -> pa.Array:
-            return pa.array((coder.get().decode(ids.as_py() or b"") for ids in token_ids), pa.binary())
+        def both_ways(text: str) -> tuple[bytes, bytes]:
+            token_ids = coder.get().encode(text)
+            return token_ids, coder.get().decode(token_ids)
 
-        return tokens.select("doc_id", "token_ids", decode_all("token_ids").alias("decoded"))
+        return map_values(_texts(docs), both_ways, "token_ids binary, decoded binary")

@@ -46,7 +46,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE ids, their SHA-256, and that of the bytes they decode to."""
     bpe = ByteBpe(spark, vocabulary_path(RANK_FILE))
-    return bpe.decode(bpe.encode(_texts(spark, data_dir))).select(
+    return bpe.round_trip(_texts(spark, data_dir)).select(
         "doc_id",
         token_count("token_ids").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

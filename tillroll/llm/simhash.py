@@ -61,11 +61,7 @@ class SimHash:
 def fingerprints(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """``doc_id`` and the ``fingerprint`` of the whole text; it is 0 for a text that is null or has no word."""
     texts = docs.select("doc_id", whole_text("text").cast("binary").alias("text"))
-
-    def hash_all(values: pa.Array) -> pa.Array:
-        return pa.array(map(settings.fingerprint, values.to_pylist()), pa.int64())
-
-    return map_values(texts, hash_all, "fingerprint long")
+    return map_values(texts, lambda text: (settings.fingerprint(text),), "fingerprint long")
 
 
 def top_masks(n_fingerprints: int, max_distance: int) -> list[int]:

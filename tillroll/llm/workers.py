@@ -58,13 +58,13 @@ def record_batch(rows: Sequence[Sequence], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([list(column) for column in zip(*rows, strict=True)], schema=schema)
 
 
-def map_values(rows: DataFrame, transform: Callable[[pa.Array], pa.Array], output: str) -> DataFrame:
-    """Of rows of an id and a text or binary value, keep the id and turn the value into the DDL column ``output``."""
+def map_values(rows: DataFrame, transform: Callable[[Any], tuple], outputs: str) -> DataFrame:
+    """Of rows of an id and a text or binary value, keep the id and turn the value into the DDL columns ``outputs``."""
     identity, value = rows.schema.fields
-    schema = StructType([identity, *StructType.fromDDL(output)])
+    made = arrow_schema(outputs)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, value.name):
-            yield pa.record_batch([batch[0], transform(batch[1])], names=schema.names)
+            yield record_batch(list(map(transform, batch[1].to_pylist())), made).add_column(0, identity.name, batch[0])
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, StructType([identity, *StructType.fromDDL(outputs)]))
