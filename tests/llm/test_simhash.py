@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.llm.support import documents, odd_documents, prose, stored_texts
+from tests.support import physical_plan
 from tillroll.llm import queries, simhash
 from tillroll.llm.components import connected_components
 from tillroll.llm.simhash import SimHash, drop_near_duplicates, hamming_components, near_duplicates, top_masks
@@ -129,6 +130,16 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter([near_copies[1], *rest])
 
 
+def test_dropping_shuffles_the_texts_once(spark, small_data):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical_plan(drop_near_duplicates(queries.stored_table(spark, small_data, "documents")))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    assert plan.split("FileScan")[0].count("Exchange") == 1
+
+
 def test_no_documents_give_no_rows(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 

@@ -161,6 +161,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     )
     components = near_duplicates(docs.select(identity.alias("doc_id"), "text"), settings)
     firsts = components.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("identity"))
+    # With the very type of the stored key, the window reuses the join's partitioning: the texts are shuffled once.
+    identity = identity.cast(firsts.schema["identity"].dataType)
     rows = docs.select(identity.alias("identity"), F.struct("*").alias("row")).join(firsts, "identity", "left_semi")
     others = F.to_json(F.col("row").dropFields("text"))
     numbered = rows.withColumn("copy_no", F.row_number().over(Window.partitionBy("identity").orderBy(others)))
