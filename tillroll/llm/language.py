@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import whole_text
-from tillroll.llm.workers import bounded_runs, byte_lengths
+from tillroll.llm.workers import SLICE_BYTES, bounded_runs, byte_lengths
 from tillroll.session import cluster_width
 
 UNDETERMINED = "und"
@@ -23,7 +23,6 @@ MIN_SCORE = 0.2
 
 # Texts are parsed in lanes of this many bytes, thousands side by side. A phrase ends with its lane in every language.
 _LANE_BYTES = 256
-_SLICE_BYTES = 16 * 1024 * 1024
 _PADDING = b"\0"
 _BLANKS_FOR_ASCII_SIGNS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _AUTOMATA = "lang string, n_bytes long, sources array<int>, symbols binary, targets array<int>"
@@ -104,18 +103,21 @@ def _step_table(automaton: dict) -> tuple[np.ndarray, np.ndarray]:
     return column_of, table.ravel()
 
 
+def _phrases_per_lane(by_place: np.ndarray, automaton: dict) -> np.ndarray:
+    column_of, table = _step_table(automaton)
+    step, counts = np.zeros((2, by_place.shape[1]), np.int32)
+    for symbols in by_place:
+        step = table.take((step >> 1) + column_of.take(symbols))
+        counts += step & 1
+    return counts
+
+
 def count_phrases(texts: Sequence[bytes], automata: Sequence[dict]) -> np.ndarray:
     """The phrases of each normalized, non-empty text (columns) under each automaton (rows)."""
     n_lanes = np.array([math.ceil(len(text) / _LANE_BYTES) for text in texts])
     padded = b"".join(text.ljust(n * _LANE_BYTES, _PADDING) for text, n in zip(texts, n_lanes))
     by_place = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES).T.copy()
-    phrases = np.zeros((len(automata), n_lanes.sum()), np.int32)
-    for automaton, counts in zip(automata, phrases):
-        column_of, table = _step_table(automaton)
-        step = np.zeros_like(counts)
-        for symbols in by_place:
-            step = table.take((step >> 1) + column_of.take(symbols))
-            counts += step & 1
+    phrases = [_phrases_per_lane(by_place, automaton) for automaton in automata]
     return np.add.reduceat(phrases, np.cumsum(n_lanes) - n_lanes, axis=1, dtype=np.int64)
 
 
@@ -179,7 +181,7 @@ class LanguageModel:
 
         @F.arrow_udf("lang_pred string, score double, margin double")
         def cross_parse(texts: pa.Array) -> pa.Array:
-            slices = (texts[run].to_pylist() for run in bounded_runs(byte_lengths(texts), _SLICE_BYTES))
+            slices = (texts[run].to_pylist() for run in bounded_runs(byte_lengths(texts), SLICE_BYTES))
             return pa.array([answer for part in slices for answer in _identify(part, automata.value)], _ANSWER)
 
         return cross_parse(whole_text("text"))

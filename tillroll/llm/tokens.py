@@ -18,13 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tillroll.errors import MissingInputError
 from tillroll.llm.workers import PerWorker, byte_lengths
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-MAX_REMEMBERED_WORDS = 500_000
+MAX_REMEMBERED_WORDS = 400_000
 
 _LATIN_LETTERS = ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _CLOSING_MARKS = ".,;:!?"
@@ -73,6 +74,15 @@ def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def _library_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    return _packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def _model_ids(model: Model, letters: str) -> bytes:
+    spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SPELLING)
+    return _packed([token.id for token in model.tokenize(spelt)])
+
+
 class _RememberedIds(dict):
     """The packed ids of the words that a worker has met, up to a bounded number of them."""
 
@@ -102,11 +112,13 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str, end_id: int):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model, self._end = self._tokenizer.model, _packed([end_id])
-        self._letter_runs, self._other_words = _RememberedIds(self._model_ids), _RememberedIds(self._library_ids)
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._end, self._library_ids = _packed([end_id]), partial(_library_ids, tokenizer)
+        # Neither refers back to the encoder, so a worker frees them as soon as it turns to another job.
+        self._letter_runs = _RememberedIds(partial(_model_ids, tokenizer.model))
+        self._other_words = _RememberedIds(self._library_ids)
         self._encodes_by_word = self._word_by_word(pa.array([_PROBE]))[0].as_py() == self._library_ids(_PROBE)
 
     def encode(self, texts: pa.StringArray) -> pa.BinaryArray:
@@ -116,13 +128,6 @@ class TextEncoder:
             ids = pa.array(map(self._library_ids, texts.to_pylist()), pa.binary())
         return pc.binary_join_element_wise(ids, self._end, b"")
 
-    def _library_ids(self, text: str) -> bytes:
-        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _model_ids(self, letters: str) -> bytes:
-        spelt = letters if letters.isascii() else letters.encode().decode("latin-1").translate(_BYTE_SPELLING)
-        return _packed([token.id for token in self._model.tokenize(spelt)])
-
     def _word_by_word(self, texts: pa.StringArray) -> pa.BinaryArray:
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()

@@ -46,6 +46,8 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[p
     for batch in batches:
         for rows in bounded_runs(byte_lengths(batch[column]), SLICE_BYTES):
             yield batch[rows]
+    # Workers outlive their tasks, and Arrow would keep a task's peak memory for the next one.
+    pa.default_memory_pool().release_unused()
 
 
 def arrow_schema(columns: str) -> pa.Schema:
