@@ -96,7 +96,7 @@ class _RememberedIds(dict):
     def of(self, words: pa.StringArray) -> pa.BinaryArray:
         if len(self) > MAX_REMEMBERED_WORDS:
             # Frequent words come early, so the later ones go.
-            for _ in range(len(self) - MAX_REMEMBERED_WORDS // 2):
+            for _ in range(len(self) - MAX_REMEMBERED_WORDS * 3 // 4):
                 self.popitem()
         coded = words.dictionary_encode()
         ids = [self[word] for word in coded.dictionary.to_numpy(zero_copy_only=False)]
