@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import documents, odd_documents, prose
 from tillroll.llm import queries
-from tillroll.llm.language import MIN_SCORE, LanguageModel, Sample, automaton_of, count_phrases
+from tillroll.llm.language import MIN_SCORE, LanguageModel, Sample, automaton_of, count_phrases, normalized
 
 LABELLED = "doc_id long, text string, lang string"
 # Two made-up languages.
@@ -21,7 +21,7 @@ def plain_phrases(text, labelled):
     start, n = 0, 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % 256 and text[start : end + 1] in labelled:
+        while end < len(text) and text[start : end + 1] in labelled:
             end += 1
         start, n = end, n + 1
     return n
@@ -49,6 +49,16 @@ def test_the_automaton_gives_the_longest_matches(known, texts):
     assert found.tolist() == [[plain_phrases(text, known.encode()) for text in texts]]
 
 
+def test_long_matches_and_periodic_texts_are_parsed_as_in_one_walk():
+    known = normalized(prose(600)) + b" zzzzzzz"
+    texts = [known, known[7:] * 3, b"z" * 5000, known[:512], normalized(prose(3000, 8)), b"z" * 700 + known]
+
+    (found,) = count_phrases(texts, [automaton_of(known)]).tolist()
+
+    assert found == [plain_phrases(text, known) for text in texts]
+    assert found[:4] == [1, 3, 715, 1]
+
+
 def test_odd_rows_are_answered_and_the_whole_text_counts(spark, model):
     late_majority = prose(500, 70, SYLLABLES["soft"]) + " " + prose(5000, 71, SYLLABLES["hard"])
     rows = [*odd_documents(), (70, late_majority), (71, "12 + 3 = 15 🙂")]

@@ -21,8 +21,8 @@ from tillroll.session import cluster_width
 UNDETERMINED = "und"
 MIN_SCORE = 0.2
 
-# Texts are parsed in lanes of this many bytes, thousands side by side. A phrase ends with its lane in every language.
-_LANE_BYTES = 256
+# Texts are parsed in lanes, thousands side by side. Neither size changes a result.
+_LANE_BYTES, _RUN_UP_BYTES = 256, 64
 _PADDING = b"\0"
 _BLANKS_FOR_ASCII_SIGNS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 _AUTOMATA = "lang string, n_bytes long, sources array<int>, symbols binary, targets array<int>"
@@ -91,7 +91,7 @@ def _step_table(automaton: dict) -> tuple[np.ndarray, np.ndarray]:
     """
     symbols = np.frombuffer(automaton["symbols"], np.uint8)
     alphabet = np.union1d(symbols, list(_PADDING))
-    column_of, width = np.full(256, len(alphabet), np.int32), len(alphabet) + 1
+    column_of, width = np.full(256, len(alphabet), np.uint8), len(alphabet) + 1
     column_of[alphabet] = np.arange(len(alphabet))
     sources, columns, steps = automaton["sources"], column_of[symbols], automaton["targets"] * (2 * width)
 
@@ -103,12 +103,42 @@ def _step_table(automaton: dict) -> tuple[np.ndarray, np.ndarray]:
     return column_of, table.ravel()
 
 
-def _phrases_per_lane(by_place: np.ndarray, automaton: dict) -> np.ndarray:
+def _parse_lanes(by_place: np.ndarray, states: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Walk all lanes from their states; return where each one ends, and the phrases that start in it."""
+    counts = np.zeros_like(states)
+    for columns in by_place:
+        steps = table.take(states + columns)
+        states = steps >> 1
+        counts += steps & 1
+    return states, counts
+
+
+def _parse_lane(columns: list[int], state: int, table: memoryview) -> tuple[int, int]:
+    """``_parse_lanes`` for a single lane, where plain numbers are faster than arrays."""
+    count = 0
+    for column in columns:
+        state, starts_phrase = divmod(table[state + column], 2)
+        count += starts_phrase
+    return state, count
+
+
+def _phrases_per_lane(by_place: np.ndarray, continues: np.ndarray, automaton: dict) -> np.ndarray:
+    """The phrases that start in each lane. ``continues`` marks the lanes that go on with the text of the one before.
+
+    Two parses that begin at different places soon end a phrase at the same byte, and agree from there on. So a run-up
+    over the bytes before a lane nearly always finds the state to start it in. Where it has not, the lane is parsed
+    again from the state in which its predecessor really ends.
+    """
     column_of, table = _step_table(automaton)
-    step, counts = np.zeros((2, by_place.shape[1]), np.int32)
-    for symbols in by_place:
-        step = table.take((step >> 1) + column_of.take(symbols))
-        counts += step & 1
+    columns, n_lanes = column_of[by_place], len(continues)
+    run_ups, _ = _parse_lanes(columns[-_RUN_UP_BYTES:], np.zeros(n_lanes, np.int32), table)
+    starts = np.roll(run_ups, 1) * continues
+    ends, counts = _parse_lanes(columns, starts, table)
+    for lane in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+        while lane < n_lanes and continues[lane] and starts[lane] != ends[lane - 1]:
+            starts[lane] = ends[lane - 1]
+            ends[lane], counts[lane] = _parse_lane(columns[:, lane].tolist(), int(starts[lane]), table.data)
+            lane += 1
     return counts
 
 
@@ -117,8 +147,10 @@ def count_phrases(texts: Sequence[bytes], automata: Sequence[dict]) -> np.ndarra
     n_lanes = np.array([math.ceil(len(text) / _LANE_BYTES) for text in texts])
     padded = b"".join(text.ljust(n * _LANE_BYTES, _PADDING) for text, n in zip(texts, n_lanes))
     by_place = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES).T.copy()
-    phrases = [_phrases_per_lane(by_place, automaton) for automaton in automata]
-    return np.add.reduceat(phrases, np.cumsum(n_lanes) - n_lanes, axis=1, dtype=np.int64)
+    first_lanes, continues = np.cumsum(n_lanes) - n_lanes, np.ones(n_lanes.sum(), bool)
+    continues[first_lanes] = False
+    phrases = [_phrases_per_lane(by_place, continues, automaton) for automaton in automata]
+    return np.add.reduceat(phrases, first_lanes, axis=1, dtype=np.int64)
 
 
 def _identify(texts: list[str], automata: Sequence[dict]) -> list[tuple[str, float, float]]:
