@@ -2,16 +2,28 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. All but the last
 return the columns that they were given, whatever other columns those include. No documents give no rows.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER WORK_FOLDER
 """
 
+import argparse
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import packing, quality, secrets, simhash
 from tillroll.llm.language import LanguageModel
-from tillroll.llm.queries import piece_records, stored_table, training_tokenizer
-from tillroll.session import use_all_cores
-from tillroll.sources.scratch import materialize
+from tillroll.llm.queries import piece_records, training_tokenizer
+from tillroll.session import build_session, use_all_cores
+from tillroll.sources import files
+from tillroll.sources.scratch import scratch_path, scratch_scope
+from tillroll.sources.tables import resolve_table, table_path
+from tillroll.sources.versions import current_version, new_version
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_INPUT_STAMP = "_INPUT"
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,9 +61,51 @@ STAGES = [
 ]
 
 
+def _publish_stages(
+    spark: SparkSession, stages: Iterable[tuple[str, Stage]], data_dir: str, work_folder: str
+) -> dict[str, str]:
+    """Each stage's Parquet folder. A stage that has already finished on the very same input is not run again."""
+    source, results = resolve_table(spark, table_path(data_dir, "documents")), {}
+    for name, stage in stages:
+        output_path, stamp = f"{work_folder}/{name}", files.change_stamp(spark, source)
+        folder = current_version(spark, output_path)
+        if folder is None or files.read_text(spark, f"{folder}/{_INPUT_STAMP}") != stamp:
+            with scratch_scope(spark), new_version(spark, output_path) as folder:
+                stage(spark, spark.read.parquet(source), data_dir).write.parquet(folder)
+                files.write_text(spark, f"{folder}/{_INPUT_STAMP}", stamp)
+        source = results[name] = folder
+    return results
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and read again by the next."""
-    docs = stored_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *_, pieces = _publish_stages(spark, STAGES, sf_dir, scratch_path(spark, "corpus")).values()
+    return spark.read.parquet(pieces)
+
+
+def _join_pieces(spark: SparkSession, pieces: DataFrame, sf_dir: str) -> DataFrame:
+    return packing.sequences(pieces)
+
+
+def write_training_data(spark: SparkSession, data_dir: str, work_folder: str) -> dict[str, int]:
+    """Publish every stage's result and the padded ``sequences`` below ``work_folder``; return the rows of each.
+
+    After a stop, the same call carries on with the first unfinished stage. Changed documents give new versions of all
+    results, and earlier versions stay.
+    """
+    results = _publish_stages(spark, [*STAGES, ("sequences", _join_pieces)], data_dir, work_folder)
+    return {name: spark.read.parquet(folder).count() for name, folder in results.items()}
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("work_folder", help="where results are published; name it again to resume a stopped run")
+    arguments = parser.parse_args()
+    with build_session("corpus pipeline") as spark:
+        for name, n_rows in write_training_data(spark, **vars(arguments)).items():
+            print(f"{name}: {n_rows} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -59,3 +60,38 @@ def test_the_whole_run_keeps_most_documents_and_no_copies(spark, small_data, tmp
     kept = {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()}
 
     assert 0.6 * len(texts) < len({texts[doc_id] for doc_id in kept}) == len(kept) < len(set(texts.values()))
+
+
+def test_a_table_without_rows_runs_through(spark, tmp_path):
+    documents(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
+
+    assert corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "sequence_id").collect() == []
+
+
+def test_a_stopped_run_resumes_and_changed_documents_start_it_anew(spark, tmp_path, monkeypatch):
+    def add_documents(*keys):
+        rows = [(key, prose(200, key // 2), "en", None, None) for key in keys]
+        documents(spark, rows, COLUMNS).write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+
+    def broken_stage(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped for the test").cast("string"))
+
+    def stop_at(position):
+        stages = corpus_pipeline.STAGES
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(corpus_pipeline, "STAGES", [*stages[:position], (stages[position][0], broken_stage)])
+            corpus_pipeline.write_training_data(spark, str(tmp_path), str(tmp_path / "work"))
+
+    def published():
+        return Counter(marker.parts[-3] for marker in tmp_path.glob("work/*/*/_PUBLISHED"))
+
+    add_documents(2, 3, 4)
+    stop_at(2)
+    assert published() == Counter(["quality_rules", "language_id"])
+
+    n_rows = corpus_pipeline.write_training_data(spark, str(tmp_path), str(tmp_path / "work"))
+    assert list(n_rows.values()) == [3, 3, 2, 2, 2, 1] and published() == Counter(list(n_rows))
+
+    add_documents(6)
+    stop_at(1)
+    assert published() == Counter([*n_rows, "quality_rules"])
