@@ -23,7 +23,7 @@ from tillroll.models.grid import grid_cells
 from tillroll.models.kmeans import fit_kmeans
 from tillroll.models.segmentation import CODE, CustomerEncoder, kmeans_sweep
 from tillroll.models.silhouette import silhouettes
-from tillroll.operators.customers import PERSONAS, RFM, Z_RFM, active_rfm
+from tillroll.operators.customers import PERSONAS, RFM, Z_RFM, active_rfm, undated_lines
 from tillroll.plans import customers as queries
 from tillroll.sources.tables import table_path
 
@@ -268,3 +268,14 @@ def test_unusable_dates_are_reported_and_give_no_customers(spark, rows, message,
         assert active_rfm(frame(spark, rows)).isEmpty()
 
     assert message in caplog.text
+
+
+def test_the_lines_behind_an_invalid_date_are_named(spark, caplog):
+    lines = frame(spark, [order_line(order_id="good"), order_line(order_id="bad", order_date=None)])
+    lines = lines.withColumn("order_date", F.coalesce(F.col("order_date").cast("string"), F.lit("2024-02-30")))
+
+    with caplog.at_level(logging.ERROR, "tillroll"):
+        assert active_rfm(lines, min_lines=1).isEmpty()
+
+    assert "orders bad ('2024-02-30');" in caplog.text
+    assert undated_lines(lines).collect() == lines.where(F.col("order_id") == "bad").collect()

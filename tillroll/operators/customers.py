@@ -14,6 +14,7 @@ log = logging.getLogger(__name__)
 RFM = ("recency", "frequency", "monetary")
 Z_RFM = tuple(f"z_{name}" for name in RFM)
 MIN_LINES_PER_ACTIVE_YEAR = 10
+SHOWN_UNDATED_LINES = 5
 # The names of the customer groups, from the highest mean spending to the lowest.
 PERSONAS = ["Super Loyalists", "High Spenders", "Dormant Customers"]
 
@@ -49,18 +50,26 @@ def yearly_activity(lines: DataFrame, min_lines: int = MIN_LINES_PER_ACTIVE_YEAR
     return years.withColumn("is_active", F.col("order_year").isNotNull() & (F.col("n_lines") >= min_lines))
 
 
+def undated_lines(lines: DataFrame) -> DataFrame:
+    """The lines, as they came, whose order date is missing or is no date."""
+    return lines.where(F.col("order_date").try_cast("date").isNull())
+
+
 def active_rfm(lines: DataFrame, min_lines: int = MIN_LINES_PER_ACTIVE_YEAR) -> DataFrame:
     """``rfm`` from the first to the last active year, so that a mistyped year does not age every customer.
 
-    An invalid order date, or a table without an active year, is logged as an error and gives no rows.
+    An invalid order date, or a table without an active year, is logged as an error and gives no rows. The error shows
+    some of the ``undated_lines``.
     """
+    culprits = undated_lines(lines).select("order_id", "order_date")
     lines = lines.withColumn("order_date", F.col("order_date").try_cast("date"))
     active_year = F.when(F.col("is_active"), F.col("order_year"))
     undated = F.when(F.col("order_year").isNull(), F.col("n_lines"))
     span = yearly_activity(lines, min_lines).agg(F.min(active_year), F.max(active_year), F.sum(undated))
     first, last, n_undated = span.first()
     if n_undated:
-        log.error("%d order lines have no valid order date; clean them first", n_undated)
+        shown = ", ".join(f"{order_id} ({text!r})" for order_id, text in culprits.take(SHOWN_UNDATED_LINES))
+        log.error("%d order lines have no valid order date, as in the orders %s; clean them first", n_undated, shown)
         first = last = None
     elif first is None:
         log.error("No year has at least %d order lines", min_lines)
