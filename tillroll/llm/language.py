@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.columns import whole_text
-from tillroll.llm.workers import SLICE_BYTES, bounded_runs, byte_lengths
+from tillroll.llm.workers import SLICE_BYTES, bounded_runs, byte_lengths, limit_batches
 from tillroll.session import cluster_width
 
 UNDETERMINED = "und"
@@ -210,6 +210,7 @@ class LanguageModel:
 
     def _answer(self) -> Column:
         automata = self._automata
+        limit_batches(self._spark)
 
         @F.arrow_udf("lang_pred string, score double, margin double")
         def cross_parse(texts: pa.Array) -> pa.Array:

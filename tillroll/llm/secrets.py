@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.columns import whole_text
 from tillroll.llm.key_formats import is_private_key, is_signed_token
+from tillroll.llm.workers import limit_batches
 
 PLAIN_KINDS = ("assign", "access", "hex")
 KINDS = (*PLAIN_KINDS, "private_key", "signed_token", "encoded_secret")
@@ -134,6 +135,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array([find_secrets(text) if text else [] for text in _candidates(texts)], _SPANS)
 
+    limit_batches(docs.sparkSession)
     return docs.select("doc_id", scan(whole_text("text")).alias("spans"))
 
 
@@ -154,4 +156,5 @@ def redact_secrets(docs: DataFrame, marker: str = REDACTED) -> DataFrame:
     def redact(texts: pa.Array) -> pa.Array:
         return pa.array([_redacted(text, marker) if text else None for text in _candidates(texts)], pa.string())
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn("text", F.coalesce(redact(whole_text("text")), "text"))

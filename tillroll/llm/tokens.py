@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import Model
 
 from tillroll.errors import MissingInputError
-from tillroll.llm.workers import PerWorker, byte_lengths
+from tillroll.llm.workers import PerWorker, byte_lengths, limit_batches
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
@@ -146,4 +146,5 @@ class DocumentTokenizer:
     end_id: int
 
     def on_workers(self, spark: SparkSession) -> PerWorker[TextEncoder]:
+        limit_batches(spark)
         return PerWorker(spark, partial(TextEncoder, end_id=self.end_id), Path(self.path).read_text("utf-8"))

@@ -14,6 +14,16 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 SLICE_BYTES = 4 * 1024 * 1024
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand Python about ``SLICE_BYTES`` at a time, unless it has been given a limit of its own.
+
+    A task holds several copies of a batch outside the executor's heap, and by default a batch of texts has 64 MB.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
 
 
 class PerWorker(Generic[T]):
@@ -46,8 +56,9 @@ def bounded_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[p
     for batch in batches:
         for rows in bounded_runs(byte_lengths(batch[column]), SLICE_BYTES):
             yield batch[rows]
-    # Workers outlive their tasks, and Arrow would keep a task's peak memory for the next one.
+    # Workers outlive their tasks, and both Arrow's allocator and the system's would keep a task's peak memory.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def arrow_schema(columns: str) -> pa.Schema:
@@ -64,6 +75,7 @@ def map_values(rows: DataFrame, transform: Callable[[Any], tuple], outputs: str)
     """Of rows of an id and a text or binary value, keep the id and turn the value into the DDL columns ``outputs``."""
     identity, value = rows.schema.fields
     made = arrow_schema(outputs)
+    limit_batches(rows.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches, value.name):
