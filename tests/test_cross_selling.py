@@ -1,5 +1,7 @@
 from tests.support import frame, order_line
+from tillroll.operators import cross_selling
 from tillroll.operators.cross_selling import customer_offers
+from tillroll.sources.scratch import materialize
 
 
 def test_offers_are_found_far_down_a_list_whose_head_the_customer_owns(spark):
@@ -14,3 +16,26 @@ def test_offers_are_found_far_down_a_list_whose_head_the_customer_owns(spark):
 
 def test_no_lines_give_no_offers(spark):
     assert customer_offers(frame(spark, [])).collect() == []
+
+
+def test_lists_that_cannot_beat_the_surest_one_are_never_stored(spark, monkeypatch):
+    common, others = [f"Common {no}" for no in range(20)], [f"Other {no}" for no in range(4)]
+    baskets = [("Rare", *others), *((name, other) for name in common for other in others)]
+    sales = [
+        order_line(order_id=str(no), customer_id=None, product_name=name)
+        for no, basket in enumerate(baskets)
+        for name in basket
+    ]
+    buyers = [f"Buyer {no:02d}" for no in range(30)]
+    owned = [order_line(order_id=None, customer_id=by, product_name=it) for by in buyers for it in ["Rare", *common]]
+    stored = []
+
+    def record(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(cross_selling, "materialize", record)
+    offers = sorted(customer_offers(frame(spark, sales + owned), k=2).collect())
+
+    assert offers == [(buyer, no + 1, others[no], "Rare", 1, 1.0) for buyer in buyers for no in range(2)]
+    assert max(table.count() for table in stored) <= len(sales + owned)

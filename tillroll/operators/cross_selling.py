@@ -28,39 +28,75 @@ def _ranked_companions(baskets: Baskets) -> DataFrame:
     )
 
 
+def _confidence_floors(owned: DataFrame, companions: DataFrame, k: int) -> DataFrame:
+    """A ``floor`` that each of a customer's ``k`` best offers reaches, where one list alone proves it.
+
+    That list is the one of the owned item whose ``k``-th companion is the surest, long lists first. If its head holds
+    ``k`` products that the customer lacks, nothing less sure than the last of these can be offered.
+    """
+    promise = F.struct((F.col("n_companions") >= 2 * k).alias("is_long"), "confidence", "item")
+    lists = owned.join(companions.where(F.col("place") == k), "item")
+    leads = lists.groupBy("customer_id").agg(F.max(promise)["item"].alias("item"))
+    heads = leads.join(companions.where(F.col("place") <= 2 * k), "item")
+    lacked = heads.join(owned.withColumnRenamed("item", "companion"), ["customer_id", "companion"], "anti")
+    last = top_per_group(lacked, ["customer_id"], ["place"], k).where(F.col("rank_no") == k)
+    return last.select("customer_id", F.col("confidence").alias("floor"))
+
+
 def _candidates(owned: DataFrame, companions: DataFrame, k: int) -> DataFrame:
-    """For each customer and owned item, at least the item's first ``k`` companions that the customer lacks.
+    """For each customer and owned item, at least the item's first ``k`` lacked companions that reach the floor.
 
     Nothing further down a list can become an offer. A best seller has nearly every customer and every companion, so the
     lists are read in ever longer stretches, and only for the few owners who have not found ``k`` yet.
     """
-    searching, start, end, found = owned.withColumn("missing", F.lit(k)), 0, 2 * k, []
+    floors = materialize(_confidence_floors(owned, companions, k))
+    searching = owned.join(floors, "customer_id", "left").fillna({"floor": 0.0}).withColumn("missing", F.lit(k))
+    marks = owned.select("customer_id", F.col("item").alias("companion"), F.lit(True).alias("is_owned"))
+    start, end, found = 0, 2 * k, []
     while not found or not searching.isEmpty():
-        stretch = companions.where(F.col("place").between(start + 1, end))
-        offered = searching.join(stretch, "item")
-        marks = owned.select("customer_id", F.col("item").alias("companion"), F.lit(True).alias("is_owned"))
+        goes_on = (F.col("place") == end) & (F.col("n_companions") > end)
+        stretch = companions.where(F.col("place").between(start + 1, end)).withColumn("goes_on", goes_on)
+        offered = searching.join(stretch.drop("place", "n_companions"), "item").where("confidence >= floor")
         checked = materialize(offered.join(marks, ["customer_id", "companion"], "left"))
         found.append(checked.where(F.isnull("is_owned")))
-        longer_lists = checked.where(F.col("n_companions") > end).groupBy("customer_id", "item")
-        progress = longer_lists.agg((F.max("missing") - F.count_if(F.isnull("is_owned"))).alias("missing"))
-        searching, start, end = materialize(progress.where(F.col("missing") > 0)), end, end * _DEPTH_GROWTH
+        progress = checked.groupBy("customer_id", "item", "floor").agg(
+            (F.max("missing") - F.count_if(F.isnull("is_owned"))).alias("missing"), F.max("goes_on").alias("goes_on")
+        )
+        searching = materialize(progress.where((F.col("missing") > 0) & F.col("goes_on")).drop("goes_on"))
+        start, end = end, end * _DEPTH_GROWTH
     return reduce(DataFrame.unionByName, found)
 
 
+def _numbered_names(sales: DataFrame) -> DataFrame:
+    """Each ``product_name`` with a number ``item`` that sorts as the name does."""
+    names = sales.select("product_name").distinct()
+    ordered = names.repartitionByRange("product_name").sortWithinPartitions("product_name")
+    return materialize(ordered.withColumn("item", F.monotonically_increasing_id()))
+
+
 def customer_offers(lines: DataFrame, k: int = OFFERS_PER_CUSTOMER) -> DataFrame:
     """Each customer's ``k`` best offers, by the confidence that the owned product ``because_of`` lends them.
 
-    Ties go to the pair that shares more orders, then to the smaller name.
+    Ties go to the pair that shares more orders, then to the smaller name. Products are numbers until the offers stand.
     """
-    owned = materialize(lines.select("customer_id", F.col("product_name").alias("item")).dropna().distinct())
-    candidates = _candidates(owned, materialize(_ranked_companions(Baskets(lines, "product_name"))), k)
+    sales = lines.select("customer_id", "order_id", "product_name").dropna(subset=["product_name"])
+    names = _numbered_names(sales)
+    numbered = materialize(sales.join(names, "product_name").drop("product_name"))
+    owned = materialize(numbered.select("customer_id", "item").dropna().distinct())
+    candidates = _candidates(owned, materialize(_ranked_companions(Baskets(numbered, "item"))), k)
     reason = F.struct((-F.col("confidence")).alias("doubt"), (-F.col("n_both")).alias("rarity"), "item")
     best = candidates.groupBy("customer_id", "companion").agg(F.min(reason).alias("reason"))
-    return top_per_group(best, ["customer_id"], ["reason.doubt", "reason.rarity", "companion"], k).select(
-        "customer_id",
-        "rank_no",
-        F.col("companion").alias("product_name"),
-        F.col("reason.item").alias("because_of"),
-        (-F.col("reason.rarity")).alias("n_both"),
-        (-F.col("reason.doubt")).alias("confidence"),
+    offers = top_per_group(best, ["customer_id"], ["reason.doubt", "reason.rarity", "companion"], k)
+    return (
+        offers.select("customer_id", "rank_no", "companion", "reason.*")
+        .join(names.toDF("product_name", "companion"), "companion")
+        .join(names.toDF("because_of", "item"), "item")
+        .select(
+            "customer_id",
+            "rank_no",
+            "product_name",
+            "because_of",
+            (-F.col("rarity")).alias("n_both"),
+            (-F.col("doubt")).alias("confidence"),
+        )
     )
