@@ -13,7 +13,7 @@ from tillroll.operators.quantiles import magnitude_buckets
 from tillroll.sources import files
 
 MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 2_000_000
+MAX_ROWS_PER_TASK = 500_000
 
 # Numbers that differ by less than this share of their size may end up in one bin.
 _BUCKET_WIDTH = 0.004
@@ -44,10 +44,26 @@ def filled_name(name: str) -> str:
     return f"{name}_filled"
 
 
+def _worthwhile_tasks(rows: DataFrame, n_rows: int) -> int:
+    return min(math.ceil(n_rows / MIN_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def evenly_spread(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal rows that are too many for one task into equal partitions, the same number for every core.
+
+    A scan is cut by its files' sizes, whatever rows they hold, and every pass waits for its largest partition.
+    """
+    if n_rows <= MAX_ROWS_PER_TASK:
+        return rows
+    at_once = _worthwhile_tasks(rows, n_rows)
+    return rows.repartition(at_once * math.ceil(n_rows / (at_once * MAX_ROWS_PER_TASK)))
+
+
 def arranged_for_passes(rows: DataFrame, n_rows: int) -> DataFrame:
-    """The rows without a shuffle in partitions that outweigh the cost of a task, each in a repeatable order."""
-    worthwhile = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
-    return rows.coalesce(max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))).sortWithinPartitions(*rows.columns)
+    """The rows in partitions of bounded size that outweigh the cost of a task, each in a repeatable order."""
+    is_small = n_rows <= MAX_ROWS_PER_TASK
+    parts = rows.coalesce(_worthwhile_tasks(rows, n_rows)) if is_small else evenly_spread(rows, n_rows)
+    return parts.sortWithinPartitions(*rows.columns)
 
 
 def _bin_edges(buckets: pd.DataFrame, bins: int) -> list[float]:

@@ -16,7 +16,15 @@ from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_SEED
 from tillroll.errors import NotEnoughDataError
-from tillroll.models.inputs import InputEncoding, InputProfile, Problem, arranged_for_passes, filled_name, index_name
+from tillroll.models.inputs import (
+    InputEncoding,
+    InputProfile,
+    Problem,
+    arranged_for_passes,
+    evenly_spread,
+    filled_name,
+    index_name,
+)
 from tillroll.session import concurrently
 from tillroll.sources.scratch import checkpointed, materialize
 
@@ -218,7 +226,8 @@ class Linear:
             _assembler([*one_hot, *map(filled_name, data.problem.numbers)]),
             kind(regParam=self.lasso * math.sqrt(data.label_variance), elasticNetParam=1.0, tol=1e-4),
         ]
-        return Model(encoding, Pipeline(stages=stages).fit(encoding.apply(data.examples)))
+        examples = evenly_spread(data.examples, data.n_rows)
+        return Model(encoding, Pipeline(stages=stages).fit(encoding.apply(examples)))
 
 
 Learner = BoostedTrees | RandomForest | Linear
