@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import ClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ from tillroll.models.inputs import (
     filled_name,
     index_name,
 )
+from tillroll.models.moments import with_same_moments
 from tillroll.session import concurrently
 from tillroll.sources.scratch import checkpointed, materialize
 
@@ -145,7 +146,10 @@ class TrainingSet:
         # The metadata tells trees the number of classes even if some do not occur.
         kind = {"type": "nominal", "num_vals": self.n_classes} if self.n_classes else {"type": "numeric"}
         label = F.col("label").alias("label", metadata={"ml_attr": kind})
-        return _assembler(indexes).transform(arranged).select("features", label, "weight")
+        # The assembler only describes the features here; vectors of plain numbers are cheaper to make from an array.
+        described = _assembler(indexes).transform(arranged).schema["features"].metadata
+        features = array_to_vector(F.array(*indexes)).alias("features", metadata=described)
+        return arranged.select(features, label, "weight")
 
 
 def _fit_trees(kind: type, data: TrainingSet, bins: int, min_leaf_rows: int, folded: bool, **settings) -> Model:
@@ -220,13 +224,21 @@ class Linear:
         text = [index_name(name) for name, n_levels in encoding.n_levels.items() if n_levels]
         one_hot = [f"{name}_one_hot" for name in text]
         kind = LogisticRegression if data.problem.classify else LinearRegression
+        estimator = kind(regParam=self.lasso * math.sqrt(data.label_variance), elasticNetParam=1.0, tol=1e-4)
+        if data.problem.few_combinations and not data.problem.classify:
+            # Least squares sees only the count, the means and the covariances of each combination of levels.
+            filled = {name: F.coalesce(name, F.lit(mean)) for name, mean in encoding.means.items()}
+            filled["label"] = F.coalesce("label", F.raise_error("An example has no label."))
+            condensed = with_same_moments(data.examples.withColumns(filled), data.problem.text, list(filled))
+            examples, estimator = materialize(condensed), estimator.setWeightCol("weight")
+        else:
+            examples = evenly_spread(data.examples, data.n_rows)
         # The encoder drops each input's last index, the one for null and unseen values, so those become all zeros.
         stages = [
             OneHotEncoder(inputCols=text, outputCols=one_hot),
             _assembler([*one_hot, *map(filled_name, data.problem.numbers)]),
-            kind(regParam=self.lasso * math.sqrt(data.label_variance), elasticNetParam=1.0, tol=1e-4),
+            estimator,
         ]
-        examples = evenly_spread(data.examples, data.n_rows)
         return Model(encoding, Pipeline(stages=stages).fit(encoding.apply(examples)))
 
 
