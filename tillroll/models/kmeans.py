@@ -1,12 +1,14 @@
-"""Spark ML's k-means, run from several starts on all points."""
+"""Spark's k-means, run from several starts on all points."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from py4j.java_gateway import JavaObject
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_SEED
@@ -46,9 +48,20 @@ class Clustering:
         return _nearest(self.columns, self.centres)
 
 
-def _one_start(vectors: DataFrame, k: int, seed: int) -> tuple[float, list[list[float]]]:
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(vectors)
-    return model.summary.trainingCost, sorted(centre.tolist() for centre in model.clusterCenters())
+def _vectors(points: DataFrame) -> JavaObject:
+    """The points as the RDD of vectors that Spark's k-means works on, so that all starts can share it.
+
+    PySpark's own entry points convert the points again for every start: from rows on every pass, or from Python.
+    """
+    assembled = VectorAssembler(inputCols=points.columns, outputCol="features").transform(points).select("features")
+    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(checkpointed(assembled)))
+    return matrix._java_matrix_wrapper._java_model.rows()
+
+
+def _one_start(spark: SparkSession, vectors: JavaObject, k: int, seed: int) -> tuple[float, list[list[float]]]:
+    kmeans = spark.sparkContext._gateway.jvm.org.apache.spark.mllib.clustering.KMeans()
+    model = kmeans.setK(k).setSeed(seed).setMaxIterations(MAX_ITERATIONS).setEpsilon(TOLERANCE).run(vectors)
+    return model.trainingCost(), sorted(list(centre.toArray()) for centre in model.clusterCenters())
 
 
 def _measured(points: DataFrame, centres: dict[int, list[list[float]]]) -> dict[int, Clustering]:
@@ -75,11 +88,10 @@ def fit_kmeans(
     n_points = points.count()
     if not n_points:
         return {k: Clustering(points.columns, [], [], 0.0) for k in ks}
-    assembler = VectorAssembler(inputCols=points.columns, outputCol="features")
-    vectors = checkpointed(assembler.transform(arranged_for_passes(points, n_points)).select("features")).cache()
+    spark, vectors = points.sparkSession, _vectors(arranged_for_passes(points, n_points)).cache()
     try:
-        attempts = (partial(_one_start, vectors, k, seed + start) for k in ks for start in range(starts))
-        runs = concurrently(points.sparkSession, attempts)
+        attempts = (partial(_one_start, spark, vectors, k, seed + start) for k in ks for start in range(starts))
+        runs = concurrently(spark, attempts)
     finally:
-        vectors.unpersist()
+        vectors.unpersist(False)
     return _measured(points, {k: min(runs[at * starts : (at + 1) * starts])[1] for at, k in enumerate(ks)})
