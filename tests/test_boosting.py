@@ -12,7 +12,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
-from tillroll.models import boosting, explain
+from tillroll.models import boosting, explain, peers
 from tillroll.models.inputs import Problem, index_name
 from tillroll.models.learners import BoostedTrees, Model, TrainingSet, fit
 from tillroll.sources.scratch import materialize
@@ -75,3 +75,28 @@ def test_many_tasks_fit_exactly_the_same_model_and_leave_nothing_behind(spark, e
 
     assert spread.predict(examples).collect() == in_one_task.predict(examples).collect()
     assert held() <= held_before
+
+
+def test_a_table_of_several_partitions_needs_no_job_per_round(spark, examples, monkeypatch):
+    data = TrainingSet.of(examples, PROBLEM)
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 2000)
+
+    assert count_jobs(spark, lambda: data.fit(BOOSTING)) < 10
+
+
+@pytest.mark.parametrize(
+    ("module", "limit"),
+    [
+        (peers, "TRIAL_SECONDS"),
+        (boosting, "MAX_HELD_BYTES"),
+        (boosting, "MAX_NODES_BY_CODE"),
+        (boosting, "MAX_MATCHED_NODES"),
+    ],
+)
+def test_the_model_is_the_same_beyond_each_limit(examples, monkeypatch, module, limit):
+    data = TrainingSet.of(examples, PROBLEM)
+    within = data.fit(BOOSTING).predictor
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 2000)
+    monkeypatch.setattr(module, limit, 0)
+
+    np.testing.assert_equal(data.fit(BOOSTING).predictor.trees, within.trees)

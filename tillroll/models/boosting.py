@@ -1,8 +1,11 @@
-"""Gradient boosting as Spark passes over cached blocks of examples.
+"""Gradient boosting as passes of Spark tasks over their blocks of examples.
 
 The losses, splits and steps are those of Spark ML's boosted trees, but a pass is cheaper: an example takes about a byte
-per input, tasks add up whole blocks at a time, and only the lighter child of each split is counted. Tasks return
+per input, tasks add up whole blocks at a time, and only the lighter child of each split is counted. Tasks give out only
 histograms, whose size the depth and the bins bound, whatever the number of examples.
+
+Where the cluster can hold all partitions at once, a whole fit is one barrier stage. Elsewhere each pass is a job over
+cached blocks. The trees are exactly the same.
 """
 
 import math
@@ -19,21 +22,29 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models.trees import LEAF, Layout, Tree, grow, leaf_finder
+from tillroll.models.codes import decode, encode, input_groups, matcher, sums_per_input
+from tillroll.models.peers import Gather, run_together
+from tillroll.models.trees import LEAF, Layout, Tree, grow, leaf_finder, ways_to
 from tillroll.sources import files
 from tillroll.sources.scratch import shared_folder
 
 ROUNDS_PER_CHECKPOINT = 5
 # A block's working arrays stay in the processor's cache.
 ROWS_PER_BLOCK = 30_000
-# A pass over this many rows takes about as long as starting its task.
+# A pass over this many rows outweighs handing on its histograms.
 ROWS_PER_TASK = 500_000
+# A task keeps at most this many bytes of examples between passes; larger partitions are left to Spark's cache.
+MAX_HELD_BYTES = 256 * 1024 * 1024
 # The histograms of more tasks than this are first added up on the executors.
 MAX_COLLECTED_PARTS = 32
+# Up to this many nodes have a cell for every value of a code, which takes one addition per code instead of per input.
+MAX_NODES_BY_CODE = 8
+# Holding a row against more nodes than this at once takes longer than following it down the tree.
+MAX_MATCHED_NODES = 512
 
 _TREE_COLUMNS = "round int, depth int, feature array<long>, value array<double>, gain array<double>, goes_right binary"
 
-# The ``indexes`` of some examples and the model's ``error`` on them; for classes their label as a ``sign``, and a
+# The ``codes`` of some examples and the model's ``error`` on them; for classes their label as a ``sign``, and a
 # ``weight`` unless that is always 1.
 Block = dict[str, np.ndarray]
 # The places and values of those cells of some histograms that are not empty.
@@ -41,7 +52,8 @@ Cells = tuple[np.ndarray, np.ndarray]
 
 
 def _matrix(indexes: pa.ListArray, widths: np.ndarray) -> np.ndarray:
-    return indexes.flatten().to_numpy().astype(np.min_scalar_type(widths.max())).reshape(-1, len(widths))
+    """The indexes as a matrix of inputs by rows."""
+    return indexes.flatten().to_numpy().reshape(-1, len(widths)).T.astype(np.min_scalar_type(widths.max()), order="C")
 
 
 @dataclass(frozen=True, eq=False)
@@ -109,20 +121,22 @@ class Ensemble:
 
 def _blocks(examples: DataFrame, widths: np.ndarray, classify: bool, n_tasks: int) -> RDD:
     """The examples before the first tree. They are packed ahead of the shuffle that deals them to the tasks."""
+    groups = input_groups(widths)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch["label"].null_count or not np.isfinite(batch["label"].to_numpy()).all():
                 raise ValueError("Every example needs a finite label.")
-            columns = _matrix(batch["indexes"], widths), batch["label"].to_numpy(), batch["weight"].to_numpy()
+            codes = encode(_matrix(batch["indexes"], widths), widths, groups)
+            columns = codes, batch["label"].to_numpy(), batch["weight"].to_numpy()
             yield pa.record_batch({"packed": [pickle.dumps(columns)]})
 
     def as_block(pieces: list[tuple]) -> Block:
-        indexes, label, weight = map(np.concatenate, zip(*pieces))
+        codes, label, weight = map(np.hstack, zip(*pieces))
         block = {"error": 1 - 2 * label, "sign": (2 * label - 1).astype(np.int8)} if classify else {"error": -label}
         if weight.max() > 1:
             block["weight"] = weight.astype(np.min_scalar_type(int(weight.max())))
-        return block | {"indexes": indexes}
+        return block | {"codes": codes}
 
     def unpack(rows: Iterable[tuple]) -> Iterator[Block]:
         pieces, n_rows = [], 0
@@ -138,40 +152,65 @@ def _blocks(examples: DataFrame, widths: np.ndarray, classify: bool, n_tasks: in
     return examples.mapInArrow(pack, "packed binary").repartition(n_tasks).rdd.mapPartitions(unpack)
 
 
-def _targets(block: Block, rows: np.ndarray, is_first: bool) -> np.ndarray:
+def _targets(block: Block, is_first: bool) -> np.ndarray:
     """The first tree learns the labels, each later one the negative gradient of the squared or the logistic loss."""
-    error = block["error"].take(rows)
     if is_first:
-        return -error
+        return -block["error"]
     if "sign" not in block:
-        return -2 * error
-    sign = block["sign"].take(rows)
+        return -2 * block["error"]
     with np.errstate(over="ignore"):
-        return 4 * sign / (1 + np.exp(2 * (sign * error + 1)))
+        return 4 * block["sign"] / (1 + np.exp(2 * (block["sign"] * block["error"] + 1)))
+
+
+def _at_nodes(
+    blocks: Iterable[Block], tree: Tree, nodes: np.ndarray, widths: np.ndarray, groups: list[list[int]]
+) -> Iterator[tuple[Block, np.ndarray]]:
+    """Of each block the examples that end at one of the leaves ``nodes``, and for each the place of its leaf there."""
+    if not tree.depth:
+        yield from ((block, np.zeros(len(block["error"]), np.intp)) for block in blocks)
+        return
+    if len(nodes) <= MAX_MATCHED_NODES:
+        find = matcher(ways_to(tree, nodes, widths), widths, groups)
+    else:
+        leaves, place_of = leaf_finder(tree, widths), np.full(len(tree.feature), -1)
+        place_of[nodes] = np.arange(len(nodes))
+
+        def find(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            reached = place_of.take(leaves(decode(codes, widths, groups)))
+            return np.flatnonzero(reached >= 0), reached[reached >= 0]
+
+    for block in blocks:
+        rows, places = find(block["codes"])
+        yield {name: values.take(rows, axis=-1, mode="wrap") for name, values in block.items()}, places
 
 
 def _histograms(
     blocks: Iterable[Block], tree: Tree, nodes: np.ndarray, is_first: bool, widths: np.ndarray, unit: float
 ) -> np.ndarray:
     """One row of cells for each of the leaves ``nodes``, with targets in whole multiples of ``unit``."""
-    n_cells, leaves = widths.sum(), leaf_finder(tree, widths)
-    cells, first_cell = np.zeros(len(nodes) * n_cells, complex), np.full(len(tree.feature), -1)
-    first_cell[nodes] = np.arange(len(nodes)) * n_cells
-    for block in blocks:
-        places = first_cell.take(leaves(block["indexes"]))
-        rows = np.flatnonzero(places >= 0)
-        places, indexes, sums = places.take(rows), block["indexes"].take(rows, axis=0), np.ones(len(rows), complex)
-        sums.imag = np.rint(_targets(block, rows, is_first) / unit) * unit
-        if "weight" in block:
-            sums *= block["weight"].take(rows)
-        for offset, column in zip(widths.cumsum() - widths, indexes.T):
-            np.add.at(cells[offset:], places + column, sums)
-    return cells.reshape(len(nodes), n_cells)
+    groups, by_code = input_groups(widths), len(nodes) <= MAX_NODES_BY_CODE
+    sizes = np.array([widths[group].prod() for group in groups]) if by_code else widths
+    n_cells, starts = sizes.sum(), sizes.cumsum() - sizes
+    cells = np.zeros(len(nodes) * n_cells, complex)
+    for block, places in _at_nodes(blocks, tree, nodes, widths, groups):
+        first_cells, sums = places * n_cells, np.empty(len(places), complex)
+        sums.real = block.get("weight", 1)
+        np.multiply(np.rint(_targets(block, is_first) / unit), block.get("weight", 1) * unit, out=sums.imag)
+        for start, column in zip(starts, block["codes"] if by_code else decode(block["codes"], widths, groups)):
+            np.add.at(cells[start:], first_cells + column, sums)
+    cells = cells.reshape(len(nodes), n_cells)
+    if not by_code:
+        return cells
+    per_input = {}
+    for group, per_code in zip(groups, np.split(cells, starts[1:], axis=1)):
+        per_input.update(sums_per_input(per_code, widths, group))
+    return np.hstack([per_input[no] for no in range(len(widths))])
 
 
 def _corrected(blocks: Iterable[Block], tree: Tree, widths: np.ndarray) -> Iterator[Block]:
-    leaves = leaf_finder(tree, widths)
-    return (block | {"error": block["error"] + tree.value.take(leaves(block["indexes"]))} for block in blocks)
+    leaves, groups = leaf_finder(tree, widths), input_groups(widths)
+    for block in blocks:
+        yield block | {"error": block["error"] + tree.value.take(leaves(decode(block["codes"], widths, groups)))}
 
 
 def _filled(cells: np.ndarray) -> Cells:
@@ -182,21 +221,24 @@ def _filled(cells: np.ndarray) -> Cells:
 def _added(parts: Iterable[Cells], n_cells: int) -> np.ndarray:
     cells = np.zeros(n_cells, complex)
     for places, values in parts:
-        cells[places] += values
+        # An unpickled array has a copy of its type, for which numpy would take a far slower loop.
+        np.add.at(cells, places, values.view(complex))
     return cells
 
 
 class _Partition:
-    """Examples that fill only one partition, inside its task. No sums are missing, so one task makes all passes."""
+    """The examples of one partition, inside the task that makes all their passes. ``gather`` reaches any other ones."""
 
-    def __init__(self, blocks: Iterable[Block]):
-        self._blocks = list(blocks)
+    def __init__(self, blocks: Iterable[Block], gather: Gather | None = None):
+        self._blocks, self._gather = list(blocks), gather
 
     def add_up(self, measure: Callable[[Iterable[Block]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-        return measure(self._blocks).reshape(shape)
+        cells = measure(self._blocks)
+        return (_added(self._gather(_filled(cells)), cells.size) if self._gather else cells).reshape(shape)
 
     def update(self, change: Callable[[Iterable[Block]], Iterator[Block]]) -> None:
-        self._blocks = list(change(self._blocks))
+        for no, block in enumerate(change(self._blocks)):
+            self._blocks[no] = block
 
 
 class _Partitions:
@@ -260,10 +302,14 @@ def boost(
             yield tuple(step)
 
     n_tasks = min(math.ceil(n_rows / ROWS_PER_TASK), max(spark.sparkContext.defaultParallelism, 2))
-    blocks = _blocks(examples, widths, classify, n_tasks)
+    blocks, trees = _blocks(examples, widths, classify, n_tasks), None
+    # About a byte per input, eight for the error and a few for sign and weight.
+    n_bytes = n_rows * (len(widths) + 10)
     if n_tasks == 1:
         trees = blocks.mapPartitions(lambda some: fit_trees(_Partition(some))).collect()
-    else:
+    elif n_tasks <= MAX_COLLECTED_PARTS and n_bytes <= n_tasks * MAX_HELD_BYTES:
+        trees = run_together(spark, blocks, lambda some, gather: list(fit_trees(_Partition(some, gather))))
+    if trees is None:
         with closing(_Partitions(spark, blocks)) as data:
             trees = list(fit_trees(data))
     return Ensemble(list(map(Tree._make, trees)), widths, classify, depth, rate)

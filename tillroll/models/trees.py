@@ -33,7 +33,7 @@ class Tree(NamedTuple):
 
 
 def leaf_finder(tree: Tree, widths: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
-    """A function from a matrix of rows by inputs to the node at which each row ends."""
+    """A function from a matrix of inputs by rows to the node at which each row ends."""
     is_split = tree.feature != LEAF
     feature = np.where(is_split, tree.feature, widths.argmin())
     sizes = widths[feature]
@@ -44,17 +44,36 @@ def leaf_finder(tree: Tree, widths: np.ndarray) -> Callable[[np.ndarray], np.nda
     onward[is_split.repeat(sizes)] += np.unpackbits(np.frombuffer(tree.goes_right, np.uint8))[: sizes[is_split].sum()]
 
     def leaves(indexes: np.ndarray) -> np.ndarray:
+        rows = np.arange(indexes.shape[1])
         if not tree.depth:
-            return np.zeros(len(indexes), np.intp)
-        cells, row_starts = indexes.ravel(), np.arange(0, indexes.size, len(widths))
-        node = onward.take(indexes[:, feature[0]]).astype(np.intp)
+            return np.zeros_like(rows)
+        cells, input_start = indexes.ravel(), feature * len(rows)
+        node = onward.take(indexes[feature[0]]).astype(np.intp)
+        # Every place exists, so wrapping only saves the check of the bounds.
         for _ in range(tree.depth - 1):
-            node = onward.take(start.take(node) + cells.take(feature.take(node) + row_starts)).astype(np.intp)
+            cell, place = input_start.take(node, mode="wrap"), start.take(node, mode="wrap")
+            cell += rows
+            place += cells.take(cell, mode="wrap")
+            node[:] = onward.take(place, mode="wrap")
         return node
 
     return leaves
 
 
+def ways_to(tree: Tree, nodes: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """For each of some ``nodes`` of the last level, which indexes of all inputs no split above it turns away."""
+    splits = np.flatnonzero(tree.feature != LEAF)
+    is_asked = tree.feature[splits, None] == np.arange(len(widths)).repeat(widths)
+    turns = np.full(is_asked.shape, -1, np.int8)
+    turns[is_asked] = np.unpackbits(np.frombuffer(tree.goes_right, np.uint8))[: np.count_nonzero(is_asked)]
+    allowed = np.ones((len(nodes), widths.sum()), bool)
+    for _ in range(tree.depth):
+        split_no, other_side = (nodes - 1) // 2, (nodes % 2).astype(np.int8)
+        allowed &= turns[split_no] != other_side[:, None]
+        nodes = splits[split_no]
+    return allowed
+
+
 def _best_cuts(cells: np.ndarray, is_text: bool, min_weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For one input and each node: the most squared error that a cut removes, its left sums and its right indexes."""
     rank = np.arange(cells.shape[1])
