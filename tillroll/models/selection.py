@@ -5,15 +5,16 @@ from collections.abc import Callable, Hashable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
 from statistics import fmean, pstdev
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import DEFAULT_SEED
-from tillroll.models.inputs import Problem
-from tillroll.models.learners import BoostedTrees, Learner, TrainingSet
-from tillroll.operators.sampling import split_rows
+from tillroll.models.inputs import Problem, index_name
+from tillroll.models.learners import BoostedTrees, Learner, Linear, Model, TrainingSet
+from tillroll.operators.sampling import repeat_rows, split_rows
 from tillroll.session import concurrently
 from tillroll.sources.scratch import materialize
 
@@ -70,6 +71,25 @@ class CrossValidation:
         numbers = range(1, folds + 1)
         others = (partial(TrainingSet.of, dealt.where(F.col("fold") != fold), problem, seed) for fold in numbers)
         self._training_sets = dict(zip(numbers, concurrently(self._spark, others)))
+        self._counted, self._locks = {}, {fold: Lock() for fold in numbers}
+
+    def _combinations(self, fold: int, bins: int) -> DataFrame:
+        """The ``count`` of the fold's examples for each class and combination of indexes, made once for all trees."""
+        data = self._training_sets[fold]
+        with self._locks[fold]:
+            if (fold, bins) not in self._counted:
+                encoded = data.profile.encoding(bins).apply(self._dealt.where(F.col("fold") == fold))
+                counts = encoded.groupBy("label", *map(index_name, data.problem.inputs)).count()
+                self._counted[fold, bins] = materialize(counts)
+            return self._counted[fold, bins]
+
+    def _answers(self, fold: int, learner: Learner, model: Model) -> DataFrame:
+        """Every example of the fold with its prediction. Trees answer once for examples that they cannot tell apart."""
+        problem = self._training_sets[fold].problem
+        if problem.few_combinations and problem.classify and not isinstance(learner, Linear):
+            answers = model.predict_encoded(self._combinations(fold, learner.bins), ["label", "count"])
+            return repeat_rows(answers).drop("copy_no")
+        return model.predict_encoded(model.encoding.apply(self._dealt.where(F.col("fold") == fold)), ["label"])
 
     def models(self, learner: Learner) -> dict:
         """For each fold, the model that has not seen it."""
@@ -81,14 +101,11 @@ class CrossValidation:
 
         def evaluate(fold: int, longest: Learner, family: Mapping[Hashable, Learner]) -> dict:
             model = self._training_sets[fold].fit(longest)
-            held_out = model.encoding.apply(self._dealt.where(F.col("fold") == fold))
-            return {
-                candidate: (model if learner == longest else model.after_rounds(learner.rounds))
-                .predict_encoded(held_out, ["label"])
-                .agg(metric)
-                .first()[0]
-                for candidate, learner in family.items()
-            }
+            scores = {}
+            for candidate, learner in family.items():
+                its_model = model if learner == longest else model.after_rounds(learner.rounds)
+                scores[candidate] = self._answers(fold, learner, its_model).agg(metric).first()[0]
+            return scores
 
         runs = [partial(evaluate, fold, *fit) for fit in _shared_fits(learners).items() for fold in self._training_sets]
         results = concurrently(self._spark, runs)
