@@ -1,4 +1,5 @@
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -15,6 +16,7 @@ from tests.support import assert_same_rows
 from tillroll.models import boosting, explain, peers
 from tillroll.models.inputs import Problem, index_name
 from tillroll.models.learners import BoostedTrees, Model, TrainingSet, fit
+from tillroll.session import concurrently
 from tillroll.sources.scratch import materialize
 
 PROBLEM = Problem(text=("colour",), numbers=("size", "age"), classify=False)
@@ -100,3 +102,29 @@ def test_the_model_is_the_same_beyond_each_limit(examples, monkeypatch, module,
     monkeypatch.setattr(module, limit, 0)
 
     np.testing.assert_equal(data.fit(BOOSTING).predictor.trees, within.trees)
+
+
+@pytest.mark.parametrize("limit", ["MAX_NODES_BY_CODE", "MAX_MATCHED_NODES"])
+def test_a_job_per_level_fits_the_same_model_beyond_each_limit(examples, monkeypatch, limit):
+    data, learner = TrainingSet.of(examples, PROBLEM), replace(BOOSTING, rounds=2)
+    held = data.fit(learner).predictor
+    monkeypatch.setattr(boosting, "ROWS_PER_TASK", 2000)
+    monkeypatch.setattr(boosting, "MAX_HELD_BYTES", 0)
+    monkeypatch.setattr(boosting, limit, 0)
+
+    np.testing.assert_equal(data.fit(learner).predictor.trees, held.trees)
+
+
+def test_a_lone_fit_takes_spare_cores_that_share_the_search_and_find_the_same_trees(spark, examples, monkeypatch):
+    data, learner = TrainingSet.of(examples, PROBLEM), replace(BOOSTING, depth=6)
+    in_one_task, n_tasks, deal = data.fit(learner).predictor, [], boosting._blocks
+    monkeypatch.setattr(boosting, "ROWS_PER_SPARE_CORE", 2000)
+    monkeypatch.setattr(boosting, "MIN_SHARED_NODES", 1)
+    monkeypatch.setattr(boosting, "_blocks", lambda *given: n_tasks.append(given[3]) or deal(*given))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+    models = [data.fit(learner), *concurrently(spark, [partial(data.fit, learner)] * 2)]
+
+    assert n_tasks == [2, 1, 1]
+    for model in models:
+        np.testing.assert_equal(model.predictor.trees, in_one_task.trees)

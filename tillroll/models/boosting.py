@@ -17,14 +17,17 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel, TaskContext
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.models.bundles import Bundles
 from tillroll.models.codes import decode, encode, input_groups, matcher, sums_per_input
+from tillroll.models.descent import Descent
 from tillroll.models.peers import Gather, run_together
-from tillroll.models.trees import LEAF, Layout, Tree, grow, leaf_finder, ways_to
+from tillroll.models.trees import LEAF, Layout, Splits, Tree, best_splits, grow, leaf_finder, ways_to
+from tillroll.session import own_cores
 from tillroll.sources import files
 from tillroll.sources.scratch import shared_folder
 
@@ -33,8 +36,12 @@ ROUNDS_PER_CHECKPOINT = 5
 ROWS_PER_BLOCK = 30_000
 # A pass over this many rows outweighs handing on its histograms.
 ROWS_PER_TASK = 500_000
+# A core that would otherwise be idle still shortens a fit if it takes over this many rows.
+ROWS_PER_SPARE_CORE = 150_000
+# Searching this many nodes for their splits takes longer than hearing the results from other tasks.
+MIN_SHARED_NODES = 64
 # A task keeps at most this many bytes of examples between passes; larger partitions are left to Spark's cache.
-MAX_HELD_BYTES = 256 * 1024 * 1024
+MAX_HELD_BYTES = 448 * 1024 * 1024
 # The histograms of more tasks than this are first added up on the executors.
 MAX_COLLECTED_PARTS = 32
 # Up to this many nodes have a cell for every value of a code, which takes one addition per code instead of per input.
@@ -49,6 +56,8 @@ _TREE_COLUMNS = "round int, depth int, feature array<long>, value array<double>,
 Block = dict[str, np.ndarray]
 # The places and values of those cells of some histograms that are not empty.
 Cells = tuple[np.ndarray, np.ndarray]
+# What each example of a block adds to its cells.
+Sums = Callable[[Block], np.ndarray]
 
 
 def _matrix(indexes: pa.ListArray, widths: np.ndarray) -> np.ndarray:
@@ -162,6 +171,14 @@ def _targets(block: Block, is_first: bool) -> np.ndarray:
         return 4 * block["sign"] / (1 + np.exp(2 * (block["sign"] * block["error"] + 1)))
 
 
+def _sums(block: Block, is_first: bool, unit: float) -> np.ndarray:
+    """Each example's weight and weighted target, the target in whole multiples of ``unit``."""
+    sums = np.empty(len(block["error"]), complex)
+    sums.real = block.get("weight", 1)
+    np.multiply(np.rint(_targets(block, is_first) / unit), block.get("weight", 1) * unit, out=sums.imag)
+    return sums
+
+
 def _at_nodes(
     blocks: Iterable[Block], tree: Tree, nodes: np.ndarray, widths: np.ndarray, groups: list[list[int]]
 ) -> Iterator[tuple[Block, np.ndarray]]:
@@ -185,17 +202,15 @@ def _at_nodes(
 
 
 def _histograms(
-    blocks: Iterable[Block], tree: Tree, nodes: np.ndarray, is_first: bool, widths: np.ndarray, unit: float
+    blocks: Iterable[Block], sums_of: Sums, tree: Tree, nodes: np.ndarray, widths: np.ndarray
 ) -> np.ndarray:
-    """One row of cells for each of the leaves ``nodes``, with targets in whole multiples of ``unit``."""
+    """One row of cells for each of the leaves ``nodes``, from examples that do not remember their way there."""
     groups, by_code = input_groups(widths), len(nodes) <= MAX_NODES_BY_CODE
     sizes = np.array([widths[group].prod() for group in groups]) if by_code else widths
     n_cells, starts = sizes.sum(), sizes.cumsum() - sizes
     cells = np.zeros(len(nodes) * n_cells, complex)
     for block, places in _at_nodes(blocks, tree, nodes, widths, groups):
-        first_cells, sums = places * n_cells, np.empty(len(places), complex)
-        sums.real = block.get("weight", 1)
-        np.multiply(np.rint(_targets(block, is_first) / unit), block.get("weight", 1) * unit, out=sums.imag)
+        first_cells, sums = places * n_cells, sums_of(block)
         for start, column in zip(starts, block["codes"] if by_code else decode(block["codes"], widths, groups)):
             np.add.at(cells[start:], first_cells + column, sums)
     cells = cells.reshape(len(nodes), n_cells)
@@ -229,29 +244,41 @@ def _added(parts: Iterable[Cells], n_cells: int) -> np.ndarray:
 class _Partition:
     """The examples of one partition, inside the task that makes all their passes. ``gather`` reaches any other ones."""
 
-    def __init__(self, blocks: Iterable[Block], gather: Gather | None = None):
-        self._blocks, self._gather = list(blocks), gather
+    def __init__(self, blocks: Iterable[Block], widths: np.ndarray, gather: Gather | None = None, n_tasks: int = 1):
+        self._blocks, self._gather, self._n_tasks = list(blocks), gather, n_tasks
+        groups, kind = input_groups(widths), np.min_scalar_type(widths.max())
+        indexes = [decode(block.pop("codes"), widths, groups).astype(kind) for block in self._blocks]
+        self._descent = Descent(Bundles(indexes, widths))
 
-    def add_up(self, measure: Callable[[Iterable[Block]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-        cells = measure(self._blocks)
-        return (_added(self._gather(_filled(cells)), cells.size) if self._gather else cells).reshape(shape)
+    def histograms(self, sums_of: Sums, tree: Tree, nodes: np.ndarray) -> np.ndarray:
+        if not tree.depth:
+            self._descent.restart(map(sums_of, self._blocks))
+        cells = self._descent.histograms(tree, nodes)
+        return _added(self._gather(_filled(cells)), cells.size).reshape(cells.shape) if self._gather else cells
 
-    def update(self, change: Callable[[Iterable[Block]], Iterator[Block]]) -> None:
-        for no, block in enumerate(change(self._blocks)):
-            self._blocks[no] = block
+    def search(self, find: Callable[..., Splits], *per_node: np.ndarray) -> Splits:
+        """The tasks share out the nodes of a wide level."""
+        if not self._gather or len(per_node[0]) < MIN_SHARED_NODES:
+            return find(*per_node)
+        own = (np.array_split(values, self._n_tasks)[TaskContext.get().partitionId()] for values in per_node)
+        return tuple(map(np.concatenate, zip(*self._gather(find(*own)))))
+
+    def correct(self, tree: Tree) -> None:
+        for block, values in zip(self._blocks, self._descent.values(tree)):
+            block["error"] += values
 
 
 class _Partitions:
     """Examples cached on the executors. A lost part is replayed from the last checkpoint, and only that one is kept."""
 
-    def __init__(self, spark: SparkSession, blocks: RDD):
+    def __init__(self, spark: SparkSession, blocks: RDD, widths: np.ndarray):
         shared_folder(spark)
-        self._spark, self._n_updates, self._checkpoint = spark, 0, None
+        self._spark, self._widths, self._n_updates, self._checkpoint = spark, widths, 0, None
         self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)]
 
-    def add_up(self, measure: Callable[[Iterable[Block]], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
-        blocks, n_cells = self._cached[-1], math.prod(shape)
-        parts = blocks.mapPartitions(lambda some: [_filled(measure(some))])
+    def histograms(self, sums_of: Sums, tree: Tree, nodes: np.ndarray) -> np.ndarray:
+        blocks, widths, n_cells = self._cached[-1], self._widths, len(nodes) * self._widths.sum()
+        parts = blocks.mapPartitions(lambda some: [_filled(_histograms(some, sums_of, tree, nodes, widths))])
         if blocks.getNumPartitions() > MAX_COLLECTED_PARTS:
             parts = parts.repartition(MAX_COLLECTED_PARTS).mapPartitions(lambda some: [_filled(_added(some, n_cells))])
         cells = _added(parts.collect(), n_cells)
@@ -259,7 +286,13 @@ class _Partitions:
             self._cached.pop(0).unpersist()
             if checkpoint := blocks.getCheckpointFile():
                 self._replace_checkpoint(checkpoint)
-        return cells.reshape(shape)
+        return cells.reshape(len(nodes), -1)
+
+    def search(self, find: Callable[..., Splits], *per_node: np.ndarray) -> Splits:
+        return find(*per_node)
+
+    def correct(self, tree: Tree) -> None:
+        self.update(partial(_corrected, tree=tree, widths=self._widths))
 
     def update(self, change: Callable[[Iterable[Block]], Iterator[Block]]) -> None:
         self._cached.append(self._cached[-1].mapPartitions(change).persist(StorageLevel.MEMORY_AND_DISK_DESER))
@@ -290,26 +323,24 @@ def boost(
     unit = math.ulp(8 * math.sqrt(weight * (squares or 1.0)))
 
     def fit_trees(data: "_Partition | _Partitions") -> Iterator[tuple]:
+        search = partial(data.search, partial(best_splits, layout=layout, min_weight=min_leaf_share * weight))
         for round_no in range(rounds):
-
-            def histograms(tree: Tree, nodes: np.ndarray, is_first: bool = round_no == 0) -> np.ndarray:
-                measure = partial(_histograms, tree=tree, nodes=nodes, is_first=is_first, widths=widths, unit=unit)
-                return data.add_up(measure, (len(nodes), widths.sum()))
-
-            grown = grow(histograms, layout, depth, min_leaf_share * weight)
+            histograms = partial(data.histograms, partial(_sums, is_first=round_no == 0, unit=unit))
+            grown = grow(histograms, search, layout, depth, min_leaf_share * weight)
             step = grown._replace(value=grown.value * (rate if round_no else 1.0))
-            data.update(partial(_corrected, tree=step, widths=widths))
+            data.correct(step)
             yield tuple(step)
 
     n_tasks = min(math.ceil(n_rows / ROWS_PER_TASK), max(spark.sparkContext.defaultParallelism, 2))
+    n_tasks = max(n_tasks, min(n_rows // ROWS_PER_SPARE_CORE, own_cores(spark), MAX_COLLECTED_PARTS))
     blocks, trees = _blocks(examples, widths, classify, n_tasks), None
-    # About a byte per input, eight for the error and a few for sign and weight.
-    n_bytes = n_rows * (len(widths) + 10)
+    # About a byte per input, eight for the error, sixteen for the sums, and a few for node, sign and weight.
+    n_bytes = n_rows * (len(widths) + 28)
     if n_tasks == 1:
-        trees = blocks.mapPartitions(lambda some: fit_trees(_Partition(some))).collect()
+        trees = blocks.mapPartitions(lambda some: fit_trees(_Partition(some, widths))).collect()
     elif n_tasks <= MAX_COLLECTED_PARTS and n_bytes <= n_tasks * MAX_HELD_BYTES:
-        trees = run_together(spark, blocks, lambda some, gather: list(fit_trees(_Partition(some, gather))))
+        trees = run_together(spark, blocks, lambda some, gather: [*fit_trees(_Partition(some, widths, gather, n_tasks))])
     if trees is None:
-        with closing(_Partitions(spark, blocks)) as data:
+        with closing(_Partitions(spark, blocks, widths)) as data:
             trees = list(fit_trees(data))
     return Ensemble(list(map(Tree._make, trees)), widths, classify, depth, rate)

@@ -11,6 +11,9 @@ import numpy as np
 
 LEAF = -1
 
+# The gain of each of some nodes; and of those with a gain the input, the left sums, and in a row all indexes' sides.
+Splits = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
+
 
 class Layout(NamedTuple):
     """How many indexes each input has. The first ``n_text`` inputs are text, whose levels have no order."""
@@ -76,22 +79,41 @@ def ways_to(tree: Tree, nodes: np.ndarray, widths: np.ndarray) -> np.ndarray:
 
 def _best_cuts(cells: np.ndarray, is_text: bool, min_weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For one input and each node: the most squared error that a cut removes, its left sums and its right indexes."""
-    rank = np.arange(cells.shape[1])
+    nodes, rank = np.arange(len(cells)), np.arange(cells.shape[1])
     with np.errstate(divide="ignore", invalid="ignore"):
         if is_text:
             # The best set of levels is a run in the order of their means. Absent levels sort last and so go right.
             order = (cells.imag / cells.real).argsort(axis=1, kind="stable")
-            cells, rank = np.take_along_axis(cells, order, axis=1), order.argsort(axis=1)
+            cells, rank = cells[nodes[:, None], order], np.empty_like(order)
+            rank[nodes[:, None], order] = np.arange(cells.shape[1])
         left = cells.cumsum(axis=1)
         right = left[:, -1:] - left
         gains = left.real * right.real * (left.imag / left.real - right.imag / right.real) ** 2
     gains[np.minimum(left.real, right.real) < max(min_weight, 1)] = 0
-    nodes, cut = np.arange(len(cells)), gains.argmax(axis=1)
+    cut = gains.argmax(axis=1)
     return gains[nodes, cut] / left[:, -1].real, left[nodes, cut], rank > cut[:, None]
 
 
-def grow(histograms: Callable[[Tree, np.ndarray], np.ndarray], layout: Layout, depth: int, min_weight: float) -> Tree:
-    """Split level by level; ``histograms`` gives those of some leaves of the tree so far. Ties go to the first input.
+def best_splits(level: np.ndarray, layout: Layout, min_weight: float) -> Splits:
+    """From the histograms of some nodes, the best split of each. Ties go to the first input."""
+    by_input = np.split(level, layout.widths.cumsum()[:-1], axis=1)
+    cuts = (_best_cuts(cells, no < layout.n_text, min_weight) for no, cells in enumerate(by_input))
+    gains, left_sums, goes_right = zip(*cuts)
+    gain = np.max(gains, axis=0)
+    splits = np.flatnonzero(gain > 0)
+    feature = np.argmax(gains, axis=0)[splits]
+    sides = np.concatenate([np.empty(0, bool), *(goes_right[no][node] for no, node in zip(feature, splits))])
+    return gain, feature, np.array(left_sums)[feature, splits], sides
+
+
+def grow(
+    histograms: Callable[[Tree, np.ndarray], np.ndarray],
+    search: Callable[[np.ndarray], Splits],
+    layout: Layout,
+    depth: int,
+    min_weight: float,
+) -> Tree:
+    """Split level by level; ``histograms`` gives those of some leaves of the tree so far, and ``search`` their splits.
 
     Only the lighter child of each split is asked for, because its sibling is the rest of their parent.
     """
@@ -100,16 +122,12 @@ def grow(histograms: Callable[[Tree, np.ndarray], np.ndarray], layout: Layout, d
     sums, sides = level[:, : layout.widths[0]].sum(axis=1), []
     tree.value[:] = sums.imag / sums.real
     while tree.depth < depth:
-        by_input = np.split(level, layout.widths.cumsum()[:-1], axis=1)
-        cuts = (_best_cuts(cells, no < layout.n_text, min_weight) for no, cells in enumerate(by_input))
-        gains, left_sums, goes_right = zip(*cuts)
-        gain = np.max(gains, axis=0)
+        gain, feature, left, goes_right = search(level)
         if not len(splits := np.flatnonzero(gain > 0)):
             break
-        feature, n_nodes = np.argmax(gains, axis=0)[splits], len(tree.feature)
+        n_nodes = len(tree.feature)
         tree.feature[splits - len(level)], tree.gain[splits - len(level)] = feature, gain[splits]
-        sides.append(np.concatenate([goes_right[no][node] for no, node in zip(feature, splits)]))
-        left = np.array(left_sums)[feature, splits]
+        sides.append(goes_right)
         sums = np.column_stack([left, sums[splits] - left]).ravel()
         tree = Tree(
             tree.depth + 1,

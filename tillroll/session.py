@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextvars import copy_context
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -31,6 +31,8 @@ SETTINGS = {
     ),
 }
 
+_side_by_side: ContextVar[int] = ContextVar("side_by_side", default=1)
+
 
 def build_session(app_name: str = "tillroll", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's settings; master, memory and shuffle width come from the cluster."""
@@ -42,6 +44,11 @@ def cluster_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def own_cores(spark: SparkSession) -> int:
+    """The caller's even share of the cores, among the actions that run ``concurrently`` with it."""
+    return spark.sparkContext.defaultParallelism // _side_by_side.get()
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan of few files over all cores, ahead of costly work per row. A larger one is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -56,9 +63,11 @@ def concurrently(
     One fold of a cross-validation or one section of a report rarely fills a cluster. The threads inherit the caller's
     scratch scope, job group and tags, so cancelling the caller cancels them too.
     """
-    pool = ThreadPoolExecutor(at_once)
+    pool, actions = ThreadPoolExecutor(at_once), list(actions)
+    token = _side_by_side.set(_side_by_side.get() * min(at_once, len(actions)))
     try:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
+        _side_by_side.reset(token)
         pool.shutdown(cancel_futures=True)
