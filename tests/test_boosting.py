@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 from functools import partial
 from pathlib import Path
@@ -5,6 +6,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -128,3 +130,16 @@ def test_a_lone_fit_takes_spare_cores_that_share_the_search_and_find_the_same_tr
     assert n_tasks == [2, 1, 1]
     for model in models:
         np.testing.assert_equal(model.predictor.trees, in_one_task.trees)
+
+
+def test_the_entries_of_all_trees_are_added_up_in_place(examples):
+    boosted, n_rows = fit(examples, PROBLEM, BOOSTING).predictor, 65_000
+    indexes = pa.array(np.random.default_rng(3).integers(boosted.widths, size=(n_rows, 3)).tolist())
+    add_up = boosted.leaf_sums(lambda tree: tree.value[:, None].repeat(16, axis=1))
+
+    tracemalloc.start()
+    totals, (_, peak) = add_up(indexes), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    assert peak < 1.5 * totals.nbytes
+    assert np.array_equal(totals[-7000:, 15], boosted.leaf_sums(lambda tree: tree.value)(indexes[-7000:]))

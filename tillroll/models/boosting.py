@@ -34,6 +34,8 @@ from tillroll.sources.scratch import shared_folder
 ROUNDS_PER_CHECKPOINT = 5
 # A block's working arrays stay in the processor's cache.
 ROWS_PER_BLOCK = 30_000
+# So do the totals of this many rows while every tree adds its entries to them.
+ROWS_PER_LOOKUP = 10_000
 # A pass over this many rows outweighs handing on its histograms.
 ROWS_PER_TASK = 500_000
 # A core that would otherwise be idle still shortens a fit if it takes over this many rows.
@@ -65,6 +67,17 @@ def _matrix(indexes: pa.ListArray, widths: np.ndarray) -> np.ndarray:
     return indexes.flatten().to_numpy().reshape(-1, len(widths)).T.astype(np.min_scalar_type(widths.max()), order="C")
 
 
+def _leaf_totals(tables: list[tuple[Callable, np.ndarray]], rows: np.ndarray) -> np.ndarray:
+    """From each tree's ``leaf_finder`` and table of its nodes, the sum of the entries that each row reaches."""
+    totals = np.zeros((rows.shape[1], *tables[0][1].shape[1:]))
+    for start in range(0, len(totals), ROWS_PER_LOOKUP):
+        some, total = rows[:, start : start + ROWS_PER_LOOKUP].copy(), totals[start : start + ROWS_PER_LOOKUP]
+        entries = np.empty_like(total)
+        for leaves, table in tables:
+            total += table.take(leaves(some), axis=0, out=entries, mode="wrap")
+    return totals
+
+
 @dataclass(frozen=True, eq=False)
 class Ensemble:
     """Fitted boosted trees. What they have in common with Spark ML's tree models goes by the same names."""
@@ -98,8 +111,7 @@ class Ensemble:
         def add_up(indexes: pa.ListArray) -> np.ndarray:
             if not prepared:
                 prepared.extend((leaf_finder(tree, widths), per_node(tree)) for tree in map(Tree._make, shared.value))
-            rows = _matrix(indexes, widths)
-            return sum(table.take(leaves(rows), axis=0) for leaves, table in prepared)
+            return _leaf_totals(prepared, _matrix(indexes, widths))
 
         return add_up
 
