@@ -143,3 +143,12 @@ def test_the_entries_of_all_trees_are_added_up_in_place(examples):
 
     assert peak < 1.5 * totals.nbytes
     assert np.array_equal(totals[-7000:, 15], boosted.leaf_sums(lambda tree: tree.value)(indexes[-7000:]))
+
+
+def test_a_partition_is_cut_into_blocks_by_its_number_of_rows(spark, monkeypatch):
+    rows = spark.range(4000, numPartitions=16).select(F.array(F.col("id") % 5), F.lit(0.5), F.lit(1.0))
+    monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 500)
+
+    blocks = boosting._blocks(rows.toDF("indexes", "label", "weight"), np.array([5]), False, 1)
+
+    assert [len(block["error"]) for block in blocks.collect()] == [500] * 8

@@ -189,7 +189,7 @@ def _blocks(examples: DataFrame, widths: np.ndarray, classify: bool, n_tasks: in
         pieces, n_rows = [], 0
         for (packed,) in rows:
             pieces.append(pickle.loads(packed))
-            n_rows += len(pieces[-1][0])
+            n_rows += pieces[-1][0].shape[1]
             if n_rows >= ROWS_PER_BLOCK:
                 yield as_block(pieces)
                 pieces, n_rows = [], 0
