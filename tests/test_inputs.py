@@ -1,3 +1,4 @@
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from tillroll.models import inputs
@@ -11,3 +12,14 @@ def test_one_large_partition_is_dealt_into_equal_ones_of_bounded_size(spark, mon
 
     sizes = [size for _, size in arranged.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 9500 and 900 <= min(sizes) <= max(sizes) <= 1000
+
+
+def test_levels_are_found_among_the_distinct_texts_and_none_is_lost(spark, monkeypatch):
+    colour = F.when(F.col("id") == 777, "rare").when(F.col("id") % 2 == 0, "common")
+    examples, shown, fit = spark.range(1000).select(colour.alias("colour"), "id"), [], StringIndexer.fit
+    monkeypatch.setattr(StringIndexer, "fit", lambda self, rows: shown.append(rows.count()) or fit(self, rows))
+
+    encoding = inputs.InputProfile(examples, inputs.Problem(("colour",), ("id",), classify=True)).encoding()
+
+    assert shown == [3]
+    assert list(encoding.indexer.labelsArray[0]) == ["common", "rare"]

@@ -135,7 +135,8 @@ class InputProfile:
     def __init__(self, examples: DataFrame, problem: Problem):
         text, self._numbers = list(problem.text), problem.numbers
         indexer = StringIndexer(inputCols=text, outputCols=list(map(index_name, text)), stringOrderType="alphabetAsc")
-        self._indexer = indexer.setHandleInvalid("keep").fit(examples)
+        # The indexer decodes every row that it is shown, and the order of the alphabet needs no counts.
+        self._indexer = indexer.setHandleInvalid("keep").fit(examples.select(*text).distinct())
         self._n_levels = dict(zip(text, map(len, self._indexer.labelsArray), strict=True))
         self._buckets = magnitude_buckets(examples, problem.numbers, _BUCKET_WIDTH)
 
