@@ -119,10 +119,10 @@ def test_a_job_per_level_fits_the_same_model_beyond_each_limit(examples, monkeyp
 
 def test_a_lone_fit_takes_spare_cores_that_share_the_search_and_find_the_same_trees(spark, examples, monkeypatch):
     data, learner = TrainingSet.of(examples, PROBLEM), replace(BOOSTING, depth=6)
-    in_one_task, n_tasks, deal = data.fit(learner).predictor, [], boosting._blocks
+    in_one_task, n_tasks, deal = data.fit(learner).predictor, [], boosting.example_blocks
     monkeypatch.setattr(boosting, "ROWS_PER_SPARE_CORE", 2000)
     monkeypatch.setattr(boosting, "MIN_SHARED_NODES", 1)
-    monkeypatch.setattr(boosting, "_blocks", lambda *given: n_tasks.append(given[3]) or deal(*given))
+    monkeypatch.setattr(boosting, "example_blocks", lambda *given: n_tasks.append(given[3]) or deal(*given))
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
 
     models = [data.fit(learner), *concurrently(spark, [partial(data.fit, learner)] * 2)]
@@ -149,6 +149,6 @@ def test_a_partition_is_cut_into_blocks_by_its_number_of_rows(spark, monkeypatch
     rows = spark.range(4000, numPartitions=16).select(F.array(F.col("id") % 5), F.lit(0.5), F.lit(1.0))
     monkeypatch.setattr(boosting, "ROWS_PER_BLOCK", 500)
 
-    blocks = boosting._blocks(rows.toDF("indexes", "label", "weight"), np.array([5]), False, 1)
+    blocks = boosting.example_blocks(rows.toDF("indexes", "label", "weight"), np.array([5]), False, 1)
 
     assert [len(block["error"]) for block in blocks.collect()] == [500] * 8

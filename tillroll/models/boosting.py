@@ -60,6 +60,8 @@ Block = dict[str, np.ndarray]
 Cells = tuple[np.ndarray, np.ndarray]
 # What each example of a block adds to its cells.
 Sums = Callable[[Block], np.ndarray]
+# From the codes and weights of a batch, a matrix of trees by rows that gives each tree weights of its own.
+Resample = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _matrix(indexes: pa.ListArray, widths: np.ndarray) -> np.ndarray:
@@ -80,13 +82,17 @@ def _leaf_totals(tables: list[tuple[Callable, np.ndarray]], rows: np.ndarray) ->
 
 @dataclass(frozen=True, eq=False)
 class Ensemble:
-    """Fitted boosted trees. What they have in common with Spark ML's tree models goes by the same names."""
+    """Fitted trees whose values add up. What they have in common with Spark ML's tree models goes by the same names.
+
+    They are boosted ones, or the ``averaged`` ones of a forest.
+    """
 
     trees: list[Tree]
     widths: np.ndarray
     classify: bool
     depth: int
     rate: float
+    averaged: bool = False
 
     @property
     def getNumTrees(self) -> int:
@@ -116,7 +122,7 @@ class Ensemble:
         return add_up
 
     def output(self, indexes: Column) -> Column:
-        """A regressor's prediction, or half a classifier's log-odds of class 1. Works on streams too."""
+        """A regressor's prediction, or a classifier's score, which is positive for class 1. Works on streams too."""
         add_up = self.leaf_sums(lambda tree: tree.value)
 
         @F.arrow_udf("double")
@@ -125,6 +131,12 @@ class Ensemble:
 
         return boosted_output(indexes)
 
+    def probability(self, output: Column) -> Column:
+        """That of class 1. Boosted trees give out half its log-odds, and a forest the mean of the signs -1 and 1."""
+        if self.averaged:
+            return F.greatest(F.least((1 + output) / 2, F.lit(1.0)), F.lit(0.0))
+        return 1 / (1 + F.exp(-2 * output))
+
     def outputs_with_swaps(self, indexes: Column, donor: Column) -> Column:
         """An array of a row's ``output``, followed by the outputs with each input in turn taken from its ``donor``.
 
@@ -156,7 +168,7 @@ class Ensemble:
         table = pa.table(list(map(list, columns)), names=["round", *Tree._fields])
         spark.createDataFrame(table, _TREE_COLUMNS).coalesce(1).write.parquet(f"{folder}/trees")
         summary = {"widths": self.widths.tolist(), "classify": self.classify, "depth": self.depth, "rate": self.rate}
-        files.write_json(spark, f"{folder}/settings.json", summary)
+        files.write_json(spark, f"{folder}/settings.json", summary | {"averaged": self.averaged})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Ensemble":
@@ -166,7 +178,9 @@ class Ensemble:
         return cls(trees, np.array(summary.pop("widths")), **summary)
 
 
-def _blocks(examples: DataFrame, widths: np.ndarray, classify: bool, n_tasks: int) -> RDD:
+def example_blocks(
+    examples: DataFrame, widths: np.ndarray, classify: bool, n_tasks: int, resample: Resample | None = None
+) -> RDD:
     """The examples before the first tree. They are packed ahead of the shuffle that deals them to the tasks."""
     groups = input_groups(widths)
 
@@ -175,13 +189,14 @@ def _blocks(examples: DataFrame, widths: np.ndarray, classify: bool, n_tasks: in
             if batch["label"].null_count or not np.isfinite(batch["label"].to_numpy()).all():
                 raise ValueError("Every example needs a finite label.")
             codes = encode(_matrix(batch["indexes"], widths), widths, groups)
-            columns = codes, batch["label"].to_numpy(), batch["weight"].to_numpy()
+            weight = batch["weight"].to_numpy()
+            columns = codes, batch["label"].to_numpy(), resample(codes, weight) if resample else weight
             yield pa.record_batch({"packed": [pickle.dumps(columns)]})
 
     def as_block(pieces: list[tuple]) -> Block:
         codes, label, weight = map(np.hstack, zip(*pieces))
         block = {"error": 1 - 2 * label, "sign": (2 * label - 1).astype(np.int8)} if classify else {"error": -label}
-        if weight.max() > 1:
+        if resample or weight.max() > 1:
             block["weight"] = weight.astype(np.min_scalar_type(int(weight.max())))
         return block | {"codes": codes}
 
@@ -350,6 +365,36 @@ class _Partitions:
         self._checkpoint = checkpoint
 
 
+Examples = _Partition | _Partitions
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    n_tasks = min(math.ceil(n_rows / ROWS_PER_TASK), max(spark.sparkContext.defaultParallelism, 2))
+    return max(n_tasks, min(n_rows // ROWS_PER_SPARE_CORE, own_cores(spark), MAX_COLLECTED_PARTS))
+
+
+def make_passes(
+    spark: SparkSession,
+    blocks: RDD,
+    n_rows: int,
+    widths: np.ndarray,
+    fit_trees: Callable[[Examples], Iterator[tuple]],
+    n_weights: int = 1,
+) -> list[Tree]:
+    """The trees of ``fit_trees``, which runs in the tasks if they can hold the ``blocks`` and else directs them."""
+    n_tasks, trees = blocks.getNumPartitions(), None
+    # About a byte per input, two per weight, eight for the error, sixteen for the sums, and two for node and sign.
+    n_bytes = n_rows * (len(widths) + 2 * n_weights + 26)
+    if n_tasks == 1:
+        trees = blocks.mapPartitions(lambda some: fit_trees(_Partition(some, widths))).collect()
+    elif n_tasks <= MAX_COLLECTED_PARTS and n_bytes <= n_tasks * MAX_HELD_BYTES:
+        trees = run_together(spark, blocks, lambda some, hear: list(fit_trees(_Partition(some, widths, hear, n_tasks))))
+    if trees is None:
+        with closing(_Partitions(spark, blocks, widths)) as data:
+            trees = list(fit_trees(data))
+    return list(map(Tree._make, trees))
+
+
 def boost(
     examples: DataFrame, layout: Layout, classify: bool, rounds: int, depth: int, rate: float, min_leaf_share: float
 ) -> Ensemble:
@@ -360,7 +405,7 @@ def boost(
     # No sum of targets exceeds 2^53 of this unit. All sums are therefore exact, and the same in any order of the rows.
     unit = math.ulp(8 * math.sqrt(weight * (squares or 1.0)))
 
-    def fit_trees(data: "_Partition | _Partitions") -> Iterator[tuple]:
+    def fit_trees(data: Examples) -> Iterator[tuple]:
         search = partial(data.search, partial(best_splits, layout=layout, min_weight=min_leaf_share * weight))
         for round_no in range(rounds):
             histograms = partial(data.histograms, partial(_sums, is_first=round_no == 0, unit=unit))
@@ -369,16 +414,5 @@ def boost(
             data.correct(step)
             yield tuple(step)
 
-    n_tasks = min(math.ceil(n_rows / ROWS_PER_TASK), max(spark.sparkContext.defaultParallelism, 2))
-    n_tasks = max(n_tasks, min(n_rows // ROWS_PER_SPARE_CORE, own_cores(spark), MAX_COLLECTED_PARTS))
-    blocks, trees = _blocks(examples, widths, classify, n_tasks), None
-    # About a byte per input, eight for the error, sixteen for the sums, and a few for node, sign and weight.
-    n_bytes = n_rows * (len(widths) + 28)
-    if n_tasks == 1:
-        trees = blocks.mapPartitions(lambda some: fit_trees(_Partition(some, widths))).collect()
-    elif n_tasks <= MAX_COLLECTED_PARTS and n_bytes <= n_tasks * MAX_HELD_BYTES:
-        trees = run_together(spark, blocks, lambda some, gather: [*fit_trees(_Partition(some, widths, gather, n_tasks))])
-    if trees is None:
-        with closing(_Partitions(spark, blocks, widths)) as data:
-            trees = list(fit_trees(data))
-    return Ensemble(list(map(Tree._make, trees)), widths, classify, depth, rate)
+    blocks = example_blocks(examples, widths, classify, tasks_for(spark, n_rows))
+    return Ensemble(make_passes(spark, blocks, n_rows, widths, fit_trees), widths, classify, depth, rate)

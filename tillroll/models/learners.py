@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll import DEFAULT_SEED
 from tillroll.errors import NotEnoughDataError
 from tillroll.models.boosting import Ensemble, boost
+from tillroll.models.forest import grow_forest
 from tillroll.models.inputs import (
     MAX_ROWS_PER_TASK,
     InputEncoding,
@@ -42,7 +43,7 @@ _large_forests = BoundedSemaphore(LARGE_FORESTS_AT_ONCE)
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted Spark ML pipeline, or boosted trees, together with the encoding of the inputs."""
+    """A fitted Spark ML pipeline, or trees grown from histograms, together with the encoding of the inputs."""
 
     encoding: InputEncoding
     fitted: PipelineModel | Ensemble
@@ -63,7 +64,7 @@ class Model:
             if not self.fitted.classify:
                 return scored
             output = F.col("prediction")
-            probability = 1 / (1 + F.exp(-2 * output))
+            probability = self.fitted.probability(output)
             return scored.withColumns({"prediction": (output > 0).cast("int"), "probability": probability})
         scored = self.fitted.transform(encoded)
         if not isinstance(self.predictor, ClassificationModel):
@@ -214,7 +215,10 @@ class BoostedTrees:
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Each tree resamples the single examples, and each split chooses among ``input_share`` of the inputs."""
+    """Each tree resamples the single examples, and each split chooses among ``input_share`` of the inputs.
+
+    Many examples of two classes in few combinations are resampled by the group instead of being passed over one by one.
+    """
 
     trees: int = 20
     depth: int = 8
@@ -223,6 +227,11 @@ class RandomForest:
     bins: int = 64
 
     def fit(self, data: TrainingSet) -> Model:
+        if data.problem.few_combinations and data.n_classes == 2 and data.n_rows > MAX_ROWS_PER_TASK:
+            encoding, table = data.profile.encoding(self.bins), data.tree_table(self.bins, folded=True)
+            groups = table.select(encoding.indexes.alias("indexes"), "label", "weight")
+            settings = self.trees, self.depth, self.input_share, data.min_leaf_share(self.min_leaf_rows), data.seed
+            return Model(encoding, grow_forest(groups, encoding.layout, *settings))
         with _large_forests if data.n_rows > MAX_ROWS_PER_TASK else nullcontext():
             return _fit_trees(
                 RandomForestClassifier if data.problem.classify else RandomForestRegressor,

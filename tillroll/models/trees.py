@@ -103,11 +103,15 @@ def _best_cuts(cells: np.ndarray, is_text: bool, min_weight: float) -> tuple[np.
     return gains[nodes, cut] / left[:, -1].real, left[nodes, cut], rank > cut[:, None]
 
 
-def best_splits(level: np.ndarray, layout: Layout, min_weight: float) -> Splits:
-    """From the histograms of some nodes, the best split of each. Ties go to the first input."""
+def best_splits(level: np.ndarray, offered: np.ndarray | None = None, *, layout: Layout, min_weight: float) -> Splits:
+    """From the histograms of some nodes, the best split of each. Ties go to the first input.
+
+    ``offered`` flags for each node the inputs among which it may choose; by default those are all.
+    """
     by_input = np.split(level, layout.widths.cumsum()[:-1], axis=1)
     cuts = (_best_cuts(cells, no < layout.n_text, min_weight) for no, cells in enumerate(by_input))
     gains, left_sums, goes_right = zip(*cuts)
+    gains = gains if offered is None else np.where(offered.T, gains, 0)
     gain = np.max(gains, axis=0)
     splits = np.flatnonzero(gain > 0)
     feature = np.argmax(gains, axis=0)[splits]
