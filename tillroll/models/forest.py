@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.boosting import Block, Ensemble, Examples, example_blocks, make_passes, tasks_for
-from tillroll.models.trees import Layout, Splits, best_splits, grow
+from tillroll.models.trees import LEAF, Layout, Splits, Tree, best_splits, grow
 
 ROWS_PER_SORT = 100_000
 
@@ -24,6 +24,18 @@ def _sums(block: Block, tree_no: int) -> np.ndarray:
     return block["weight"][tree_no] * (1 + 1j * block["sign"])
 
 
+def _pooled_values(tree: Tree) -> np.ndarray:
+    """As in Spark ML, a branch whose leaves all predict the same class answers as one leaf."""
+    value, agrees = tree.value.copy(), tree.feature == LEAF
+    families = [(node, 2 * no + 1, 2 * no + 2) for no, node in enumerate(np.flatnonzero(~agrees))]
+    for node, left, right in reversed(families):
+        agrees[node] = agrees[left] and agrees[right] and (value[left] > 0) == (value[right] > 0)
+    for node, left, right in families:
+        if agrees[node]:
+            value[left] = value[right] = value[node]
+    return value
+
+
 def grow_forest(
     groups: DataFrame, layout: Layout, n_trees: int, depth: int, input_share: float, min_leaf_share: float, seed: int
 ) -> Ensemble:
@@ -47,7 +59,7 @@ def grow_forest(
 
         for no in range(n_trees):
             grown = grow(partial(data.histograms, partial(_sums, tree_no=no)), search, layout, depth, min_weight)
-            yield tuple(grown._replace(value=grown.value / n_trees))
+            yield tuple(grown._replace(value=_pooled_values(grown) / n_trees))
 
     # The draws are made batch by batch, so the batches must not depend on the files or the cluster.
     in_order = groups.repartition(math.ceil(n_rows / ROWS_PER_SORT), "indexes").sortWithinPartitions("indexes", "label")
